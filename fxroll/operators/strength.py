@@ -380,3 +380,41 @@ SELECT pair, country, code, percent_change,
             WHEN percent_change = 0 THEN 'flat' END AS gain_or_loss
 FROM ({RELATIVE_STRENGTH_SQL})
 """
+
+
+def _by_month_sql() -> str:
+    return f"""
+WITH d AS ({LISTED_DAILY_QUOTES_SQL}),
+r AS ({LOAD_RATES_SQL}),
+b AS (SELECT min(date_trunc('month', date)) AS lo, max(date_trunc('month', date)) AS hi
+      FROM d WHERE date IS NOT NULL),
+months AS (SELECT CAST(m AS DATE) AS s, CAST(m + INTERVAL 1 MONTH AS DATE) AS e
+           FROM b, generate_series(b.lo, b.hi - INTERVAL 1 MONTH, INTERVAL 1 MONTH) t(m)),
+a AS (SELECT currency, country, code FROM currencies WHERE country = 'USA'),
+k AS (SELECT DISTINCT pair FROM d),
+p AS (SELECT months.s, months.e, k.pair,
+        (SELECT avg_ask FROM d d2 WHERE d2.pair = k.pair AND d2.date <= months.s
+         ORDER BY d2.date DESC LIMIT 1) AS p0,
+        (SELECT avg_ask FROM d d2 WHERE d2.pair = k.pair AND d2.date <= months.e
+         ORDER BY d2.date DESC LIMIT 1) AS p1
+      FROM months, k),
+rate_at AS (SELECT location, date, min(value) AS rate FROM r
+            WHERE value IS NOT NULL AND date IS NOT NULL GROUP BY location, date),
+x AS (SELECT p.s, p.e, p.pair, p0, p1,
+        CASE WHEN substr(p.pair, 4, 3) = a.currency THEN 'quote' ELSE 'base' END AS side,
+        CASE WHEN p0 IS NULL OR p1 IS NULL OR p0 = 0 THEN NULL ELSE (p1 - p0) / p0 * 100 END AS pct
+      FROM p JOIN a ON substr(p.pair, 1, 3) = a.currency OR substr(p.pair, 4, 3) = a.currency)
+SELECT strftime(months.s, '%Y%m') AS month, NULL::VARCHAR AS pair, a.country,
+       0.0::DOUBLE AS percent_change, a.code, ra.rate AS interest_rate
+FROM months CROSS JOIN a LEFT JOIN rate_at ra ON ra.location = a.country AND ra.date = months.e
+UNION ALL
+SELECT strftime(x.s, '%Y%m'), x.pair, c.country,
+       CASE WHEN side = 'quote' THEN pct ELSE 0 - pct END, c.code, ra.rate
+FROM x LEFT JOIN currencies c
+       ON c.currency = CASE WHEN side = 'quote' THEN substr(x.pair, 1, 3) ELSE substr(x.pair, 4, 3) END
+     LEFT JOIN rate_at ra ON ra.location = c.code AND ra.date = x.e
+"""
+
+
+# DuckDB: month-by-month as-of relative strength against USA.
+RELATIVE_STRENGTH_BY_MONTH_SQL = _by_month_sql()

@@ -8,10 +8,21 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pyspark.sql import functions as F
+
+from fxroll.operators import lookups, quality, series
 from fxroll.operators import strength as st
+from fxroll.operators.ordering import asc_nulls_last, with_global_position, with_group_position
 from fxroll.operators.quotes import daily_quotes, dedupe_daily_keys
-from fxroll.operators.rates import dedupe_rates, rate_history, rate_on_date, rate_window
+from fxroll.operators.rates import (
+    dedupe_rates,
+    rate_history,
+    rate_on_date,
+    rate_window,
+    window_bounds,
+)
 from fxroll.plans.inputs import Tables
+from fxroll.schemas import DAILY_STAT_COLUMNS
 from fxroll.sources.ticks import scan_tick_range
 
 DEFAULT_ANCHOR = "USA"
@@ -132,3 +143,185 @@ def strength_map_query(
 ) -> DataFrame:
     """Map view of the flagship with gain/loss labels."""
     return st.strength_map(relative_strength_query(spark, tables_dir, anchor))
+
+
+def relevant_pairs_query(
+    spark: SparkSession, tables_dir: str, anchor: str = DEFAULT_ANCHOR
+) -> DataFrame:
+    """Loaded pairs that quote the anchor country's currency, as base or as quote."""
+    t = Tables(spark, tables_dir)
+    loaded = t.daily().select("pair").distinct()
+    return st.relevant_pairs(loaded, t.currencies(), anchor)
+
+
+def endpoint_prices_query(spark: SparkSession, tables_dir: str, start=None, end=None) -> DataFrame:
+    """Each loaded pair's mean ask on the window's start and end dates (default: rate window)."""
+    t = Tables(spark, tables_dir)
+    s, e = window_bounds(rate_window(t.rates()))
+    return st.endpoint_prices(t.daily(), s if start is None else start, e if end is None else end)
+
+
+def pair_rates_on_date_query(spark: SparkSession, tables_dir: str, date=None) -> DataFrame:
+    """Each loaded pair's base and quote economies with their rates on one date."""
+    t = Tables(spark, tables_dir)
+    d = window_bounds(rate_window(t.rates()))[1] if date is None else date
+    loaded = t.daily().select("pair").distinct()
+    return lookups.pair_rates_on_date(loaded, t.currencies(), t.rates(), d)
+
+
+def price_on_date_query(
+    spark: SparkSession, tables_dir: str, pair: str = "EURUSD", date: str = "2020-10-01"
+) -> DataFrame:
+    """A pair's mean ask on one day from the listed pairs' daily quotes."""
+    return lookups.price_on_date(Tables(spark, tables_dir).daily(), pair, date)
+
+
+def pair_countries_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each listed pair's base and quote currency and economy."""
+    t = Tables(spark, tables_dir)
+    return lookups.pair_countries(t.pairs(), t.currencies())
+
+
+def pair_codes_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each listed pair's base and quote map codes."""
+    t = Tables(spark, tables_dir)
+    return lookups.pair_codes(t.pairs(), t.currencies())
+
+
+def date_extent_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """First and last date of stored prices and of rates."""
+    t = Tables(spark, tables_dir)
+    return lookups.date_extent(t.fx_daily(), t.rates())
+
+
+def default_pair_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The alphabetically first stored pair."""
+    return lookups.default_pair(Tables(spark, tables_dir).fx_daily())
+
+
+def pair_options_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dashboard pair options."""
+    return lookups.pair_options(Tables(spark, tables_dir).fx_daily())
+
+
+def country_options_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dashboard anchor-country options."""
+    return lookups.country_options(Tables(spark, tables_dir).currencies())
+
+
+def price_series_query(
+    spark: SparkSession, tables_dir: str, pairs=("EURUSD", "GBPUSD")
+) -> DataFrame:
+    """Long-form daily mean bid and ask series of chosen pairs."""
+    return series.price_series(Tables(spark, tables_dir).fx_daily(), pairs)
+
+
+def price_series_range_query(
+    spark: SparkSession, tables_dir: str, pairs=("EURUSD", "GBPUSD"), preset: str = "1Y"
+) -> DataFrame:
+    """Price series cut to a trailing preset counted back from the whole table's last date."""
+    fx = Tables(spark, tables_dir).fx_daily()
+    return series.trailing_range(series.price_series(fx, pairs), series.latest_date(fx), preset)
+
+
+def pair_rate_series_query(
+    spark: SparkSession, tables_dir: str, pairs=("EURUSD", "USDJPY")
+) -> DataFrame:
+    """Rate history of each chosen pair's base and quote economies."""
+    t = Tables(spark, tables_dir)
+    return series.pair_rate_series(series.chosen_pairs(spark, pairs), t.currencies(), t.rates())
+
+
+def pair_rate_series_range_query(
+    spark: SparkSession, tables_dir: str, pairs=("EURUSD", "USDJPY"), preset: str = "1Y"
+) -> DataFrame:
+    """Pair rate series cut to a trailing preset counted back from the rate table's last date."""
+    t = Tables(spark, tables_dir)
+    rates = t.rates()
+    rows = series.pair_rate_series(series.chosen_pairs(spark, pairs), t.currencies(), rates)
+    return series.trailing_range(rows, series.latest_date(rates), preset)
+
+
+def pair_rate_differential_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly base-minus-quote interest-rate differential of each listed pair."""
+    t = Tables(spark, tables_dir)
+    economies = lookups.pair_countries(t.pairs(), t.currencies())
+    return series.pair_rate_differential(economies, dedupe_rates(t.rates()))
+
+
+def sort_daily_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored daily table in pair, date, statistics order, each row with its position."""
+    fx = Tables(spark, tables_dir).fx_daily()
+    order = [F.col("pair").asc_nulls_last(), F.col("date").asc_nulls_last()]
+    return with_global_position(fx, order + asc_nulls_last(DAILY_STAT_COLUMNS))
+
+
+def sort_ticks_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every tick row in time order, each with its position."""
+    ticks = Tables(spark, tables_dir).ticks().select("pair", "date", "timestamp", "bid", "ask")
+    order = asc_nulls_last(["date", "timestamp", "pair", "bid", "ask"])
+    return with_global_position(ticks, order)
+
+
+def lookup_pair_daily_query(spark: SparkSession, tables_dir: str, pairs=("EURUSD",)) -> DataFrame:
+    """Stored daily rows of chosen pairs in date order, numbered per pair."""
+    fx = Tables(spark, tables_dir).fx_daily().where(F.col("pair").isin(list(pairs)))
+    order = asc_nulls_last(["date"] + DAILY_STAT_COLUMNS)
+    return with_group_position(fx, ["pair"], order)
+
+
+def tick_file_names_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Inventory of landed tick file names."""
+    return quality.tick_file_names(Tables(spark, tables_dir).tick_lines())
+
+
+def tick_quality_report_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per landed file: bad times, prices, short lines, repeats and late lines."""
+    return quality.tick_quality_report(Tables(spark, tables_dir).tick_lines())
+
+
+def quarantine_ticks_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed lines with a problem and the reason."""
+    return quality.quarantine_ticks(Tables(spark, tables_dir).tick_lines())
+
+
+def late_ticks_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ticks that sit in another month's file, per file and date."""
+    return quality.late_ticks(Tables(spark, tables_dir).ticks())
+
+
+def duplicate_ticks_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines repeated within one landed file."""
+    return quality.duplicate_ticks(Tables(spark, tables_dir).tick_lines())
+
+
+def pair_coverage_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per pair: how much tick data exists."""
+    return quality.pair_coverage(Tables(spark, tables_dir).ticks())
+
+
+def load_manifest_query(
+    spark: SparkSession, tables_dir: str, first_month: str = "201801", last_month: str = "202010"
+) -> DataFrame:
+    """Every listed pair and month with its expected file name and whether it landed."""
+    t = Tables(spark, tables_dir)
+    months = quality.month_range(first_month, last_month)
+    return quality.load_manifest(t.pairs(), t.tick_lines(), months)
+
+
+def rate_quality_report_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per location: quality counts of the rate export."""
+    t = Tables(spark, tables_dir)
+    rows = t.read("rate_rows")
+    return quality.rate_quality_report(rows, t.rates())
+
+
+def pair_list_issues_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pair-list entries that are dropped, repeated or needed cleaning."""
+    return quality.pair_list_issues(Tables(spark, tables_dir).read("pair_list"))
+
+
+def history_overlap_diff_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored versus recomputed daily means wherever both exist."""
+    t = Tables(spark, tables_dir)
+    return quality.history_overlap_diff(dedupe_daily_keys(t.fx_daily()), t.daily())
