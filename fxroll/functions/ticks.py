@@ -41,6 +41,16 @@ def tick_file_month(file_name) -> Column:
     return F.when(tick_file_valid(fn), F.regexp_extract(fn, TICK_FILE_REGEX, 2))
 
 
+def valid_file_pair(file_name) -> Column:
+    """The pair of a name already known to be valid: a fixed slice, no second regex."""
+    return F.substring(_col(file_name), 11, 6)
+
+
+def valid_file_month(file_name) -> Column:
+    """The yyyyMM month of a name already known to be valid."""
+    return F.substring(_col(file_name), 20, 6)
+
+
 def tick_file_name(pair, month) -> Column:
     """DAT_ASCII_<pair>_T_<yyyyMM>.csv for a pair and a yyyyMM month string."""
     return F.concat(F.lit("DAT_ASCII_"), _col(pair), F.lit("_T_"), _col(month), F.lit(".csv"))

@@ -19,10 +19,10 @@ from fxroll.functions.ticks import (
     parse_price,
     short_line,
     tick_date,
-    tick_file_month,
-    tick_file_pair,
     tick_file_valid,
     tick_timestamp,
+    valid_file_month,
+    valid_file_pair,
 )
 
 TICK_COLUMNS = ["file_name", "pair", "file_month", "timestamp", "bid", "ask", "date"]
@@ -35,15 +35,19 @@ def parse_tick_lines(lines: DataFrame, *extra: str) -> DataFrame:
     extra input columns asked for.
     """
     split = lines.select(
-        "file_name", "line", *extra, line_fields("line").alias("_fields")
+        "file_name",
+        "line",
+        *extra,
+        tick_file_valid("file_name").alias("valid"),
+        line_fields("line").alias("_fields"),
     )
     return split.select(
         "file_name",
         "line",
         *extra,
-        tick_file_valid("file_name").alias("valid"),
-        tick_file_pair("file_name").alias("pair"),
-        tick_file_month("file_name").alias("file_month"),
+        "valid",
+        F.when(F.col("valid"), valid_file_pair("file_name")).alias("pair"),
+        F.when(F.col("valid"), valid_file_month("file_name")).alias("file_month"),
         tick_timestamp(field("_fields", 0)).alias("timestamp"),
         parse_price(field("_fields", 1)).alias("bid"),
         parse_price(field("_fields", 2)).alias("ask"),
@@ -59,7 +63,16 @@ def scan_ticks(lines: DataFrame) -> DataFrame:
     names (copies, lower case, unfinished uploads) cost only the name check.
     """
     named = lines.where(tick_file_valid("file_name"))
-    return parse_tick_lines(named).select(*TICK_COLUMNS)
+    split = named.select("file_name", line_fields("line").alias("_fields"))
+    return split.select(
+        "file_name",
+        valid_file_pair("file_name").alias("pair"),
+        valid_file_month("file_name").alias("file_month"),
+        tick_timestamp(field("_fields", 0)).alias("timestamp"),
+        parse_price(field("_fields", 1)).alias("bid"),
+        parse_price(field("_fields", 2)).alias("ask"),
+        tick_date(field("_fields", 0)).alias("date"),
+    )
 
 
 def expected_file_names(pairs: Iterable[str], months: Iterable[str]) -> list[str]:
@@ -122,3 +135,10 @@ SELECT file_name,
 FROM (SELECT file_name, string_split(line, ',') AS f FROM tick_lines)
 WHERE regexp_full_match(file_name, 'DAT_ASCII_[A-Z]{6}_T_[0-9]{4}(0[1-9]|1[0-2])\.csv')
 """
+
+# DuckDB: the default tick range (EURUSD and USDJPY, 201901 and 201902).
+SCAN_TICK_RANGE_SQL = f"""
+SELECT * FROM ({SCAN_TICKS_SQL}) WHERE file_name IN (
+  'DAT_ASCII_EURUSD_T_201901.csv', 'DAT_ASCII_EURUSD_T_201902.csv',
+  'DAT_ASCII_USDJPY_T_201901.csv', 'DAT_ASCII_USDJPY_T_201902.csv')
+"""
