@@ -7,7 +7,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A landed tick file name: DAT_ASCII_<six capital letters>_T_<yyyyMM>.csv, month 01 to 12.
-TICK_FILE_REGEX = r"^DAT_ASCII_([A-Z]{6})_T_([0-9]{4}(0[1-9]|1[0-2]))\.csv\z"
+# (No capture groups: the pair and month sit at fixed positions of a valid name.)
+TICK_FILE_REGEX = r"^DAT_ASCII_[A-Z]{6}_T_[0-9]{4}(0[1-9]|1[0-2])\.csv\z"
 
 # A delivered archive path ends in _ASCII_<six capital letters>_T_T<yyyyMM>.zip.
 ARCHIVE_PATH_REGEX = r"_ASCII_([A-Z]{6})_T_T([0-9]{6})\.zip\z"
@@ -15,8 +16,7 @@ ARCHIVE_PATH_REGEX = r"_ASCII_([A-Z]{6})_T_T([0-9]{6})\.zip\z"
 # A price field, after trimming spaces: optional minus, digits, optional point and digits.
 PRICE_REGEX = r"^-?[0-9]+(\.[0-9]+)?\z"
 
-# The date prefix of a tick time: exactly eight digits, read as yyyyMMdd.
-DATE_PREFIX_REGEX = r"^[0-9]{8}\z"
+DIGITS = "0123456789"
 
 
 def _col(c):
@@ -32,13 +32,13 @@ def tick_file_valid(file_name) -> Column:
 def tick_file_pair(file_name) -> Column:
     """The pair of a valid tick file name, else null."""
     fn = _col(file_name)
-    return F.when(tick_file_valid(fn), F.regexp_extract(fn, TICK_FILE_REGEX, 1))
+    return F.when(tick_file_valid(fn), valid_file_pair(fn))
 
 
 def tick_file_month(file_name) -> Column:
     """The yyyyMM month of a valid tick file name, else null."""
     fn = _col(file_name)
-    return F.when(tick_file_valid(fn), F.regexp_extract(fn, TICK_FILE_REGEX, 2))
+    return F.when(tick_file_valid(fn), valid_file_month(fn))
 
 
 def valid_file_pair(file_name) -> Column:
@@ -90,20 +90,52 @@ def tick_timestamp(time_field) -> Column:
     return F.nullif(_col(time_field), F.lit(""))
 
 
+def _only_digits(text: Column) -> Column:
+    """True when every character is a digit (true for the empty string)."""
+    return F.translate(text, DIGITS, "") == ""
+
+
+def plain_decimal(text) -> Column:
+    """True for an optional minus, digits, and optionally a point followed by digits.
+
+    The same language as PRICE_REGEX, decided with character deletes instead of a regex match,
+    which costs a matcher per row.
+    """
+    t = _col(text)
+    unsigned = F.when(t.startswith("-"), F.substring(t, 2, 1 << 30)).otherwise(t)
+    rest = F.translate(unsigned, DIGITS, "")
+    return (
+        (F.length(unsigned) > 0)
+        & ((rest == "") | ((rest == ".") & ~unsigned.startswith(".") & ~unsigned.endswith(".")))
+    )
+
+
 def parse_price(price_field) -> Column:
     """A price field as a 32-bit float when it is a plain decimal after trimming spaces, else null.
 
     Spark's own cast is more lenient (it accepts exponents, tabs and special values), so the
-    pattern decides first.
+    shape is checked first.
     """
     trimmed = F.trim(_col(price_field))
-    return F.when(trimmed.rlike(PRICE_REGEX), trimmed.cast("float"))
+    return F.when(plain_decimal(trimmed), trimmed.cast("float"))
 
 
 def tick_date(time_field) -> Column:
-    """The first eight characters of the time text read as yyyyMMdd, null unless a valid date."""
+    """The first eight characters of the time text read as yyyyMMdd, null unless a valid date.
+
+    The eight characters are read as one integer (any non-digit leaves fewer than eight digits,
+    so the value falls below 10000101) and split into year, month and day with integer
+    arithmetic; the day is checked against the month's length before the date is built. This
+    is several times cheaper per row than a date-pattern parser.
+    """
     prefix = F.substring(_col(time_field), 1, 8)
-    return F.when(prefix.rlike(DATE_PREFIX_REGEX), F.try_to_date(prefix, "yyyyMMdd"))
+    n = prefix.try_cast("int")
+    year = F.floor(n / 10000).cast("int")
+    month = (F.floor(n / 100) % 100).cast("int")
+    day = (n % 100).cast("int")
+    shaped = (F.length(prefix) == 8) & (n >= 10000101) & month.between(1, 12) & (day >= 1)
+    month_days = F.dayofmonth(F.last_day(F.make_date(year, month, F.lit(1))))
+    return F.when(shaped, F.when(day <= month_days, F.make_date(year, month, day)))
 
 
 def short_line(fields) -> Column:

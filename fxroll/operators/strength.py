@@ -27,6 +27,7 @@ from fxroll.functions.pairs import (
 )
 from fxroll.operators.quotes import LISTED_DAILY_QUOTES_SQL, DEDUPE_DAILY_KEYS_SQL
 from fxroll.operators.rates import rate_lookup, rate_window, window_bounds
+from fxroll.session import reliable_checkpoint
 from fxroll.sources.rates import LOAD_RATES_SQL
 
 STRENGTH_COLUMNS = ["pair", "country", "percent_change", "code", "interest_rate"]
@@ -247,7 +248,12 @@ def relative_strength_by_month(
 
     Every month m of the daily span except the latest is a window from its first day to the first
     day of the next month, with interest rates taken on that end date.
+
+    The daily rows (one per pair and day, whatever the tick volume) feed several scalar
+    subqueries and aggregates, so they are saved once to the checkpoint folder and every use
+    reads that copy instead of re-aggregating the ticks.
     """
+    daily = reliable_checkpoint(daily.select("pair", "date", "avg_ask"))
     asof = monthly_asof_prices(daily)
     by_pair = Window.partitionBy("pair").orderBy("month_start")
     months = asof.select(

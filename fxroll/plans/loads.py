@@ -34,10 +34,20 @@ from fxroll.sources.ticks import scan_ticks
 # ---- the loaded daily table: partitioned by pair and file month -----------------------------
 
 
+def _writers(df: DataFrame) -> int:
+    """Tasks that write a partitioned table: one per core of the cluster.
+
+    The rows are few (one per pair and day) but the folders are many, and each output file has a
+    fixed cost, so the write is spread over every core instead of letting adaptive execution
+    coalesce the small shuffle into a single writing task.
+    """
+    return df.sparkSession.sparkContext.defaultParallelism
+
+
 def write_daily_partitions(daily: DataFrame, path: str) -> None:
     """Write daily rows partitioned by pair and file month, replacing only those partitions."""
     (
-        daily.repartition("pair", "file_month")
+        daily.repartition(_writers(daily), "pair", "file_month")
         .sortWithinPartitions("pair", "file_month", F.col("date").asc_nulls_last())
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -121,7 +131,7 @@ def load_all(
 def _by_pair_layout(daily: DataFrame):
     """Range-partition by (pair, date) so a hot pair spreads over a few tasks, then sort by date."""
     date_last = F.col("date").asc_nulls_last()
-    return daily.repartitionByRange(F.col("pair"), date_last).sortWithinPartitions(
+    return daily.repartitionByRange(_writers(daily), F.col("pair"), date_last).sortWithinPartitions(
         F.col("pair"), date_last
     )
 
