@@ -5,7 +5,12 @@ are read with Structured Streaming in landing order. A streaming aggregation kee
 file month and day, the running min, max, sum and count of bids and asks in the checkpointed
 state store, so a delivery that lands months late still revises the right group. In update mode
 each micro-batch emits only the groups it changed, with their full current values, and
-foreachBatch merges them into the pair/month partitions of the daily table.
+foreachBatch merges them into the daily table.
+
+The streamed table is partitioned by file month: deliveries arrive month by month, so a batch
+touches the latest month or two plus the few months a late delivery revises, and only those
+month folders are rewritten (a pair and month layout would rewrite one small file per pair and
+month touched).
 
 Exactly-once: the source and the state store are checkpointed; every batch's output is first
 staged under the checkpoint folder by batch id, and the partitions it touches are then replaced
@@ -18,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fxroll.operators.quotes import daily_stats, listed_ticks
-from fxroll.plans.loads import read_daily_partitions, write_daily_partitions
+from fxroll.plans.loads import read_daily_partitions
 from fxroll.schemas import DAILY_BY_FILE, DAILY_BY_FILE_COLUMNS, TICK_LINES
 from fxroll.sources.pairs import scan_pair_list
 from fxroll.sources.ticks import scan_ticks
@@ -41,6 +46,19 @@ def daily_updates(line_stream: DataFrame, pairs: DataFrame) -> DataFrame:
     return ticks.groupBy(*KEYS).agg(*daily_stats()).select(*DAILY_BY_FILE_COLUMNS)
 
 
+def write_month_partitions(daily: DataFrame, path: str) -> None:
+    """Replace the file-month partitions present in daily, one file per month."""
+    months = daily.sparkSession.sparkContext.defaultParallelism
+    (
+        daily.repartition(months, "file_month")
+        .sortWithinPartitions("file_month", "pair", F.col("date").asc_nulls_last())
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("file_month")
+        .parquet(path)
+    )
+
+
 def merge_batch(daily_path: str, staging_root: str):
     """foreachBatch function merging one batch of changed groups into the daily table."""
 
@@ -50,10 +68,8 @@ def merge_batch(daily_path: str, staging_root: str):
         # Materialise the batch once; the merge below reads it several times.
         updates.write.mode("overwrite").parquet(staged + "/updates")
         changed = spark.read.schema(DAILY_BY_FILE).parquet(staged + "/updates")
-        touched = changed.select("pair", "file_month").distinct()
-        existing = read_daily_partitions(spark, daily_path).join(
-            touched, ["pair", "file_month"], "left_semi"
-        )
+        touched = changed.select("file_month").distinct()
+        existing = read_daily_partitions(spark, daily_path).join(touched, "file_month", "left_semi")
         keys = changed.select([F.col(k).alias(f"_{k}") for k in KEYS])
         kept = existing.join(
             keys,
@@ -64,7 +80,7 @@ def merge_batch(daily_path: str, staging_root: str):
         )
         changed.unionByName(kept).write.mode("overwrite").parquet(staged + "/merged")
         merged = spark.read.schema(DAILY_BY_FILE).parquet(staged + "/merged")
-        write_daily_partitions(merged.select(*DAILY_BY_FILE_COLUMNS), daily_path)
+        write_month_partitions(merged.select(*DAILY_BY_FILE_COLUMNS), daily_path)
 
     return merge
 
@@ -83,7 +99,7 @@ def refresh_daily_stream(
     """
     # Create the table folder if it is missing; an append of no rows leaves an existing one as is.
     spark.createDataFrame([], DAILY_BY_FILE).write.mode("append").partitionBy(
-        "pair", "file_month"
+        "file_month"
     ).parquet(daily_path)
     updates = daily_updates(line_stream, scan_pair_list(pair_list))
     query = (
