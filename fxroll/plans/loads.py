@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fxroll.operators.quality import month_range
 from fxroll.operators.quotes import daily_by_file_month, daily_quotes, dedupe_daily_keys, listed_ticks
 from fxroll.schemas import (
     DAILY_BY_FILE,
@@ -25,10 +26,10 @@ from fxroll.schemas import (
 )
 from fxroll.session import broadcast_if_small, reliable_checkpoint
 from fxroll.sources.archives import archive_lines, archive_summary, parse_archive_lines
-from fxroll.sources.pairs import scan_pair_list
+from fxroll.sources.pairs import listed_pair_names, scan_pair_list
 from fxroll.sources.rates import rates_from_rows
 from fxroll.functions.ticks import archive_month, archive_pair
-from fxroll.sources.ticks import scan_ticks
+from fxroll.sources.ticks import read_tick_files, scan_ticks
 
 
 # ---- the loaded daily table: partitioned by pair and file month -----------------------------
@@ -93,6 +94,32 @@ def load_daily(
     return read_daily_partitions(spark, daily_path)
 
 
+def load_daily_from_files(
+    spark: SparkSession,
+    landing_path: str,
+    pair_list: DataFrame,
+    daily_path: str,
+    first_month: str,
+    last_month: str,
+) -> DataFrame:
+    """Load landed raw tick CSV files into the daily table, opening only listed pairs' files.
+
+    The listed pairs and the month range become a file-name glob, so other files are never
+    listed or read and absent pair-months are simply skipped; any other read error fails the
+    job. A pair list too long for a glob falls back to reading the months' files and a join.
+    """
+    pairs = scan_pair_list(pair_list)
+    months = month_range(first_month, last_month)
+    names = listed_pair_names(pairs)
+    if names is not None:
+        lines = read_tick_files(spark, landing_path, names, months)
+    else:
+        lines = read_tick_files(spark, landing_path, None, None)
+    rows = daily_load_rows(lines, pair_list, first_month, last_month)
+    write_daily_partitions(rows, daily_path)
+    return read_daily_partitions(spark, daily_path)
+
+
 # ---- the rate table --------------------------------------------------------------------------
 
 

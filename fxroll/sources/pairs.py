@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fxroll.functions.pairs import clean_pair
+from fxroll.schemas import CURRENCIES, PAIR_LIST
+
+# Pair lists up to this size are turned into a file-name filter on the driver.
+MAX_LISTED_PAIRS = 10_000
 
 
 def scan_pair_list(pair_list: DataFrame) -> DataFrame:
@@ -17,6 +21,26 @@ def scan_pair_list(pair_list: DataFrame) -> DataFrame:
     )
 
 
+def read_pair_list_csv(spark: SparkSession, path: str) -> DataFrame:
+    """The pair list as landed: one column with a header row (byte-order mark and CRLF allowed)."""
+    return spark.read.option("header", True).schema(PAIR_LIST).csv(path)
+
+
+def read_currencies_csv(spark: SparkSession, path: str) -> DataFrame:
+    """The currency dimension as landed: currency, country, code with a header row."""
+    return spark.read.option("header", True).schema(CURRENCIES).csv(path)
+
+
+def listed_pair_names(pairs: DataFrame, max_pairs: int = MAX_LISTED_PAIRS) -> list[str] | None:
+    """The cleaned pairs as a Python list when there are at most max_pairs of them, else None.
+
+    A short list lets a reader skip other pairs' files at listing time; beyond the bound the
+    caller reads every file and filters with a join instead.
+    """
+    names = [r.pair for r in pairs.select("pair").limit(max_pairs + 1).collect()]
+    return sorted(names) if len(names) <= max_pairs else None
+
+
 # DuckDB form of scan_pair_list over a table named pair_list.
 SCAN_PAIR_LIST_SQL = r"""
 SELECT DISTINCT pair FROM (

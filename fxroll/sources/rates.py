@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from fxroll.functions.rates import month_date
+from fxroll.schemas import RATE_ROWS
 
 
 def rates_from_rows(rate_rows: DataFrame) -> DataFrame:
@@ -19,3 +20,8 @@ SELECT location, value,
             THEN CAST(strptime(time || '-01', '%Y-%m-%d') AS DATE) END AS date
 FROM rate_rows
 """
+
+
+def read_rate_csv(spark: SparkSession, path: str) -> DataFrame:
+    """The rate export as landed: a CSV file with a header row, columns bound by position."""
+    return spark.read.option("header", True).schema(RATE_ROWS).csv(path)

@@ -105,7 +105,7 @@ def read_tick_files(
     combinations are skipped and files outside the choice are never opened. Any other read error
     fails the job. CRLF and LF line ends are both handled by the text source.
     """
-    reader = spark.read.format("text")
+    reader = spark.read.format("text").option("recursiveFileLookup", "true")
     if pairs is not None or months is not None:
         p = sorted(set(pairs or []))
         m = sorted(set(months or []))

@@ -127,7 +127,7 @@ def test_rates_month_dates(spark):
 
 
 def test_pair_list_cleaning(spark):
-    raw = ["﻿EURGBP", "GBPUSD\r", " EURCHF", "EURUSD ", "usdcad", "EUR/USD", "", "EURJPY", "EURJPY", "\tUSDJPY\n"]
+    raw = ["\ufeffEURGBP", "GBPUSD\r", " EURCHF", "EURUSD ", "usdcad", "EUR/USD", "", "EURJPY", "EURJPY", "\tUSDJPY\n"]
     df = spark.createDataFrame([(p,) for p in raw], "pairs string")
     got = sorted(r.pair for r in scan_pair_list(df).collect())
     assert got == ["EURCHF", "EURGBP", "EURJPY", "EURUSD", "GBPUSD", "USDCAD", "USDJPY"]
