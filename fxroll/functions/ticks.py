@@ -120,15 +120,19 @@ def parse_price(price_field) -> Column:
     return F.when(plain_decimal(trimmed), trimmed.cast("float"))
 
 
-def tick_date(time_field) -> Column:
+def tick_date(text) -> Column:
     """The first eight characters of the time text read as yyyyMMdd, null unless a valid date.
 
+    Pass either the time field or the whole line: eight digits hold no comma, so the line's first
+    eight characters equal the time field's whenever either forms a date. Reading them from the
+    line avoids splitting it, which keeps date filters that Spark pushes below the parse cheap.
+
     The eight characters are read as one integer (any non-digit leaves fewer than eight digits,
     so the value falls below 10000101) and split into year, month and day with integer
     arithmetic; the day is checked against the month's length before the date is built. This
     is several times cheaper per row than a date-pattern parser.
     """
-    prefix = F.substring(_col(time_field), 1, 8)
+    prefix = F.substring(_col(text), 1, 8)
     n = prefix.try_cast("int")
     year = F.floor(n / 10000).cast("int")
     month = (F.floor(n / 100) % 100).cast("int")

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fxroll.schemas import DAILY_STAT_COLUMNS, FX_DAILY_COLUMNS
-from fxroll.session import broadcast_if_small
+from fxroll.functions.ticks import tick_file_valid, valid_file_pair
 from fxroll.sources.pairs import SCAN_PAIR_LIST_SQL
 from fxroll.sources.ticks import SCAN_TICKS_SQL
 
@@ -29,8 +29,21 @@ def daily_stats() -> list[Column]:
 
 
 def listed_ticks(ticks: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Ticks of listed pairs only: a semi join against the (size-checked, broadcast) pair list."""
-    return ticks.join(broadcast_if_small(pairs.select("pair")), "pair", "left_semi")
+    """Ticks of listed pairs only: a semi join against the pair list.
+
+    The pair list is a small dimension; Spark's size statistics (and adaptive execution's
+    runtime sizes) make this a broadcast join while it stays under the broadcast threshold, and
+    a shuffle join beyond it.
+    """
+    return ticks.join(pairs.select("pair"), "pair", "left_semi")
+
+
+def listed_lines(lines: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Landed lines of validly named files of listed pairs, chosen before any line is parsed."""
+    named = lines.where(tick_file_valid("file_name"))
+    keyed = named.withColumn("_pair", valid_file_pair("file_name"))
+    listed = pairs.select(F.col("pair").alias("_pair"))
+    return keyed.join(listed, "_pair", "left_semi").drop("_pair")
 
 
 def daily_quotes(ticks: DataFrame) -> DataFrame:

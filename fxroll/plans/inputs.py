@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fxroll.operators.quotes import daily_quotes, listed_ticks
+from fxroll.operators.quotes import daily_quotes, listed_lines
 from fxroll.sources.pairs import scan_pair_list
 from fxroll.sources.rates import rates_from_rows
 from fxroll.sources.tables import read_table
@@ -31,7 +31,7 @@ class Tables:
         return scan_pair_list(self.read("pair_list"))
 
     def listed_ticks(self) -> DataFrame:
-        return listed_ticks(self.ticks(), self.pairs())
+        return scan_ticks(listed_lines(self.tick_lines(), self.pairs()))
 
     def daily(self) -> DataFrame:
         """daily_quotes of listed pairs, computed from the landed ticks."""

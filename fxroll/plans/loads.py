@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fxroll.operators.quality import month_range
-from fxroll.operators.quotes import daily_by_file_month, daily_quotes, dedupe_daily_keys, listed_ticks
+from fxroll.operators.quotes import daily_by_file_month, daily_quotes, dedupe_daily_keys, listed_lines
 from fxroll.schemas import (
     DAILY_BY_FILE,
     DAILY_BY_FILE_COLUMNS,
@@ -24,7 +24,7 @@ from fxroll.schemas import (
     FX_DAILY_COLUMNS,
     RATES,
 )
-from fxroll.session import broadcast_if_small, reliable_checkpoint
+from fxroll.session import reliable_checkpoint
 from fxroll.sources.archives import archive_lines, archive_summary, parse_archive_lines
 from fxroll.sources.pairs import listed_pair_names, scan_pair_list
 from fxroll.sources.rates import rates_from_rows
@@ -69,7 +69,7 @@ def daily_load_rows(
     last_month: str | None = None,
 ) -> DataFrame:
     """The rows of a daily load: listed pairs' files in the month range, by pair, month and day."""
-    ticks = listed_ticks(scan_ticks(tick_lines), scan_pair_list(pair_list))
+    ticks = scan_ticks(listed_lines(tick_lines, scan_pair_list(pair_list)))
     if first_month is not None:
         ticks = ticks.where(F.col("file_month") >= first_month)
     if last_month is not None:
@@ -247,7 +247,7 @@ def chosen_archives(summary: DataFrame, archives: DataFrame, pairs: DataFrame) -
     counted = summary.where(F.col("readable")).select(
         "path", archive_pair("path").alias("pair"), archive_month("path").alias("file_month")
     ).where(F.col("pair").isNotNull())
-    counted = counted.join(broadcast_if_small(pairs.select("pair")), "pair", "left_semi")
+    counted = counted.join(pairs.select("pair"), "pair", "left_semi")
     stamped = counted.join(archives.select("path", "modified"), "path")
     best = stamped.groupBy("pair", "file_month").agg(
         F.max(F.struct("modified", "path")).alias("_best")

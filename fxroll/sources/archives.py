@@ -159,7 +159,7 @@ def archive_lines(archives: DataFrame) -> DataFrame:
 
 def parse_archive_lines(lines: DataFrame) -> DataFrame:
     """Archive lines parsed like landed tick lines; pair and month come from the archive path."""
-    split = lines.select("path", "member", line_fields("line").alias("_f"))
+    split = lines.select("path", "member", "line", line_fields("line").alias("_f"))
     return split.select(
         "path",
         "member",
@@ -168,7 +168,7 @@ def parse_archive_lines(lines: DataFrame) -> DataFrame:
         tick_timestamp(field("_f", 0)).alias("timestamp"),
         parse_price(field("_f", 1)).alias("bid"),
         parse_price(field("_f", 2)).alias("ask"),
-        tick_date(field("_f", 0)).alias("date"),
+        tick_date("line").alias("date"),
     )
 
 

@@ -51,7 +51,7 @@ def parse_tick_lines(lines: DataFrame, *extra: str) -> DataFrame:
         tick_timestamp(field("_fields", 0)).alias("timestamp"),
         parse_price(field("_fields", 1)).alias("bid"),
         parse_price(field("_fields", 2)).alias("ask"),
-        tick_date(field("_fields", 0)).alias("date"),
+        tick_date("line").alias("date"),
         short_line("_fields").alias("short"),
     )
 
@@ -63,7 +63,7 @@ def scan_ticks(lines: DataFrame) -> DataFrame:
     names (copies, lower case, unfinished uploads) cost only the name check.
     """
     named = lines.where(tick_file_valid("file_name"))
-    split = named.select("file_name", line_fields("line").alias("_fields"))
+    split = named.select("file_name", "line", line_fields("line").alias("_fields"))
     return split.select(
         "file_name",
         valid_file_pair("file_name").alias("pair"),
@@ -71,7 +71,7 @@ def scan_ticks(lines: DataFrame) -> DataFrame:
         tick_timestamp(field("_fields", 0)).alias("timestamp"),
         parse_price(field("_fields", 1)).alias("bid"),
         parse_price(field("_fields", 2)).alias("ask"),
-        tick_date(field("_fields", 0)).alias("date"),
+        tick_date("line").alias("date"),
     )
 
 

@@ -22,7 +22,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fxroll.operators.quotes import daily_stats, listed_ticks
+from fxroll.operators.quotes import daily_stats, listed_lines
 from fxroll.plans.loads import read_daily_partitions
 from fxroll.schemas import DAILY_BY_FILE, DAILY_BY_FILE_COLUMNS, TICK_LINES
 from fxroll.sources.pairs import scan_pair_list
@@ -42,7 +42,7 @@ def read_line_stream(spark: SparkSession, landing_path: str, max_files_per_trigg
 
 def daily_updates(line_stream: DataFrame, pairs: DataFrame) -> DataFrame:
     """Streaming daily statistics of listed pairs by pair, file month and day."""
-    ticks = listed_ticks(scan_ticks(line_stream), pairs)
+    ticks = scan_ticks(listed_lines(line_stream, pairs))
     return ticks.groupBy(*KEYS).agg(*daily_stats()).select(*DAILY_BY_FILE_COLUMNS)
 
 
