@@ -6,7 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fxroll.functions.pairs import base_currency, quote_currency
+from fxroll.operators.quotes import LISTED_DAILY_QUOTES_SQL as _D
+from fxroll.operators.rates import RATE_WINDOW_SQL as _W
 from fxroll.operators.rates import rate_lookup
+from fxroll.sources.rates import LOAD_RATES_SQL as _R
 from fxroll.sources.pairs import SCAN_PAIR_LIST_SQL
 
 
@@ -114,16 +117,6 @@ PAIR_OPTIONS_SQL = "SELECT DISTINCT pair AS label, pair AS value FROM fx_daily"
 COUNTRY_OPTIONS_SQL = "SELECT DISTINCT country AS label, country AS value FROM currencies"
 
 
-def _daily_and_window_sql():
-    from fxroll.operators.quotes import LISTED_DAILY_QUOTES_SQL
-    from fxroll.operators.rates import RATE_WINDOW_SQL
-    from fxroll.sources.rates import LOAD_RATES_SQL
-
-    return LISTED_DAILY_QUOTES_SQL, RATE_WINDOW_SQL, LOAD_RATES_SQL
-
-
-_D, _W, _R = _daily_and_window_sql()
-
 # DuckDB: each loaded pair's avg_ask on the rate window's start and end dates.
 ENDPOINT_PRICES_SQL = f"""
 WITH d AS ({_D}), w AS ({_W})

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fxroll.session import reliable_checkpoint
+from fxroll.sources.ticks import SCAN_TICKS_SQL
 
 _INDEX_BITS = 33  # monotonically_increasing_id keeps the row index in its lower 33 bits
 
@@ -85,16 +86,10 @@ FROM fx_daily WHERE pair IN ('EURUSD')
 """
 
 
-def _sort_ticks_sql() -> str:
-    from fxroll.sources.ticks import SCAN_TICKS_SQL
-
-    return f"""
+# DuckDB: every tick row in time order with its position.
+SORT_TICKS_SQL = f"""
 SELECT row_number() OVER (ORDER BY date ASC NULLS LAST, timestamp ASC NULLS LAST,
   pair ASC NULLS LAST, bid ASC NULLS LAST, ask ASC NULLS LAST) AS pos,
   pair, date, timestamp, bid, ask
 FROM ({SCAN_TICKS_SQL})
 """
-
-
-# DuckDB: every tick row in time order with its position.
-SORT_TICKS_SQL = _sort_ticks_sql()

@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fxroll.functions.pairs import base_currency, quote_currency, series_label
+from fxroll.operators.lookups import PAIR_COUNTRIES_SQL
+from fxroll.sources.rates import LOAD_RATES_SQL
 
 # Trailing range presets of the charts, in months; ALL keeps everything.
 RANGE_PRESETS = {"6M": 6, "1Y": 12, "3Y": 36, "5Y": 60, "10Y": 120, "ALL": None}
@@ -130,12 +132,6 @@ WHERE date >= (SELECT max(date) FROM fx_daily) - INTERVAL 12 MONTH
 """
 
 
-def _rates_sql() -> str:
-    from fxroll.sources.rates import LOAD_RATES_SQL
-
-    return LOAD_RATES_SQL
-
-
 def _pair_rate_series_sql(pairs: tuple[str, ...] = ("EURUSD", "USDJPY")) -> str:
     chosen = " UNION ALL ".join(f"SELECT '{p}' AS pair" for p in pairs)
     return f"""
@@ -145,7 +141,7 @@ sides AS (
   UNION ALL SELECT pair, 'quote', substr(pair, 4, 3) FROM chosen)
 SELECT s.pair, s.side, r.location, r.date, r.value
 FROM sides s JOIN currencies c ON c.currency = s.currency
-JOIN ({_rates_sql()}) r ON r.location = c.country
+JOIN ({LOAD_RATES_SQL}) r ON r.location = c.country
 """
 
 
@@ -155,17 +151,15 @@ PAIR_RATE_SERIES_SQL = _pair_rate_series_sql()
 # DuckDB: the default pair rate series cut to the default 1Y preset.
 PAIR_RATE_SERIES_RANGE_SQL = f"""
 SELECT * FROM ({PAIR_RATE_SERIES_SQL})
-WHERE date >= (SELECT max(date) FROM ({_rates_sql()})) - INTERVAL 12 MONTH
+WHERE date >= (SELECT max(date) FROM ({LOAD_RATES_SQL})) - INTERVAL 12 MONTH
 """
 
 
-def _differential_sql() -> str:
-    from fxroll.operators.lookups import PAIR_COUNTRIES_SQL
-
-    return f"""
+# DuckDB: monthly base-minus-quote rate differential of listed pairs.
+PAIR_RATE_DIFFERENTIAL_SQL = f"""
 WITH pc AS (SELECT * FROM ({PAIR_COUNTRIES_SQL})
             WHERE base_country IS NOT NULL AND quote_country IS NOT NULL),
-dr AS (SELECT location, date, min(value) AS value FROM ({_rates_sql()})
+dr AS (SELECT location, date, min(value) AS value FROM ({LOAD_RATES_SQL})
        WHERE date IS NOT NULL GROUP BY location, date),
 keys AS (
   SELECT pc.pair, dr.date FROM pc JOIN dr ON dr.location = pc.base_country
@@ -177,7 +171,3 @@ FROM keys k JOIN pc ON pc.pair = k.pair
 LEFT JOIN dr b ON b.location = pc.base_country AND b.date = k.date
 LEFT JOIN dr q ON q.location = pc.quote_country AND q.date = k.date
 """
-
-
-# DuckDB: monthly base-minus-quote rate differential of listed pairs.
-PAIR_RATE_DIFFERENTIAL_SQL = _differential_sql()

@@ -388,8 +388,8 @@ FROM ({RELATIVE_STRENGTH_SQL})
 """
 
 
-def _by_month_sql() -> str:
-    return f"""
+# DuckDB: month-by-month as-of relative strength against USA.
+RELATIVE_STRENGTH_BY_MONTH_SQL = f"""
 WITH d AS ({LISTED_DAILY_QUOTES_SQL}),
 r AS ({LOAD_RATES_SQL}),
 b AS (SELECT min(date_trunc('month', date)) AS lo, max(date_trunc('month', date)) AS hi
@@ -420,7 +420,3 @@ FROM x LEFT JOIN currencies c
        ON c.currency = CASE WHEN side = 'quote' THEN substr(x.pair, 1, 3) ELSE substr(x.pair, 4, 3) END
      LEFT JOIN rate_at ra ON ra.location = c.code AND ra.date = x.e
 """
-
-
-# DuckDB: month-by-month as-of relative strength against USA.
-RELATIVE_STRENGTH_BY_MONTH_SQL = _by_month_sql()

@@ -1,18 +1,14 @@
-"""Session-level helpers: where to checkpoint, where jobs write, and size-checked broadcasts."""
+"""Session-level helpers: where to checkpoint and where jobs write."""
 
 from __future__ import annotations
 
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 # Library setting: the root folder under which jobs write when no output path is given.
 OUTPUT_DIR_CONF = "spark.fxroll.outputDir"
 
-# Dimension tables joined to fact data are broadcast only when they hold at most this many rows.
-BROADCAST_MAX_ROWS = 200_000
-
 
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder named by the cluster in spark.checkpoint.dir.
@@ -45,16 +41,6 @@ def new_output_dir(spark: SparkSession, name: str) -> str:
     return f"{output_root(spark)}/{name}-{uuid.uuid4().hex}"
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Hint a broadcast only after checking the side holds at most max_rows rows.
-
-    The check reads at most max_rows + 1 rows of a dimension. Beyond the bound the join falls back
-    to a shuffle join, which adaptive execution may still turn into a broadcast at run time.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def reliable_checkpoint(df: DataFrame) -> DataFrame:
     """Materialise df in the shared checkpoint folder and cut its lineage.
 
