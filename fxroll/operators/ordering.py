@@ -2,9 +2,10 @@
 
 A row_number() over an unpartitioned window moves every row to a single task. Instead the data
 is range-partitioned and sorted (Spark samples the sort keys to balance the ranges, so even a hot
-key is split), saved to the shared checkpoint folder so every later pass sees the same partitions,
-and each row's position is its partition's offset plus its index inside the partition. Only one
-count per partition travels to the offsets step.
+key is split). In the same stage each row records its range partition and its index inside it,
+and the rows are saved to the shared checkpoint folder. A row's position is then its partition's
+offset (a running total over one count per partition) plus its index, whatever order the saved
+files are read back in.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fxroll.session import reliable_checkpoint
+from fxroll.session import materialize
 from fxroll.sources.ticks import SCAN_TICKS_SQL
 
 _INDEX_BITS = 33  # monotonically_increasing_id keeps the row index in its lower 33 bits
@@ -26,18 +27,20 @@ def asc_nulls_last(columns: Sequence[str]) -> list[Column]:
 
 def with_global_position(df: DataFrame, order: Sequence[Column], name: str = "pos") -> DataFrame:
     """df plus a bigint position numbered from 1 in the given order; ties take any order."""
-    ordered = reliable_checkpoint(df.orderBy(*order))
-    tagged = ordered.withColumn("_id", F.monotonically_increasing_id())
-    tagged = tagged.withColumn("_part", F.shiftright("_id", _INDEX_BITS)).withColumn(
-        "_index", F.col("_id") - F.shiftleft(F.col("_part"), _INDEX_BITS)
+    row_id = F.monotonically_increasing_id()
+    tagged = df.orderBy(*order).select(
+        "*",
+        F.spark_partition_id().alias("_part"),
+        (row_id - F.shiftleft(F.spark_partition_id().cast("bigint"), _INDEX_BITS)).alias("_index"),
     )
-    counts = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    saved = materialize(tagged, "ordered")
+    counts = saved.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     # One row per partition: the running total is cheap and bounded by the partition count.
     offsets = counts.select(
         "_part",
         (F.sum("_n").over(Window.orderBy("_part")) - F.col("_n")).alias("_offset"),
     )
-    positioned = tagged.join(F.broadcast(offsets), "_part")
+    positioned = saved.join(F.broadcast(offsets), "_part")
     return positioned.select(
         (F.col("_offset") + F.col("_index") + F.lit(1)).cast("bigint").alias(name),
         *[c for c in df.columns],

@@ -41,11 +41,20 @@ def new_output_dir(spark: SparkSession, name: str) -> str:
     return f"{output_root(spark)}/{name}-{uuid.uuid4().hex}"
 
 
-def reliable_checkpoint(df: DataFrame) -> DataFrame:
-    """Materialise df in the shared checkpoint folder and cut its lineage.
+def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Write df as a Parquet table in the shared checkpoint folder and read it back.
 
-    Later stages read the saved partitions instead of recomputing the plan, so every consumer sees
-    the same rows in the same partitions even after an executor is lost.
+    This cuts the lineage: later stages read the saved rows instead of recomputing the plan, so
+    every consumer sees the same rows even after an executor is lost, and a job that overwrites
+    its own input never reads the files it is replacing. Parquet keeps the copy columnar and
+    compressed, so re-reading it (often only a column or two) is cheap.
     """
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = f"{checkpoint_dir(spark).rstrip('/')}/fxroll/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def reliable_checkpoint(df: DataFrame) -> DataFrame:
+    """Materialise df in the shared checkpoint folder (see materialize)."""
+    return materialize(df)
