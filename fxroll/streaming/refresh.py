@@ -30,6 +30,10 @@ from fxroll.sources.ticks import scan_ticks
 
 KEYS = ["pair", "file_month", "date"]
 
+# The state holds one small row per pair, file month and day, so a few dozen state-store
+# partitions serve any tick volume; more only add per-batch task overhead.
+MAX_STATE_PARTITIONS = 64
+
 
 def read_line_stream(spark: SparkSession, landing_path: str, max_files_per_trigger: int = 1) -> DataFrame:
     """Landed tick lines as a stream, with the declared schema, oldest files first."""
@@ -91,23 +95,35 @@ def refresh_daily_stream(
     pair_list: DataFrame,
     daily_path: str,
     checkpoint_path: str,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Process every delivery available now, resuming from checkpoint_path, and read the table.
 
     Restarting with the same checkpoint_path continues after the last committed delivery, so no
-    delivery is lost or counted twice.
+    delivery is lost or counted twice. The state store's partition count is fixed when the query
+    first starts (it is kept in the checkpoint); by default it is the cluster's cores, at most
+    MAX_STATE_PARTITIONS.
     """
+    if state_partitions is None:
+        state_partitions = min(spark.sparkContext.defaultParallelism, MAX_STATE_PARTITIONS)
     # Create the table folder if it is missing; an append of no rows leaves an existing one as is.
     spark.createDataFrame([], DAILY_BY_FILE).write.mode("append").partitionBy(
         "file_month"
     ).parquet(daily_path)
     updates = daily_updates(line_stream, scan_pair_list(pair_list))
-    query = (
-        updates.writeStream.outputMode("update")
-        .option("checkpointLocation", f"{checkpoint_path}/state")
-        .foreachBatch(merge_batch(daily_path, f"{checkpoint_path}/staging"))
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+    # The first batch records the shuffle partition count as the state's partition count, so it
+    # is set for this run only and restored once the run ends.
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+    try:
+        query = (
+            updates.writeStream.outputMode("update")
+            .option("checkpointLocation", f"{checkpoint_path}/state")
+            .foreachBatch(merge_batch(daily_path, f"{checkpoint_path}/staging"))
+            .trigger(availableNow=True)
+            .start()
+        )
+        query.awaitTermination()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
     return read_daily_partitions(spark, daily_path)
