@@ -24,7 +24,7 @@ from fxroll.schemas import (
     FX_DAILY_COLUMNS,
     RATES,
 )
-from fxroll.session import reliable_checkpoint
+from fxroll.session import materialize, reliable_checkpoint
 from fxroll.sources.archives import archive_lines, archive_summary, parse_archive_lines
 from fxroll.sources.pairs import listed_pair_names, scan_pair_list
 from fxroll.sources.rates import rates_from_rows
@@ -227,15 +227,17 @@ def reload_daily_month(
     kept = stored.where(~F.coalesce(in_month, F.lit(False))).join(
         fresh.select("date"), "date", "left_anti"
     )
-    partition = reliable_checkpoint(fresh.unionByName(kept.select(*FX_DAILY_COLUMNS)))
-    # One pair's daily rows are one per day plus rerun copies, so one file holds them.
-    (
-        partition.drop("pair")
-        .coalesce(1)
-        .sortWithinPartitions(F.col("date").asc_nulls_last())
-        .write.mode("overwrite")
-        .parquet(f"{stored_path.rstrip('/')}/pair={pair}")
-    )
+    partition = materialize(fresh.unionByName(kept.select(*FX_DAILY_COLUMNS)), "reload")
+    if partition.limit(1).count() > 0:
+        # Staged and swapped in at commit: a failed run leaves the pair's folder as it was.
+        _by_pair_layout(partition).write.mode("overwrite").option(
+            "partitionOverwriteMode", "dynamic"
+        ).partitionBy("pair").parquet(stored_path)
+    else:
+        # The pair keeps no rows at all, so there is nothing to lose: empty its folder.
+        partition.drop("pair").write.mode("overwrite").parquet(
+            f"{stored_path.rstrip('/')}/pair={pair}"
+        )
     return read_stored_daily(spark, stored_path)
 
 
