@@ -43,6 +43,18 @@ def pair_codes(pairs: DataFrame, currencies: DataFrame) -> DataFrame:
     )
 
 
+def country_currency(countries: DataFrame, currencies: DataFrame) -> DataFrame:
+    """(country, currency) for each country; null when the country is not in the dimension."""
+    return countries.select("country").join(
+        currencies.select("country", "currency"), "country", "left"
+    )
+
+
+def country_code(countries: DataFrame, currencies: DataFrame) -> DataFrame:
+    """(country, code): the map code of each country (the euro area maps to one member)."""
+    return countries.select("country").join(currencies.select("country", "code"), "country", "left")
+
+
 def pair_rates_on_date(pairs: DataFrame, currencies: DataFrame, rates: DataFrame, date) -> DataFrame:
     """Each pair's base and quote economies with their smallest non-null rate on one date."""
     d = date if not isinstance(date, str) else F.lit(date).cast("date")

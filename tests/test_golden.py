@@ -272,3 +272,16 @@ def test_dedupe_daily_keys_nulls_last(spark):
     )
     got = {r.date: tuple(r)[2:] for r in dedupe_daily_keys(df).collect()}
     assert got == {D(2020, 1, 2): (1.0, 2.0, 1.5, 1.0, 2.0, 1.5), None: (2.0, 3.0, 3.0, 3.0, 3.0, 3.0)}
+
+
+def test_country_lookups(spark, strength_inputs):
+    from fxroll.operators.lookups import country_code, country_currency
+
+    _, _, cur = strength_inputs
+    countries = spark.createDataFrame([("USA",), ("EA19",), ("XXX",)], "country string")
+    assert {r.country: r.currency for r in country_currency(countries, cur).collect()} == {
+        "USA": "USD", "EA19": "EUR", "XXX": None
+    }
+    assert {r.country: r.code for r in country_code(countries, cur).collect()} == {
+        "USA": "USA", "EA19": "FRA", "XXX": None
+    }
