@@ -27,7 +27,7 @@ from fxroll.functions.pairs import (
 )
 from fxroll.operators.quotes import LISTED_DAILY_QUOTES_SQL, DEDUPE_DAILY_KEYS_SQL
 from fxroll.operators.rates import rate_lookup, rate_window, window_bounds
-from fxroll.session import reliable_checkpoint
+from fxroll.session import materialize
 from fxroll.sources.rates import LOAD_RATES_SQL
 
 STRENGTH_COLUMNS = ["pair", "country", "percent_change", "code", "interest_rate"]
@@ -253,7 +253,7 @@ def relative_strength_by_month(
     subqueries and aggregates, so they are saved once to the checkpoint folder and every use
     reads that copy instead of re-aggregating the ticks.
     """
-    daily = reliable_checkpoint(daily.select("pair", "date", "avg_ask"))
+    daily = materialize(daily.select("pair", "date", "avg_ask"), "daily_prices")
     asof = monthly_asof_prices(daily)
     by_pair = Window.partitionBy("pair").orderBy("month_start")
     months = asof.select(

@@ -24,8 +24,13 @@ from fxroll.schemas import (
     FX_DAILY_COLUMNS,
     RATES,
 )
-from fxroll.session import materialize, reliable_checkpoint
-from fxroll.sources.archives import archive_lines, archive_summary, parse_archive_lines
+from fxroll.session import materialize
+from fxroll.sources.archives import (
+    archive_lines,
+    archive_summary,
+    parse_archive_lines,
+    with_readability,
+)
 from fxroll.sources.pairs import listed_pair_names, scan_pair_list
 from fxroll.sources.rates import rates_from_rows
 from fxroll.functions.ticks import archive_month, archive_pair
@@ -198,7 +203,7 @@ def merge_daily_history(spark: SparkSession, fresh: DataFrame, stored_path: str)
     untouched = kept.join(
         keys, (kept["pair"] == keys["_p"]) & kept["date"].eqNullSafe(keys["_d"]), "left_anti"
     )
-    merged = reliable_checkpoint(f.unionByName(untouched))
+    merged = materialize(f.unionByName(untouched), "merge")
     _by_pair_layout(merged).write.mode("overwrite").option(
         "partitionOverwriteMode", "dynamic"
     ).partitionBy("pair").parquet(stored_path)
@@ -272,10 +277,11 @@ def load_daily_archives(
     quarantine_path: str,
 ) -> DataFrame:
     """Expand delivered archives of listed pairs into the daily table; quarantine bad archives."""
-    summary = reliable_checkpoint(archive_summary(archives))
+    summary = materialize(archive_summary(archives), "archive_summary")
     write_quarantine(summary, quarantine_path)
     chosen = chosen_archives(summary, archives, scan_pair_list(pair_list))
-    lines = archive_lines(archives.join(chosen, "path", "left_semi"))
+    picked = archives.join(chosen, "path", "left_semi")
+    lines = archive_lines(with_readability(picked, summary))
     daily = daily_by_file_month(parse_archive_lines(lines))
     write_daily_partitions(daily, daily_path)
     return read_daily_partitions(spark, daily_path)
@@ -285,5 +291,6 @@ def unzip_ticks_with_quarantine(
     spark: SparkSession, archives: DataFrame, quarantine_path: str
 ) -> DataFrame:
     """Tick rows of every readable archive; unreadable archives' paths go to quarantine."""
-    write_quarantine(archive_summary(archives), quarantine_path)
-    return parse_archive_lines(archive_lines(archives))
+    summary = materialize(archive_summary(archives), "archive_summary")
+    write_quarantine(summary, quarantine_path)
+    return parse_archive_lines(archive_lines(with_readability(archives, summary)))

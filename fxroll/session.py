@@ -53,8 +53,3 @@ def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
     path = f"{checkpoint_dir(spark).rstrip('/')}/fxroll/{name}-{uuid.uuid4().hex}"
     df.write.parquet(path)
     return spark.read.parquet(path)
-
-
-def reliable_checkpoint(df: DataFrame) -> DataFrame:
-    """Materialise df in the shared checkpoint folder (see materialize)."""
-    return materialize(df)

@@ -12,7 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fxroll.schemas import ARCHIVE_TICKS, TICK_ARCHIVES
-from fxroll.sources.archives import archive_lines, archive_summary, parse_archive_lines
+from fxroll.sources.archives import (
+    archive_lines,
+    archive_summary,
+    parse_archive_lines,
+    with_readability,
+)
 
 
 def read_archive_stream(spark: SparkSession, landing_path: str, max_files_per_trigger: int = 1) -> DataFrame:
@@ -28,12 +33,15 @@ def expand_batch(store_path: str, quarantine_path: str):
     """foreachBatch function: expand one batch of archives into the store and the quarantine."""
 
     def expand(archives: DataFrame, batch_id: int) -> None:
-        archive_summary(archives).where(~F.col("readable")).select("path").write.mode(
-            "overwrite"
-        ).parquet(f"{quarantine_path}/batch={batch_id}")
-        parse_archive_lines(archive_lines(archives)).write.mode("overwrite").parquet(
-            f"{store_path}/batch={batch_id}"
+        spark = archives.sparkSession
+        staged = f"{store_path}/_summaries/batch={batch_id}"
+        archive_summary(archives).write.mode("overwrite").parquet(staged)
+        summary = spark.read.parquet(staged)
+        summary.where(~F.col("readable")).select("path").write.mode("overwrite").parquet(
+            f"{quarantine_path}/batch={batch_id}"
         )
+        lines = archive_lines(with_readability(archives, summary))
+        parse_archive_lines(lines).write.mode("overwrite").parquet(f"{store_path}/batch={batch_id}")
 
     return expand
 
