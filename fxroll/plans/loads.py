@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fxroll.operators.quality import month_range
-from fxroll.operators.quotes import daily_by_file_month, daily_quotes, dedupe_daily_keys, listed_lines
+from fxroll.operators.quotes import LOAD_DAILY_SQL, daily_by_file_month, daily_quotes, dedupe_daily_keys, listed_lines
 from fxroll.schemas import (
     DAILY_BY_FILE,
     DAILY_BY_FILE_COLUMNS,
@@ -294,3 +294,11 @@ def unzip_ticks_with_quarantine(
     summary = materialize(archive_summary(archives), "archive_summary")
     write_quarantine(summary, quarantine_path)
     return parse_archive_lines(archive_lines(with_readability(archives, summary)))
+
+
+# DuckDB: the rows each load of load_all writes.
+LOAD_ALL_SQL = f"""
+SELECT 'daily' AS target, count(*) AS rows FROM ({LOAD_DAILY_SQL})
+UNION ALL
+SELECT 'rates' AS target, count(*) AS rows FROM rate_rows
+"""
