@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fxroll.operators import quality
 from fxroll.plans import loads
 from fxroll.plans.inputs import Tables
 from fxroll.session import new_output_dir
@@ -88,3 +89,19 @@ def unzip_ticks_job(spark: SparkSession, tables_dir: str, out_dir: str | None =
 def archive_check_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One status row per delivered archive."""
     return archive_check(Tables(spark, tables_dir).read("tick_archives"))
+
+
+def tick_quality_report_job(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Per-file landing report, written to <out_dir>/tick_quality_report beside the daily table."""
+    report = quality.tick_quality_report(Tables(spark, tables_dir).tick_lines())
+    return loads.write_output(report, _out(spark, out_dir, "tick_quality_report") + "/tick_quality_report")
+
+
+def quarantine_ticks_job(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Lines with a problem and their reason, written to <out_dir>/quarantine_ticks."""
+    rows = quality.quarantine_ticks(Tables(spark, tables_dir).tick_lines())
+    return loads.write_output(rows, _out(spark, out_dir, "quarantine_ticks") + "/quarantine_ticks")

@@ -246,6 +246,15 @@ def reload_daily_month(
     return read_stored_daily(spark, stored_path)
 
 
+# ---- landing checks written beside the tables ---------------------------------------------
+
+
+def write_output(df: DataFrame, path: str) -> DataFrame:
+    """Replace the Parquet output at path with df's rows and read them back."""
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
+
+
 # ---- daily rows from delivered archives -----------------------------------------------------
 
 
