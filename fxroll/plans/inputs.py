@@ -2,8 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+from operator import or_
 
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from fxroll.functions.ticks import valid_file_pair
 from fxroll.operators.quotes import daily_quotes, listed_lines
 from fxroll.sources.pairs import scan_pair_list
 from fxroll.sources.rates import rates_from_rows
@@ -37,6 +42,28 @@ class Tables:
         """daily_quotes of listed pairs, computed from the landed ticks."""
         return daily_quotes(self.listed_ticks())
 
+    def loaded_pairs(self) -> DataFrame:
+        """The distinct pairs of the listed pairs' daily rows: every validly named, listed file
+        has at least one line, so this reads the file-name column only and parses no line."""
+        lines = listed_lines(self.tick_lines().select("file_name"), self.pairs())
+        return lines.select(valid_file_pair("file_name").alias("pair")).distinct()
+
+    def daily_on(self, *days: Column) -> DataFrame:
+        """The listed pairs' daily rows on the given days only, plus one undated row per loaded pair.
+
+        A tick is dated d exactly when its line starts with d as yyyyMMdd, so lines of other days
+        are dropped by that prefix before any parsing. The undated rows (null date and prices)
+        keep every loaded pair present, as in the full daily table, without matching any day.
+        """
+        lines = listed_lines(self.tick_lines(), self.pairs())
+        prefixes = [F.date_format(d, "yyyyMMdd") for d in days]
+        on_days = lines.where(reduce(or_, [F.col("line").startswith(p) for p in prefixes]))
+        dated = daily_quotes(scan_ticks(on_days)).where(F.col("date").isNotNull())
+        present = self.loaded_pairs().select(
+            "pair", F.lit(None).cast("date").alias("date"), F.lit(None).cast("double").alias("avg_ask")
+        )
+        return dated.select("pair", "date", "avg_ask").unionByName(present)
+
     def rates(self) -> DataFrame:
         return rates_from_rows(self.read("rate_rows"))
 

@@ -85,12 +85,22 @@ def rate_on_date_query(
     return rate_on_date(Tables(spark, tables_dir).rates(), location, date)
 
 
+def _window_daily(t: Tables):
+    """The rate window and the listed pairs' daily rows on its two dates (see Tables.daily_on)."""
+    s, e = window_bounds(rate_window(t.rates()))
+    return s, e, t.daily_on(s, e)
+
+
 def relative_strength_query(
     spark: SparkSession, tables_dir: str, anchor: str = DEFAULT_ANCHOR
 ) -> DataFrame:
-    """Flagship: each counterpart currency's change against the anchor over the rate window."""
+    """Flagship: each counterpart currency's change against the anchor over the rate window.
+
+    Exact-date prices need only the two window days, so only those days' lines are parsed.
+    """
     t = Tables(spark, tables_dir)
-    return st.relative_strength(t.daily(), t.rates(), t.currencies(), anchor)
+    s, e, daily = _window_daily(t)
+    return st.relative_strength(daily, t.rates(), t.currencies(), anchor, start=s, end=e)
 
 
 def relative_strength_asof_query(
@@ -106,15 +116,17 @@ def relative_strength_reciprocal_query(
 ) -> DataFrame:
     """Flagship reporting the true move where the anchor's currency is the pair's base."""
     t = Tables(spark, tables_dir)
+    s, e, daily = _window_daily(t)
     return st.relative_strength(
-        t.daily(), t.rates(), t.currencies(), anchor, orientation="reciprocal"
+        daily, t.rates(), t.currencies(), anchor, start=s, end=e, orientation="reciprocal"
     )
 
 
 def relative_strength_all_anchors_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Flagship with every country of the currency dimension as anchor."""
     t = Tables(spark, tables_dir)
-    return st.relative_strength_all_anchors(t.daily(), t.rates(), t.currencies())
+    s, e, daily = _window_daily(t)
+    return st.relative_strength_all_anchors(daily, t.rates(), t.currencies(), start=s, end=e)
 
 
 def relative_strength_window_query(
@@ -150,30 +162,31 @@ def relevant_pairs_query(
 ) -> DataFrame:
     """Loaded pairs that quote the anchor country's currency, as base or as quote."""
     t = Tables(spark, tables_dir)
-    loaded = t.daily().select("pair").distinct()
-    return st.relevant_pairs(loaded, t.currencies(), anchor)
+    return st.relevant_pairs(t.loaded_pairs(), t.currencies(), anchor)
 
 
 def endpoint_prices_query(spark: SparkSession, tables_dir: str, start=None, end=None) -> DataFrame:
     """Each loaded pair's mean ask on the window's start and end dates (default: rate window)."""
     t = Tables(spark, tables_dir)
     s, e = window_bounds(rate_window(t.rates()))
-    return st.endpoint_prices(t.daily(), s if start is None else start, e if end is None else end)
+    s = s if start is None else F.lit(start).cast("date")
+    e = e if end is None else F.lit(end).cast("date")
+    return st.endpoint_prices(t.daily_on(s, e), s, e)
 
 
 def pair_rates_on_date_query(spark: SparkSession, tables_dir: str, date=None) -> DataFrame:
     """Each loaded pair's base and quote economies with their rates on one date."""
     t = Tables(spark, tables_dir)
     d = window_bounds(rate_window(t.rates()))[1] if date is None else date
-    loaded = t.daily().select("pair").distinct()
-    return lookups.pair_rates_on_date(loaded, t.currencies(), t.rates(), d)
+    return lookups.pair_rates_on_date(t.loaded_pairs(), t.currencies(), t.rates(), d)
 
 
 def price_on_date_query(
     spark: SparkSession, tables_dir: str, pair: str = "EURUSD", date: str = "2020-10-01"
 ) -> DataFrame:
-    """A pair's mean ask on one day from the listed pairs' daily quotes."""
-    return lookups.price_on_date(Tables(spark, tables_dir).daily(), pair, date)
+    """A pair's mean ask on one day from the listed pairs' daily quotes (that day's lines only)."""
+    t = Tables(spark, tables_dir)
+    return lookups.price_on_date(t.daily_on(F.lit(date).cast("date")), pair, date)
 
 
 def pair_countries_query(spark: SparkSession, tables_dir: str) -> DataFrame:
