@@ -119,3 +119,102 @@ def test_table_archives_match_brute_force(spark, sf001):
     df = spark.read.parquet(f"{sf001}/tick_archives.parquet")
     got = sorted((r.path, r.member, r.timestamp or "") for r in unzip_ticks(df).collect())
     assert got == sorted((p, m, line.split(",")[0]) for p, m, line in brute_force_lines(rows))
+
+
+def _py_price(field):
+    """Brute-force price rule: a plain decimal after trimming spaces, as a 32-bit float."""
+    import re
+    import struct
+
+    if field is None:
+        return None
+    text = field.strip(" ")
+    if not re.fullmatch(r"-?[0-9]+(\.[0-9]+)?", text):
+        return None
+    return struct.unpack("f", struct.pack("f", float(text)))[0]
+
+
+def _py_date(line):
+    """Brute-force date rule: the first eight characters as yyyyMMdd, when a real date."""
+    head = line.split(",")[0][:8]
+    if len(head) != 8 or not head.isdigit():
+        return None
+    try:
+        return dt.date(int(head[:4]), int(head[4:6]), int(head[6:8]))
+    except ValueError:
+        return None
+
+
+def test_table_archive_check_and_daily_load_brute_force(spark, sf001, out_dir):
+    import re
+    from collections import defaultdict
+
+    import duckdb
+
+    from fxroll.plans import loads
+
+    tables = duckdb.connect()
+    rows = tables.execute(f"SELECT path, modified, content FROM '{sf001}/tick_archives.parquet'").fetchall()
+    listed = {r[0] for r in spark.read.parquet(f"{sf001}/pair_list.parquet").collect()}
+    listed = {p.strip(" \t\r\n\ufeff").upper() for p in listed}
+
+    statuses = {}
+    best = {}
+    for path, modified, blob in rows:
+        try:
+            zf = zipfile.ZipFile(io.BytesIO(blob))
+            ok = zf.testzip() is None
+        except Exception:
+            ok = False
+        statuses[path] = ok
+        m = re.search(r"_ASCII_([A-Z]{6})_T_T([0-9]{6})\.zip$", path)
+        if ok and m and m.group(1) in listed:
+            key = (m.group(1), m.group(2))
+            if key not in best or (modified, path) > best[key][:2]:
+                best[key] = (modified, path, blob)
+    got = {r.path: r.readable for r in archive_check(spark.read.parquet(f"{sf001}/tick_archives.parquet")).collect()}
+    assert got == statuses
+
+    groups = defaultdict(lambda: {"bid": [], "ask": []})
+    for (pair, month), (_, path, blob) in best.items():
+        zf = zipfile.ZipFile(io.BytesIO(blob))
+        for name in zf.namelist():
+            if not name.endswith(".csv"):
+                continue
+            text = zf.read(name).decode("utf-8", errors="replace")
+            parts = text.split("\n")
+            if parts and parts[-1] == "":
+                parts.pop()
+            for line in parts:
+                line = line[:-1] if line.endswith("\r") else line
+                fields = line.split(",")
+                g = groups[(pair, month, _py_date(line))]
+                bid = _py_price(fields[1]) if len(fields) > 1 else None
+                ask = _py_price(fields[2]) if len(fields) > 2 else None
+                if bid is not None:
+                    g["bid"].append(bid)
+                if ask is not None:
+                    g["ask"].append(ask)
+
+    def stats(values):
+        if not values:
+            return (None, None, None)
+        return (min(values), max(values), round(sum(values) / len(values), 6))
+
+    expected = sorted(
+        (k[0], k[1], str(k[2]), *stats(v["bid"]), *stats(v["ask"])) for k, v in groups.items()
+    )
+    loaded = loads.load_daily_archives(
+        spark,
+        spark.read.parquet(f"{sf001}/tick_archives.parquet"),
+        spark.read.parquet(f"{sf001}/pair_list.parquet"),
+        out_dir + "/daily",
+        out_dir + "/quarantine",
+    )
+    actual = sorted(
+        (r.pair, r.file_month, str(r.date), r.min_bid, r.max_bid,
+         None if r.avg_bid is None else round(r.avg_bid, 6), r.min_ask, r.max_ask,
+         None if r.avg_ask is None else round(r.avg_ask, 6))
+        for r in loaded.collect()
+    )
+    assert actual == expected
