@@ -44,6 +44,26 @@ def read_line_stream(spark: SparkSession, landing_path: str, max_files_per_trigg
     )
 
 
+def read_landed_file_stream(
+    spark: SparkSession, landing_path: str, max_files_per_trigger: int = 1
+) -> DataFrame:
+    """Raw tick CSV files landing in a folder, as a stream of (file_name, line, landed_at).
+
+    Each file is one delivery; its name and modification time come from the file metadata, and
+    CRLF or LF line ends are both handled by the text source.
+    """
+    raw = (
+        spark.readStream.format("text")
+        .option("maxFilesPerTrigger", max_files_per_trigger)
+        .load(landing_path)
+    )
+    return raw.select(
+        F.col("_metadata.file_name").alias("file_name"),
+        F.col("value").alias("line"),
+        F.col("_metadata.file_modification_time").alias("landed_at"),
+    )
+
+
 def daily_updates(line_stream: DataFrame, pairs: DataFrame) -> DataFrame:
     """Streaming daily statistics of listed pairs by pair, file month and day."""
     ticks = scan_ticks(listed_lines(line_stream, pairs))

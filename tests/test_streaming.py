@@ -69,3 +69,24 @@ def test_archive_stream_takes_each_archive_once(spark, out_dir):
         "in/3/FXARCHIVE_ASCII_EURUSD_T_T202002.zip",
         "in/3/FXARCHIVE_ASCII_EURUSD_T_T202003.zip",
     ]
+
+
+def test_refresh_from_landed_csv_files(spark, out_dir):
+    import os
+
+    from test_files import TICK_FILES, as_table
+
+    landing = os.path.join(out_dir, "landing")
+    os.makedirs(landing)
+    pairs = spark.createDataFrame([("EURUSD",), ("USDJPY",)], "pairs string")
+    names = sorted(TICK_FILES)
+    table, ckpt = out_dir + "/daily", out_dir + "/ckpt"
+    for batch in (names[:3], names[3:]):
+        for name in batch:
+            with open(os.path.join(landing, name), "wb") as fh:
+                fh.write(TICK_FILES[name])
+        got = refresh.refresh_daily_stream(
+            spark, refresh.read_landed_file_stream(spark, landing), pairs, table, ckpt
+        )
+    expected = loads.daily_load_rows(as_table(spark), pairs)
+    assert collect_sorted(got.collect()) == collect_sorted(expected.collect())
