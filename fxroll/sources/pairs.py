@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fxroll.functions.pairs import clean_pair
 from fxroll.schemas import CURRENCIES, PAIR_LIST
 
-# Pair lists up to this size are turned into a file-name filter on the driver.
+# Pair lists up to this size are turned into a file-name filter when a load is planned.
 MAX_LISTED_PAIRS = 10_000
 
 
