@@ -7,6 +7,10 @@ state store, so a delivery that lands months late still revises the right group.
 each micro-batch emits only the groups it changed, with their full current values, and
 foreachBatch merges them into the daily table.
 
+No watermark is set: a delivery may land months after its month closed and must still revise
+that month's groups, and the state needs no expiry because it holds one small row per pair,
+file month and day, bounded by the calendar rather than by tick volume.
+
 The streamed table is partitioned by file month: deliveries arrive month by month, so a batch
 touches the latest month or two plus the few months a late delivery revises, and only those
 month folders are rewritten (a pair and month layout would rewrite one small file per pair and
