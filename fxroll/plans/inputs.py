@@ -8,7 +8,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fxroll.functions.ticks import valid_file_pair
+from fxroll.functions.ticks import tick_date, valid_file_pair
 from fxroll.operators.quotes import daily_quotes, listed_lines
 from fxroll.sources.pairs import scan_pair_list
 from fxroll.sources.rates import rates_from_rows
@@ -72,3 +72,22 @@ class Tables:
 
     def fx_daily(self) -> DataFrame:
         return self.read("fx_daily")
+
+    def daily_for(self, keys: DataFrame) -> DataFrame:
+        """The listed pairs' daily rows for the (pair, date) keys given, and no others.
+
+        Lines are matched to the keys on their file's pair and the date read from the line's
+        first eight characters, before any field is parsed, so only lines of wanted days are
+        parsed and aggregated. Each returned group holds exactly the lines the full daily table
+        would give it.
+        """
+        lines = listed_lines(self.tick_lines(), self.pairs())
+        keyed = lines.select(
+            "file_name",
+            "line",
+            valid_file_pair("file_name").alias("_pair"),
+            tick_date("line").alias("_date"),
+        )
+        wanted = keys.select(F.col("pair").alias("_pair"), F.col("date").alias("_date")).distinct()
+        chosen = keyed.join(wanted, ["_pair", "_date"], "left_semi").select("file_name", "line")
+        return daily_quotes(scan_ticks(chosen))

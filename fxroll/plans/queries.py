@@ -337,4 +337,5 @@ def pair_list_issues_query(spark: SparkSession, tables_dir: str) -> DataFrame:
 def history_overlap_diff_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored versus recomputed daily means wherever both exist."""
     t = Tables(spark, tables_dir)
-    return quality.history_overlap_diff(dedupe_daily_keys(t.fx_daily()), t.daily())
+    stored = dedupe_daily_keys(t.fx_daily()).where(F.col("date").isNotNull())
+    return quality.history_overlap_diff(stored, t.daily_for(stored.select("pair", "date")))
