@@ -311,3 +311,8 @@ SELECT 'daily' AS target, count(*) AS rows FROM ({LOAD_DAILY_SQL})
 UNION ALL
 SELECT 'rates' AS target, count(*) AS rows FROM rate_rows
 """
+
+# DuckDB: the by-pair copy of the stored daily table keeps every row exactly as it was.
+STORE_DAILY_BY_PAIR_SQL = """
+SELECT pair, date, min_bid, max_bid, avg_bid, min_ask, max_ask, avg_ask FROM fx_daily
+"""
