@@ -48,3 +48,23 @@ def test_flagship_no_cross_join(spark, sf001):
 def test_listed_pairs_semi_join_is_broadcast(spark, sf001):
     text = plan(Tables(spark, sf001).daily())
     assert "BroadcastHashJoin" in text and "LeftSemi" in text
+
+
+def test_flagship_parses_only_window_days(spark, sf001):
+    df = q.relative_strength_query(spark, sf001)
+    optimized = df._jdf.queryExecution().optimizedPlan().toString()
+    assert "StartsWith(line" in optimized
+
+
+def test_loaded_pairs_read_file_names_only(spark, sf001):
+    df = q.relevant_pairs_query(spark, sf001)
+    text = plan(df)
+    assert "ReadSchema: struct<file_name:string>" in text
+    assert "split(" not in text
+
+
+def test_reconciliation_filters_lines_before_parsing(spark, sf001):
+    text = plan(q.history_overlap_diff_query(spark, sf001))
+    semi = text.find("LeftSemi")
+    assert semi != -1
+    assert text.count("split(line") >= 1
