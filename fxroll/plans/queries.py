@@ -1,13 +1,12 @@
 """Named analytical queries over a data folder: each takes (spark, tables_dir) -> DataFrame.
 
 These are the read-only questions of the dashboard and of data quality; jobs that write tables
-live in fxroll.plans.loads.
+live in fxroll.plans.jobs (named, over a data folder) and fxroll.plans.loads (over DataFrames).
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-
 from pyspark.sql import functions as F
 
 from fxroll.operators import lookups, quality, series
