@@ -27,10 +27,14 @@ from fxroll.llm.tokens import slices
 # Labelled documents used of each kind, about.
 TEXTS_PER_LABEL = 3_000
 STEPS = 80
+# Gain per weight below which a feature stays out: chance words of one or two documents do not count.
+LEAST_GAIN = 3e-4
+# A sentence is innocent to begin with, so that a long text is not toxic for its length.
+FIRST_BIAS = -10.0
 THRESHOLD = 0.3
 # Sentences with at least this probability are reported as offending.
 OFFENDING = 0.2
-FEATURES = {"prefixes": (3, 4, 5, 6)}
+FEATURES = {"prefixes": (3, 4, 5)}
 SENTENCE_ENDS = np.isin(np.arange(256), [ord(c) for c in ".!?\n"])
 
 SCHEMA = "doc_id long, score double, offending array<struct<start: int, end: int, score: double>>"
@@ -70,7 +74,7 @@ def fit(texts: pa.Array, toxic: np.ndarray, weight: np.ndarray) -> Model:
     codes, features = words.distinct_features(found, **FEATURES)
     sentences = split_sentences(found)
     weights, squares = np.zeros(1 << words.FEATURE_BITS), np.full(1 << words.FEATURE_BITS, 1e-8)
-    bias, bias_squares = -6.0, 1e-8
+    bias, bias_squares = FIRST_BIAS, 1e-8
     used = np.unique(features)
     weight = weight / weight.sum()
     for _ in range(STEPS):
@@ -78,13 +82,14 @@ def fit(texts: pa.Array, toxic: np.ndarray, weight: np.ndarray) -> Model:
         logits = bias + np.bincount(sentences.of_word, by_word[codes], len(sentences.of_text))
         # -log(1 - p) adds up over sentences.
         total = np.bincount(sentences.of_text, _softplus(logits), len(toxic)).clip(1e-9)
-        slope = weight * np.where(toxic, 1.0 / np.expm1(total), -1.0)
-        by_sentence = slope[sentences.of_text] / (1.0 + np.exp(-logits))
+        slope = weight * np.where(toxic, 1.0 / np.expm1(total.clip(max=500)), -1.0)
+        by_sentence = slope[sentences.of_text] / (1.0 + np.exp(-logits.clip(-50)))
         per_word = np.bincount(codes, by_sentence[sentences.of_word], len(features))
         change = np.bincount(features.ravel(), np.repeat(per_word, features.shape[1]), len(weights))[used]
-        change -= 1e-6 * weights[used]
         squares[used] += change**2
-        weights[used] += 0.3 * change / np.sqrt(squares[used])
+        step = 0.3 / np.sqrt(squares[used])
+        moved = weights[used] + step * change
+        weights[used] = np.sign(moved) * np.maximum(0.0, np.abs(moved) - step * LEAST_GAIN)
         bias_squares += by_sentence.sum() ** 2
         bias += 0.1 * by_sentence.sum() / np.sqrt(bias_squares)
     return Model(weights.astype(np.float32), bias)
@@ -105,7 +110,7 @@ def _score(batches: Iterator[pa.RecordBatch], model: Model | None) -> Iterator[p
                 by_word = model.weights[features].sum(axis=1)
                 logits = model.bias + np.bincount(sentences.of_word, by_word[codes], len(sentences.of_text))
                 scores = -np.expm1(-np.bincount(sentences.of_text, _softplus(logits), len(texts)))
-                chances = 1.0 / (1.0 + np.exp(-logits))
+                chances = 1.0 / (1.0 + np.exp(-logits.clip(-50)))
                 # Positions in characters: bytes that do not continue one.
                 characters = np.concatenate([[0], np.cumsum((found.block & 0xC0) != 0x80)])
                 last = np.append(sentences.first_word[1:], len(found.places)) - 1
