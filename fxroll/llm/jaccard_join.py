@@ -22,7 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fxroll.llm.components import connected_components
@@ -188,12 +188,18 @@ def _link_sets(known: DataFrame, texts: DataFrame) -> DataFrame:
         leaders *= 4
 
 
+def _key() -> Column:
+    """Tells documents apart, also those that repeat a doc_id."""
+    return F.xxhash64(F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("string"), F.lit("")))
+
+
 def similar_documents(documents: DataFrame) -> DataFrame:
     """Link all documents (doc_id, text): doc_id, n_shingles, and component_id, the smallest doc_id
-    that a chain of links reaches."""
+    that a chain of links reaches; key and kept say which document of a component stays."""
     texts = documents.select(
-        F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")
-    ).withColumn("key", F.xxhash64("doc_id", "text"))
+        F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"),
+        _key().alias("key"),
+    )
     frequent = _frequent_shingles(texts)
     known = materialize(
         texts.mapInArrow(
@@ -204,19 +210,30 @@ def similar_documents(documents: DataFrame) -> DataFrame:
     )
     filled = known.filter("n_shingles > 0")
     components = _link_sets(filled, texts)
-    # The smallest doc_id of every set, then of every component.
-    smallest = filled.groupBy("set_id").agg(F.min("doc_id").alias("least"))
+    # The smallest doc_id, and some document to stay, of every set and then of every component.
+    smallest = filled.groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.min("key").alias("key"))
     named = smallest.join(components.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn(
         "component", F.coalesce("component", "set_id")
     )
-    of_component = named.groupBy("component").agg(F.min("least").alias("component_id"))
-    of_set = named.join(of_component, "component").select("set_id", "component_id")
-    rows = known.select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("set_id")).alias("set_id"))
+    of_component = named.groupBy("component").agg(F.min("doc_id").alias("component_id"), F.min("key").alias("kept_key"))
+    of_set = named.select("set_id", "component").join(of_component, "component").drop("component")
+    rows = known.select("doc_id", "key", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("set_id")).alias("set_id"))
     return rows.join(of_set, "set_id", "left").select(
-        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")
+        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"), "key",
+        F.coalesce(F.col("key") == F.col("kept_key"), F.lit(True)).alias("kept"),
+    )
+
+
+def drop_similar_documents(documents: DataFrame) -> DataFrame:
+    """One document of each component, with all its columns."""
+    dropped = materialize(
+        similar_documents(documents).filter("NOT kept").select(F.col("key").alias("_dropped")).distinct(), "similar-documents"
     )
+    few = dropped.count() <= BROADCAST_IDS
+    return documents.join(F.broadcast(dropped) if few else dropped, _key() == F.col("_dropped"), "left_anti")
 
 
 def similar_documents_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Near duplicates among the documents table, one row per document."""
-    return similar_documents(spark.read.parquet(os.path.join(tables_dir, "documents.parquet")))
+    documents = spark.read.parquet(os.path.join(tables_dir, "documents.parquet"))
+    return similar_documents(documents).select("doc_id", "n_shingles", "component_id")

@@ -17,6 +17,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,6 +33,7 @@ CHAIN = 64
 # Training chains consist of stretches of this many words, each from another text.
 STRETCH = 16
 STEPS = 40
+LEAST_SHARE = 0.3
 FEATURES = {"prefixes": (1, 2, 3, 4), "suffixes": (1, 2, 3, 4), "grams": 8}
 
 SCHEMA = "doc_id long, lang_pred string, score double"
@@ -142,22 +144,35 @@ def _label(texts: pa.Array, model: Model) -> tuple[np.ndarray, np.ndarray]:
     return best, np.clip(shares[np.arange(len(texts)), best], 0.0, 1.0)
 
 
+def _named(texts: pa.Array, model: Model | None) -> tuple[np.ndarray, np.ndarray]:
+    """Language and score of each text."""
+    names, scores = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
+    if model is not None:
+        known = pc.fill_null(pc.match_substring_regex(texts, r"\p{L}"), False).to_numpy(zero_copy_only=False)
+        best, share = _label(texts, model)
+        names[known] = np.array(model.languages, object)[best[known]]
+        scores[known] = share[known]
+    return names, scores
+
+
 def _predict(batches: Iterator[pa.RecordBatch], model: Model | None) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         at = 0
         for texts in slices(batch.column("text")):
-            part = batch.slice(at, len(texts))
+            names, scores = _named(texts, model)
+            columns = [batch.column("doc_id").slice(at, len(texts)), pa.array(names, pa.string()), pa.array(scores)]
+            yield pa.record_batch(columns, names=["doc_id", "lang_pred", "score"])
+            at += len(texts)
+
+
+def _keep(batches: Iterator[pa.RecordBatch], model: Model | None, place: int) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        at = 0
+        for texts in slices(batch.column(place).cast(pa.string())):
+            names, scores = _named(texts, model)
+            keep = (names != UNDETERMINED) & (scores >= LEAST_SHARE)
+            yield batch.slice(at, len(texts)).filter(pa.array(keep.astype(bool)))
             at += len(texts)
-            known = part.column("has_letter").to_numpy(zero_copy_only=False).astype(bool)
-            names, scores = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
-            if model is not None:
-                best, share = _label(texts, model)
-                names[known] = np.array(model.languages, object)[best[known]]
-                scores[known] = share[known]
-            yield pa.record_batch(
-                [part.column("doc_id"), pa.array(names, pa.string()), pa.array(scores)],
-                names=["doc_id", "lang_pred", "score"],
-            )
 
 
 def learn_languages(labelled: DataFrame) -> Model | None:
@@ -180,13 +195,22 @@ def learn_languages(labelled: DataFrame) -> Model | None:
 
 def identify_languages(documents: DataFrame, model: Model | None) -> DataFrame:
     """The language of all documents (doc_id, text): doc_id, lang_pred, score (its share of the words)."""
-    rows = documents.select(
-        F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"),
-        F.coalesce(F.col("text").cast("string").rlike(r"\p{L}"), F.lit(False)).alias("has_letter"),
-    )
+    rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     return rows.mapInArrow(lambda batches: _predict(batches, model), SCHEMA)
 
 
+def keep_identified(documents: DataFrame, model: Model | None) -> DataFrame:
+    """The documents in one of the learned languages, with all their columns.
+
+    Texts without a letter go, and those of which no language has LEAST_SHARE. Without a model nothing
+    can be told, and all documents stay.
+    """
+    if model is None:
+        return documents
+    place = documents.columns.index("text")
+    return documents.mapInArrow(lambda batches: _keep(batches, model, place), documents.schema)
+
+
 def held_out() -> Column:
     """A quarter of the documents, never learned from: crc32 of the doc_id as text leaves 2 modulo 4."""
     return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2, F.lit(False))
