@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fxroll.llm.components import connected_components
-from fxroll.llm.shingles import hashed_words, mixed, shingle_hashes
+from fxroll.llm.shingles import SLICE_BYTES, hashed_words, mixed, shingle_hashes
 from fxroll.llm.tokens import slices
 from fxroll.session import materialize
 
@@ -40,14 +40,14 @@ FREQUENT = 50_000
 BROADCAST_IDS = 1_000_000
 
 
-def document_sets(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
-    """Row number and sorted distinct shingle hashes of every text of a batch."""
+def document_sets(batch: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray]]]:
+    """Slices of a batch, and the sorted distinct shingle hashes of every text in them."""
     at = 0
-    for texts in slices(batch.column("text")):
+    for texts in slices(batch.column("text"), SLICE_BYTES):
         words = hashed_words(texts)
         bounds = words.firsts.tolist()
-        for i, (a, b) in enumerate(zip(bounds, bounds[1:])):
-            yield at + i, np.unique(shingle_hashes(words.hashes[a:b]))
+        sets = [np.unique(shingle_hashes(words.hashes[a:b])) for a, b in zip(bounds, bounds[1:])]
+        yield batch.slice(at, len(texts)), sets
         at += len(texts)
 
 
@@ -55,42 +55,42 @@ def _long(values: np.ndarray) -> np.ndarray:
     return np.asarray(values, np.uint64).view(np.int64)
 
 
+def _rarest(own: np.ndarray, frequent: np.ndarray) -> np.ndarray:
+    """The shingles of a set with the shortest lists: as many as a similar set can be without, and one."""
+    count = np.zeros(len(own), np.int64)
+    if len(frequent):
+        at = np.searchsorted(frequent["shingle"], own).clip(max=len(frequent) - 1)
+        count = np.where(frequent["shingle"][at] == own, frequent["count"][at], 0)
+    least = -(-SIMILARITY * len(own) // 100)
+    return own[np.argsort(count, kind="stable")[: len(own) - least + 1]] if len(own) else own
+
+
 def _rare_shingles(batches: Iterator[pa.RecordBatch], frequent: np.ndarray) -> Iterator[pa.RecordBatch]:
     """Per document: the number of its shingles, a hash of the set, and those with short lists."""
     for batch in batches:
-        sizes, sets, rare, ends = [], [], [], [0]
-        for _, own in document_sets(batch):
-            sizes.append(len(own))
-            sets.append(np.bitwise_xor.reduce(mixed(own + np.uint64(len(own)))) if len(own) else 0)
-            if len(own):
-                least = -(-SIMILARITY * len(own) // 100)
-                # Rare ones first, then by rising frequency.
-                at = np.searchsorted(frequent["shingle"], own).clip(max=max(0, len(frequent) - 1))
-                known = frequent["shingle"][at] == own if len(frequent) else np.zeros(len(own), bool)
-                count = np.where(known, frequent["count"][at], 0) if len(frequent) else np.zeros(len(own))
-                rare.append(own[np.argsort(count, kind="stable")[: len(own) - least + 1]])
-            ends.append(ends[-1] + (len(rare[-1]) if len(own) else 0))
-        values = _long(np.concatenate(rare)) if rare else np.zeros(0, np.int64)
-        lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values))
-        yield pa.record_batch(
-            [
-                batch.column("doc_id"), batch.column("key"), pa.array(sizes, pa.int64()),
-                pa.array(_long(np.array(sets, np.uint64))), lists,
-            ],
-            names=["doc_id", "key", "n_shingles", "set_id", "rare"],
-        )
+        for part, sets in document_sets(batch):
+            rare = [_rarest(own, frequent) for own in sets]
+            sizes = np.array([len(own) for own in sets], np.int64)
+            digests = [np.bitwise_xor.reduce(mixed(own + np.uint64(len(own)))) for own in sets]
+            ends = pa.array(np.cumsum([0, *map(len, rare)]), pa.int32())
+            columns = [
+                part.column("doc_id"), part.column("key"), pa.array(sizes), pa.array(_long(digests)),
+                pa.ListArray.from_arrays(ends, pa.array(_long(np.concatenate(rare)))),
+            ]
+            yield pa.record_batch(columns, names=["doc_id", "key", "n_shingles", "set_id", "rare"])
 
 
 def _all_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for row, own in document_sets(batch):
-            yield pa.record_batch([pa.array(np.full(len(own), row)), pa.array(_long(own))], names=["row", "shingle"])
+        for _, sets in document_sets(batch):
+            yield pa.record_batch([pa.array(_long(np.concatenate(sets)))], names=["shingle"])
 
 
 def _full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        held = pa.array([own.tobytes() for _, own in document_sets(batch)], pa.binary())
-        yield pa.record_batch([batch.column("set_id"), held], names=["set_id", "shingles"])
+        for part, sets in document_sets(batch):
+            held = pa.array([own.tobytes() for own in sets], pa.binary())
+            yield pa.record_batch([part.column("set_id"), held], names=["set_id", "shingles"])
 
 
 def _frequent_shingles(texts: DataFrame) -> np.ndarray:
@@ -98,7 +98,7 @@ def _frequent_shingles(texts: DataFrame) -> np.ndarray:
     share = min(1.0, SAMPLE / max(1, texts.count()))
     found = (
         texts.filter(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share * 1_000_000).select("text")
-        .mapInArrow(_all_shingles, "row long, shingle long")
+        .mapInArrow(_all_shingles, "shingle long")
         .groupBy("shingle").count().filter("count > 3").orderBy(F.desc("count"), "shingle").limit(FREQUENT)
         .collect()
     )

@@ -13,6 +13,8 @@ import pyarrow as pa
 from fxroll.llm.tokens import text_bytes
 
 SHINGLE_WORDS = 5
+# Text bytes hashed at a time; each takes some 50 bytes of memory for a moment.
+SLICE_BYTES = 1_000_000
 
 GAP = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 MULTIPLIER = 0x9E3779B97F4A7C15

@@ -21,7 +21,7 @@ TOKENIZER_FILE = "byte_bpe_50k.json"
 # Bits of the byte classes that decide where a cut is certain.
 SPACE, VISIBLE, HIGH, LETTER, STOP, WIDE_SPACE_LEAD = 1, 2, 4, 8, 16, 32
 # Pieces remembered by a worker: only short ones recur often enough to be worth the memory.
-CACHED_PIECES = 400_000
+CACHED_PIECES = 800_000
 CACHED_PIECE_BYTES = 16
 # Text bytes handled at a time, which bounds a task's memory whatever the size of its batches.
 SLICE_BYTES = 4_000_000
