@@ -36,8 +36,11 @@ SIMILARITY = 80
 # the long ones. The sample only decides which lists are short; any choice gives the same links.
 SAMPLE = 4_000
 FREQUENT = 50_000
-# Ids broadcast at most (8 MB).
+# Rows of ids broadcast at most (16 MB).
 BROADCAST_IDS = 1_000_000
+# Shingles of a set are counted in so many parts of the hash range. Two sets share at most the smaller
+# count of each part, which rules out most pairs without reading their sets.
+PARTS = 128
 
 
 def document_sets(batch: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray]]]:
@@ -65,6 +68,11 @@ def _rarest(own: np.ndarray, frequent: np.ndarray) -> np.ndarray:
     return own[np.argsort(count, kind="stable")[: len(own) - least + 1]] if len(own) else own
 
 
+def _part_counts(own: np.ndarray) -> np.ndarray:
+    counts = np.bincount((own >> np.uint64(57)).astype(np.int64), minlength=PARTS)
+    return counts.astype(np.uint32 if counts.max() > 0xFFFF else np.uint16)
+
+
 def _rare_shingles(batches: Iterator[pa.RecordBatch], frequent: np.ndarray) -> Iterator[pa.RecordBatch]:
     """Per document: the number of its shingles, a hash of the set, and those with short lists."""
     for batch in batches:
@@ -76,8 +84,9 @@ def _rare_shingles(batches: Iterator[pa.RecordBatch], frequent: np.ndarray) -> I
             columns = [
                 part.column("doc_id"), part.column("key"), pa.array(sizes), pa.array(_long(digests)),
                 pa.ListArray.from_arrays(ends, pa.array(_long(np.concatenate(rare)))),
+                pa.array([_part_counts(own).tobytes() for own in sets], pa.binary()),
             ]
-            yield pa.record_batch(columns, names=["doc_id", "key", "n_shingles", "set_id", "rare"])
+            yield pa.record_batch(columns, names=["doc_id", "key", "n_shingles", "set_id", "rare", "counts"])
 
 
 def _all_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -106,37 +115,65 @@ def _frequent_shingles(texts: DataFrame) -> np.ndarray:
     return np.array(pairs, [("shingle", np.uint64), ("count", np.int64)])
 
 
+def _in_both(one: np.ndarray, other: np.ndarray) -> int:
+    """Shingles in both sorted sets: probes the longer one for each shingle of the shorter."""
+    if len(one) > len(other):
+        one, other = other, one
+    return int((other[np.searchsorted(other, one).clip(max=len(other) - 1)] == one).sum())
+
+
 def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs whose sets are similar enough: probes the longer set for each shingle of the shorter."""
+    """Pairs whose sets are similar enough."""
     for batch in batches:
         links = []
         for one, other in zip(batch.column("one"), batch.column("other")):
             x, y = (np.frombuffer(s.as_buffer(), np.uint64) for s in (one, other))
-            if len(x) > len(y):
-                x, y = y, x
-            both = int((y[np.searchsorted(y, x).clip(max=len(y) - 1)] == x).sum())
+            both = _in_both(x, y)
             links.append(100 * both >= SIMILARITY * (len(x) + len(y) - both))
         yield pa.record_batch([batch.column("a"), batch.column("b")], names=["a", "b"]).filter(pa.array(links, pa.bool_()))
 
 
-def _compare(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    one = sets.select(F.col("set_id").alias("a"), F.col("shingles").alias("one"))
-    other = sets.select(F.col("set_id").alias("b"), F.col("shingles").alias("other"))
-    return pairs.join(one, "a").join(other, "b").select("a", "b", "one", "other").mapInArrow(_similar, "a long, b long")
+def _possible(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pairs that their counts do not rule out."""
+    def counts(value: pa.BinaryScalar) -> np.ndarray:
+        held = value.as_buffer()
+        return np.frombuffer(held, np.uint16 if held.size == 2 * PARTS else np.uint32).astype(np.int64)
+
+    for batch in batches:
+        keep = []
+        for one, other in zip(batch.column("one"), batch.column("other")):
+            x, y = counts(one), counts(other)
+            most = int(np.minimum(x, y).sum())
+            keep.append(100 * most >= SIMILARITY * (int(x.sum() + y.sum()) - most))
+        columns = [batch.column(c) for c in ("a", "b", "a_key", "b_key")]
+        yield pa.record_batch(columns, names=["a", "b", "a_key", "b_key"]).filter(pa.array(keep, pa.bool_()))
+
+
+def _if_few(rows: DataFrame) -> DataFrame:
+    """Ask for a broadcast of rows of ids if they are few enough; otherwise a join shuffles them."""
+    return F.broadcast(rows) if rows.count() <= BROADCAST_IDS else rows
 
 
-def _similar_size(one: str, other: str) -> str:
-    return f"100 * least({one}, {other}) >= {SIMILARITY} * greatest({one}, {other})"
+def _compare(pairs: DataFrame, listed: DataFrame, texts: DataFrame) -> DataFrame:
+    """The pairs (a, b) of set_ids whose sets are similar.
 
+    listed has the counts of every set and the key of a document that has it; the texts of those whose
+    counts allow for a link are read again.
+    """
+    def side(name: str, counts: str) -> DataFrame:
+        return listed.select(F.col("set_id").alias(name), F.col("key").alias(f"{name}_key"), F.col("counts").alias(counts))
 
-def _sets_of(known: DataFrame, texts: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The full sets of the wanted set_ids, from one document each, whose text is read again."""
-    needed = materialize(
-        known.join(wanted, "set_id", "left_semi").groupBy("set_id").agg(F.min("key").alias("key")), "sets-to-compare"
+    possible = materialize(
+        pairs.join(side("a", "one"), "a").join(side("b", "other"), "b")
+        .mapInArrow(_possible, "a long, b long, a_key long, b_key long"),
+        "possible-links",
     )
-    few = needed.count() <= BROADCAST_IDS
-    chosen = texts.join(F.broadcast(needed) if few else needed, "key").select("set_id", "text")
-    return materialize(chosen.mapInArrow(_full_sets, "set_id long, shingles binary"), "full-sets")
+    needed = possible.select(F.col("a").alias("set_id"), F.col("a_key").alias("key")).union(possible.select("b", "b_key")).distinct()
+    chosen = texts.join(_if_few(materialize(needed, "sets-to-compare")), "key").select("set_id", "text")
+    sets = materialize(chosen.mapInArrow(_full_sets, "set_id long, shingles binary"), "full-sets")
+    one = sets.select(F.col("set_id").alias("a"), F.col("shingles").alias("one"))
+    other = sets.select(F.col("set_id").alias("b"), F.col("shingles").alias("other"))
+    return possible.select("a", "b").join(one, "a").join(other, "b").mapInArrow(_similar, "a long, b long")
 
 
 def _compare_leaders(lists: DataFrame, leaders: int) -> tuple[DataFrame, DataFrame]:
@@ -167,7 +204,11 @@ def _link_sets(known: DataFrame, texts: DataFrame) -> DataFrame:
     lists = materialize(
         postings.join(shared, "shingle", "left_semi").distinct().withColumn("component", F.col("set_id")), "shared-shingles"
     )
-    sets = _sets_of(known, texts, lists.select("set_id"))
+    listed = materialize(
+        known.join(lists.select("set_id").distinct(), "set_id", "left_semi").select("set_id", "key", "counts")
+        .dropDuplicates(["set_id"]),
+        "listed-sets",
+    )
     tried, links, leaders = None, None, 1
     while True:
         pairs, rest = _compare_leaders(lists, leaders)
@@ -175,7 +216,7 @@ def _link_sets(known: DataFrame, texts: DataFrame) -> DataFrame:
             pairs = pairs.join(tried, ["a", "b"], "left_anti")
         pairs = materialize(pairs, "set-pairs")
         tried = pairs if tried is None else tried.union(pairs)
-        found = materialize(_compare(pairs, sets), "similar-sets")
+        found = materialize(_compare(pairs, listed, texts), "similar-sets")
         if links is None or not found.isEmpty():
             links = found if links is None else links.union(found)
             components = connected_components(links)
@@ -185,7 +226,7 @@ def _link_sets(known: DataFrame, texts: DataFrame) -> DataFrame:
         lists = materialize(rest.join(unsettled, "shingle", "left_semi"), "shared-shingles")
         if lists.isEmpty():
             return components
-        leaders *= 4
+        leaders *= 16
 
 
 def _key() -> Column:
@@ -204,7 +245,7 @@ def similar_documents(documents: DataFrame) -> DataFrame:
     known = materialize(
         texts.mapInArrow(
             lambda batches: _rare_shingles(batches, frequent),
-            "doc_id long, key long, n_shingles long, set_id long, rare array<long>",
+            "doc_id long, key long, n_shingles long, set_id long, rare array<long>, counts binary",
         ),
         "rare-shingles",
     )
@@ -229,8 +270,7 @@ def drop_similar_documents(documents: DataFrame) -> DataFrame:
     dropped = materialize(
         similar_documents(documents).filter("NOT kept").select(F.col("key").alias("_dropped")).distinct(), "similar-documents"
     )
-    few = dropped.count() <= BROADCAST_IDS
-    return documents.join(F.broadcast(dropped) if few else dropped, _key() == F.col("_dropped"), "left_anti")
+    return documents.join(_if_few(dropped), _key() == F.col("_dropped"), "left_anti")
 
 
 def similar_documents_query(spark: SparkSession, tables_dir: str) -> DataFrame:
