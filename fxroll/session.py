@@ -9,6 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 # Library setting: the root folder under which jobs write when no output path is given.
 OUTPUT_DIR_CONF = "spark.fxroll.outputDir"
 
+# Spark's setting that removes a query's shuffle files when the query ends.
+SHUFFLE_CLEANUP_CONF = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder named by the cluster in spark.checkpoint.dir.
@@ -47,9 +50,15 @@ def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
     This cuts the lineage: later stages read the saved rows instead of recomputing the plan, so
     every consumer sees the same rows even after an executor is lost, and a job that overwrites
     its own input never reads the files it is replacing. Parquet keeps the copy columnar and
-    compressed, so re-reading it (often only a column or two) is cheap.
+    compressed, so re-reading it (often only a column or two) is cheap. The shuffle files behind the
+    copy are removed as soon as it is written: a job of many steps would otherwise fill the disks.
     """
     spark = df.sparkSession
     path = f"{checkpoint_dir(spark).rstrip('/')}/fxroll/{name}-{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    before = spark.conf.get(SHUFFLE_CLEANUP_CONF, "false")
+    spark.conf.set(SHUFFLE_CLEANUP_CONF, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP_CONF, before)
     return spark.read.parquet(path)
