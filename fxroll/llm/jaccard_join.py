@@ -226,7 +226,7 @@ def _link_sets(known: DataFrame, texts: DataFrame) -> DataFrame:
         lists = materialize(rest.join(unsettled, "shingle", "left_semi"), "shared-shingles")
         if lists.isEmpty():
             return components
-        leaders *= 16
+        leaders *= 4
 
 
 def _key() -> Column:
