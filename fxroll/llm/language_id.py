@@ -47,11 +47,13 @@ class Model(NamedTuple):
     transitions: np.ndarray
 
 
-def word_probabilities(scores: np.ndarray, real: np.ndarray, transitions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def word_probabilities(
+    scores: np.ndarray, real: np.ndarray, transitions: np.ndarray, count_moves: bool = False
+) -> tuple[np.ndarray, np.ndarray | None]:
     """Forward-backward over chains.
 
     scores: chains x words x languages; real: which words exist (a chain's words come first).
-    Returns each word's probabilities, and the expected number of each transition.
+    Returns each word's probabilities and, if asked for, the expected number of each transition.
     """
     local = np.exp(scores - scores.max(axis=2, keepdims=True))
     local[~real] = 1.0
@@ -67,10 +69,10 @@ def word_probabilities(scores: np.ndarray, real: np.ndarray, transitions: np.nda
         backward[:, t] = np.where(real[:, t + 1, None], step, 1.0)
     both = forward * backward
     both /= both.sum(axis=2, keepdims=True)
+    if not count_moves:
+        return both, None
     ahead = backward[:, 1:] * local[:, 1:]
-    pairs = forward[:, :-1, :, None] * moves * ahead[:, :, None, :] if scores.shape[0] <= 20_000 else None
-    if pairs is None:
-        return both, np.zeros_like(transitions)
+    pairs = forward[:, :-1, :, None] * moves * ahead[:, :, None, :]
     pairs /= pairs.sum(axis=(2, 3), keepdims=True)
     return both, pairs[real[:, 1:]].sum(axis=0)
 
@@ -105,7 +107,7 @@ def fit(texts: list[str], labels: list[str]) -> Model | None:
     used = np.unique(features)
     for _ in range(STEPS):
         scores = emissions[features].sum(axis=1)[codes[chain]].astype(np.float64)
-        likely, moves = word_probabilities(scores, real, transitions)
+        likely, moves = word_probabilities(scores, real, transitions, count_moves=True)
         missing = (truth - likely) * weight[..., None] / len(run)
         for k in range(len(languages)):
             per_word = np.bincount(codes[chain].ravel(), missing[..., k].ravel(), len(features))
@@ -158,7 +160,7 @@ def _named(texts: pa.Array, model: Model | None) -> tuple[np.ndarray, np.ndarray
 def _predict(batches: Iterator[pa.RecordBatch], model: Model | None) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         at = 0
-        for texts in slices(batch.column("text")):
+        for texts in slices(batch.column("text"), words.SLICE_BYTES):
             names, scores = _named(texts, model)
             columns = [batch.column("doc_id").slice(at, len(texts)), pa.array(names, pa.string()), pa.array(scores)]
             yield pa.record_batch(columns, names=["doc_id", "lang_pred", "score"])
@@ -168,7 +170,7 @@ def _predict(batches: Iterator[pa.RecordBatch], model: Model | None) -> Iterator
 def _keep(batches: Iterator[pa.RecordBatch], model: Model | None, place: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         at = 0
-        for texts in slices(batch.column(place).cast(pa.string())):
+        for texts in slices(batch.column(place).cast(pa.string()), words.SLICE_BYTES):
             names, scores = _named(texts, model)
             keep = (names != UNDETERMINED) & (scores >= LEAST_SHARE)
             yield batch.slice(at, len(texts)).filter(pa.array(keep.astype(bool)))

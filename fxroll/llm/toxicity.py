@@ -99,7 +99,7 @@ def _score(batches: Iterator[pa.RecordBatch], model: Model | None) -> Iterator[p
     span = pa.struct([("start", pa.int32()), ("end", pa.int32()), ("score", pa.float64())])
     for batch in batches:
         at = 0
-        for texts in slices(batch.column("text")):
+        for texts in slices(batch.column("text"), words.SLICE_BYTES):
             doc_ids = batch.column("doc_id").slice(at, len(texts))
             at += len(texts)
             scores, offending = np.zeros(len(texts)), [[] for _ in range(len(texts))]

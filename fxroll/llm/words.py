@@ -12,6 +12,8 @@ from fxroll.llm.tokens import distinct_pieces, text_bytes
 FEATURE_BITS = 18
 # Longest part of a word that is looked at from its start; whole words are told apart up to it.
 WIDTH = 24
+# Text bytes looked at together; each takes some 100 bytes of memory for a moment.
+SLICE_BYTES = 1_000_000
 
 
 class Words(NamedTuple):
