@@ -10,6 +10,7 @@ load_daily_archives, unzip_ticks) also take --out-dir for the tables they mainta
 from __future__ import annotations
 
 import argparse
+import inspect
 import sys
 from collections.abc import Callable
 from pathlib import Path
@@ -38,6 +39,13 @@ def parse_params(pairs: list[str]) -> dict[str, object]:
     return params
 
 
+def as_lists(query: Callable[..., DataFrame], params: dict[str, object]) -> dict[str, object]:
+    """Make a single value a list of one where the query's parameter is a list by default."""
+    known = inspect.signature(query).parameters
+    lists = {k for k in params if k in known and isinstance(known[k].default, (tuple, list))}
+    return {k: (v,) if k in lists and isinstance(v, str) else v for k, v in params.items()}
+
+
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("name", help="query or job name")
@@ -51,7 +59,7 @@ def main(argv: list[str] | None = None) -> None:
     if args.name not in named:
         parser.error(f"unknown name {args.name!r}; choose from {', '.join(sorted(named))}")
     spark = SparkSession.builder.appName(f"fxroll-{args.name}").getOrCreate()
-    params = parse_params(args.param)
+    params = as_lists(named[args.name], parse_params(args.param))
     if args.out_dir:
         params["out_dir"] = args.out_dir
     result = named[args.name](spark, args.tables, **params)

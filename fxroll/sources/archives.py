@@ -45,7 +45,7 @@ ARCHIVE_SUMMARY_SCHEMA = (
 
 
 def _member_lines(zf, info):
-    """Yield the lines of one member: split at LF, a trailing CR dropped, last line kept."""
+    """Yield the lines of one member: they end in LF or CRLF; a last line without LF is kept as it is."""
     rest = b""
     with zf.open(info) as stream:
         while True:
@@ -57,7 +57,7 @@ def _member_lines(zf, info):
             for raw in parts:
                 yield raw[:-1] if raw.endswith(b"\r") else raw
     if rest:
-        yield rest[:-1] if rest.endswith(b"\r") else rest
+        yield rest
 
 
 def _inspect(blob):
