@@ -61,4 +61,14 @@ def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
         df.write.parquet(path)
     finally:
         spark.conf.set(SHUFFLE_CLEANUP_CONF, before)
-    return spark.read.parquet(path)
+    saved = spark.read.parquet(path)
+    saved.saved_at = path
+    return saved
+
+
+def discard(*saved: DataFrame) -> None:
+    """Remove copies that materialize made, given as it returned them, once nothing reads them any more."""
+    for df in saved:
+        spark = df.sparkSession
+        path = spark._jvm.org.apache.hadoop.fs.Path(df.saved_at)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
