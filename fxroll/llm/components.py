@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fxroll.session import materialize
+from fxroll.session import discard, materialize
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -25,11 +25,12 @@ def connected_components(links: DataFrame) -> DataFrame:
         large = both.filter("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b"))
         large = materialize(large.distinct(), "components")
         small = large.join(smallest(large), "a")
-        edges = materialize(
+        last, edges = edges, materialize(
             small.filter("b != least").select(F.col("b").alias("a"), F.col("least").alias("b"))
             .union(small.select("a", F.col("least").alias("b"))).distinct(),
             "components",
         )
+        discard(large, *([last] if before is not None else []))
         now = edges.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first()
         if now == before:
             return edges.select(F.col("a").alias("node"), F.col("b").alias("component"))

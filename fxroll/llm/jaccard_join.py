@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from fxroll.llm.components import connected_components
 from fxroll.llm.shingles import SLICE_BYTES, hashed_words, mixed, shingle_hashes
 from fxroll.llm.tokens import slices
-from fxroll.session import materialize
+from fxroll.session import discard, materialize
 
 # Similarity in per cent.
 SIMILARITY = 80
@@ -38,9 +38,10 @@ SAMPLE = 4_000
 FREQUENT = 50_000
 # Rows of ids broadcast at most (16 MB).
 BROADCAST_IDS = 1_000_000
-# Shingles of a set are counted in so many parts of the hash range. Two sets share at most the smaller
-# count of each part, which rules out most pairs without reading their sets.
-PARTS = 128
+# The shingles of a set are counted in equal parts of the hash range, at most so many a part on average.
+# Two sets share at most the smaller count of each part, which rules out most pairs without reading their
+# sets. With more shingles a part, long sets that share nothing would seem alike.
+PART_SHINGLES = 4
 
 
 def document_sets(batch: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray]]]:
@@ -68,9 +69,21 @@ def _rarest(own: np.ndarray, frequent: np.ndarray) -> np.ndarray:
     return own[np.argsort(count, kind="stable")[: len(own) - least + 1]] if len(own) else own
 
 
-def _part_counts(own: np.ndarray) -> np.ndarray:
-    counts = np.bincount((own >> np.uint64(57)).astype(np.int64), minlength=PARTS)
-    return counts.astype(np.uint32 if counts.max() > 0xFFFF else np.uint16)
+def _part_counts(own: np.ndarray) -> bytes:
+    """Shingles in each part of the hash range, after a byte that tells the width of a count."""
+    bits = max(1, (len(own) // PART_SHINGLES).bit_length())
+    counts = np.bincount((own >> np.uint64(64 - bits)).astype(np.int64), minlength=1 << bits)
+    width = 1 if counts.max() <= 0xFF else 4
+    return bytes([width]) + counts.astype(f"u{width}").tobytes()
+
+
+def _most_in_both(one: pa.BinaryScalar, other: pa.BinaryScalar) -> tuple[int, int]:
+    """From the part counts of two sets: how many shingles they share at most, and their sizes' sum."""
+    x, y = (np.frombuffer(c, f"u{c[0]}", offset=1).astype(np.int64) for c in (one.as_py(), other.as_py()))
+    if len(x) < len(y):
+        x, y = y, x
+    x = x.reshape(len(y), -1).sum(axis=1)
+    return int(np.minimum(x, y).sum()), int(x.sum() + y.sum())
 
 
 def _rare_shingles(batches: Iterator[pa.RecordBatch], frequent: np.ndarray) -> Iterator[pa.RecordBatch]:
@@ -84,7 +97,7 @@ def _rare_shingles(batches: Iterator[pa.RecordBatch], frequent: np.ndarray) -> I
             columns = [
                 part.column("doc_id"), part.column("key"), pa.array(sizes), pa.array(_long(digests)),
                 pa.ListArray.from_arrays(ends, pa.array(_long(np.concatenate(rare)))),
-                pa.array([_part_counts(own).tobytes() for own in sets], pa.binary()),
+                pa.array([_part_counts(own) for own in sets], pa.binary()),
             ]
             yield pa.record_batch(columns, names=["doc_id", "key", "n_shingles", "set_id", "rare", "counts"])
 
@@ -135,16 +148,11 @@ def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _possible(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Pairs that their counts do not rule out."""
-    def counts(value: pa.BinaryScalar) -> np.ndarray:
-        held = value.as_buffer()
-        return np.frombuffer(held, np.uint16 if held.size == 2 * PARTS else np.uint32).astype(np.int64)
-
     for batch in batches:
         keep = []
         for one, other in zip(batch.column("one"), batch.column("other")):
-            x, y = counts(one), counts(other)
-            most = int(np.minimum(x, y).sum())
-            keep.append(100 * most >= SIMILARITY * (int(x.sum() + y.sum()) - most))
+            most, total = _most_in_both(one, other)
+            keep.append(100 * most >= SIMILARITY * (total - most))
         columns = [batch.column(c) for c in ("a", "b", "a_key", "b_key")]
         yield pa.record_batch(columns, names=["a", "b", "a_key", "b_key"]).filter(pa.array(keep, pa.bool_()))
 
@@ -169,11 +177,16 @@ def _compare(pairs: DataFrame, listed: DataFrame, texts: DataFrame) -> DataFrame
         "possible-links",
     )
     needed = possible.select(F.col("a").alias("set_id"), F.col("a_key").alias("key")).union(possible.select("b", "b_key")).distinct()
-    chosen = texts.join(_if_few(materialize(needed, "sets-to-compare")), "key").select("set_id", "text")
+    needed = materialize(needed, "sets-to-compare")
+    chosen = texts.join(_if_few(needed), "key").select("set_id", "text")
     sets = materialize(chosen.mapInArrow(_full_sets, "set_id long, shingles binary"), "full-sets")
     one = sets.select(F.col("set_id").alias("a"), F.col("shingles").alias("one"))
     other = sets.select(F.col("set_id").alias("b"), F.col("shingles").alias("other"))
-    return possible.select("a", "b").join(one, "a").join(other, "b").mapInArrow(_similar, "a long, b long")
+    found = materialize(
+        possible.select("a", "b").join(one, "a").join(other, "b").mapInArrow(_similar, "a long, b long"), "similar-sets"
+    )
+    discard(possible, needed, sets)
+    return found
 
 
 def _compare_leaders(lists: DataFrame, leaders: int) -> tuple[DataFrame, DataFrame]:
@@ -216,17 +229,18 @@ def _link_sets(known: DataFrame, texts: DataFrame) -> DataFrame:
             pairs = pairs.join(tried, ["a", "b"], "left_anti")
         pairs = materialize(pairs, "set-pairs")
         tried = pairs if tried is None else tried.union(pairs)
-        found = materialize(_compare(pairs, listed, texts), "similar-sets")
+        found = _compare(pairs, listed, texts)
         if links is None or not found.isEmpty():
             links = found if links is None else links.union(found)
             components = connected_components(links)
         rest = rest.drop("component").join(components.withColumnRenamed("node", "set_id"), "set_id", "left")
         rest = rest.withColumn("component", F.coalesce("component", "set_id"))
         unsettled = rest.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
-        lists = materialize(rest.join(unsettled, "shingle", "left_semi"), "shared-shingles")
+        done, lists = lists, materialize(rest.join(unsettled, "shingle", "left_semi"), "shared-shingles")
+        discard(done)
         if lists.isEmpty():
             return components
-        leaders *= 4
+        leaders *= 16
 
 
 def _key() -> Column:
