@@ -127,8 +127,7 @@ def tick_date(text) -> Column:
     eight characters equal the time field's whenever either forms a date. Reading them from the
     line avoids splitting it, which keeps date filters that Spark pushes below the parse cheap.
 
-    The eight characters are read as one integer (any non-digit leaves fewer than eight digits,
-    so the value falls below 10000101) and split into year, month and day with integer
+    The eight characters, all digits, are read as one integer and split into year, month and day with integer
     arithmetic; the day is checked against the month's length before the date is built. This
     is several times cheaper per row than a date-pattern parser.
     """
@@ -137,7 +136,7 @@ def tick_date(text) -> Column:
     year = F.floor(n / 10000).cast("int")
     month = (F.floor(n / 100) % 100).cast("int")
     day = (n % 100).cast("int")
-    shaped = (F.length(prefix) == 8) & (n >= 10000101) & month.between(1, 12) & (day >= 1)
+    shaped = (F.length(prefix) == 8) & (F.translate(prefix, DIGITS, "") == "") & (year >= 1) & month.between(1, 12) & (day >= 1)
     month_days = F.dayofmonth(F.last_day(F.make_date(year, month, F.lit(1))))
     return F.when(shaped, F.when(day <= month_days, F.make_date(year, month, day)))
 

@@ -28,14 +28,14 @@ def daily_stats() -> list[Column]:
     ]
 
 
-def listed_ticks(ticks: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Ticks of listed pairs only: a semi join against the pair list.
-
-    The pair list is a small dimension; Spark's size statistics (and adaptive execution's
-    runtime sizes) make this a broadcast join while it stays under the broadcast threshold, and
-    a shuffle join beyond it.
-    """
-    return ticks.join(pairs.select("pair"), "pair", "left_semi")
+def daily_totals() -> list[Column]:
+    """Sums and counts behind the means, kept so that later ticks can be added to a stored day."""
+    return [
+        F.sum("bid").alias("bid_sum"),
+        F.count("bid").alias("bid_count"),
+        F.sum("ask").alias("ask_sum"),
+        F.count("ask").alias("ask_count"),
+    ]
 
 
 def listed_lines(lines: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -56,12 +56,11 @@ def daily_quotes(ticks: DataFrame) -> DataFrame:
 
 
 def daily_by_file_month(ticks: DataFrame) -> DataFrame:
-    """One row per pair, file month and date, each computed from that file's lines only."""
-    return (
-        ticks.groupBy("pair", "file_month", "date")
-        .agg(*daily_stats())
-        .select("pair", "file_month", "date", *DAILY_STAT_COLUMNS)
-    )
+    """One row per pair, file month and date, each computed from that file's lines only.
+
+    The statistics are followed by the sums and counts behind the means.
+    """
+    return ticks.groupBy("pair", "file_month", "date").agg(*daily_stats(), *daily_totals())
 
 
 def _nulls_last_key(columns: list[str]) -> Column:

@@ -24,7 +24,7 @@ from fxroll.schemas import (
     FX_DAILY_COLUMNS,
     RATES,
 )
-from fxroll.session import materialize
+from fxroll.session import discard, materialize
 from fxroll.sources.archives import (
     archive_lines,
     archive_summary,
@@ -34,7 +34,7 @@ from fxroll.sources.archives import (
 from fxroll.sources.pairs import listed_pair_names, scan_pair_list
 from fxroll.sources.rates import rates_from_rows
 from fxroll.functions.ticks import archive_month, archive_pair
-from fxroll.sources.ticks import read_tick_files, scan_ticks
+from fxroll.sources.ticks import read_tick_files, scan_tick_range, scan_ticks
 
 
 # ---- the loaded daily table: partitioned by pair and file month -----------------------------
@@ -74,7 +74,20 @@ def daily_load_rows(
     last_month: str | None = None,
 ) -> DataFrame:
     """The rows of a daily load: listed pairs' files in the month range, by pair, month and day."""
-    ticks = scan_ticks(listed_lines(tick_lines, scan_pair_list(pair_list)))
+    return _daily_load_totals(tick_lines, pair_list, first_month, last_month).select(*DAILY_BY_FILE_COLUMNS)
+
+
+def _daily_load_totals(
+    tick_lines: DataFrame, pair_list: DataFrame, first_month: str | None, last_month: str | None
+) -> DataFrame:
+    """The same rows with their sums and counts. A closed month range becomes a filter on file names,
+    which the scan applies, so other files' lines are not read."""
+    pairs = scan_pair_list(pair_list)
+    if first_month is not None and last_month is not None:
+        return daily_by_file_month(
+            scan_tick_range(tick_lines, listed_pair_names(pairs), month_range(first_month, last_month))
+        )
+    ticks = scan_ticks(listed_lines(tick_lines, pairs))
     if first_month is not None:
         ticks = ticks.where(F.col("file_month") >= first_month)
     if last_month is not None:
@@ -82,6 +95,15 @@ def daily_load_rows(
     return daily_by_file_month(ticks)
 
 
+def save_daily_load(rows: DataFrame, daily_path: str) -> DataFrame:
+    """Replace the partitions that rows fill in the table at daily_path, and read just those back."""
+    rows = materialize(rows, "daily-load")
+    write_daily_partitions(rows, daily_path)
+    written = rows.select("pair", "file_month").distinct()
+    table = read_daily_partitions(rows.sparkSession, daily_path)
+    return table.join(written, ["pair", "file_month"], "left_semi").select(*DAILY_BY_FILE_COLUMNS)
+
+
 def load_daily(
     spark: SparkSession,
     tick_lines: DataFrame,
@@ -90,13 +112,12 @@ def load_daily(
     first_month: str | None = None,
     last_month: str | None = None,
 ) -> DataFrame:
-    """Load listed pairs' tick files into the daily table at daily_path and read it back.
+    """Load listed pairs' tick files into the daily table at daily_path; return the rows written.
 
     Loading the same months twice gives the same table: each run overwrites the pair and month
     partitions it computes and leaves every other partition as it was.
     """
-    write_daily_partitions(daily_load_rows(tick_lines, pair_list, first_month, last_month), daily_path)
-    return read_daily_partitions(spark, daily_path)
+    return save_daily_load(_daily_load_totals(tick_lines, pair_list, first_month, last_month), daily_path)
 
 
 def load_daily_from_files(
@@ -111,18 +132,11 @@ def load_daily_from_files(
 
     The listed pairs and the month range become a file-name glob, so other files are never
     listed or read and absent pair-months are simply skipped; any other read error fails the
-    job. A pair list too long for a glob falls back to reading the months' files and a join.
+    job. Returns the rows written.
     """
-    pairs = scan_pair_list(pair_list)
-    months = month_range(first_month, last_month)
-    names = listed_pair_names(pairs)
-    if names is not None:
-        lines = read_tick_files(spark, landing_path, names, months)
-    else:
-        lines = read_tick_files(spark, landing_path, None, None)
-    rows = daily_load_rows(lines, pair_list, first_month, last_month)
-    write_daily_partitions(rows, daily_path)
-    return read_daily_partitions(spark, daily_path)
+    names = listed_pair_names(scan_pair_list(pair_list))
+    lines = read_tick_files(spark, landing_path, names, month_range(first_month, last_month))
+    return save_daily_load(_daily_load_totals(lines, pair_list, first_month, last_month), daily_path)
 
 
 # ---- the rate table --------------------------------------------------------------------------
@@ -198,12 +212,14 @@ def merge_daily_history(spark: SparkSession, fresh: DataFrame, stored_path: str)
     """
     stored = read_stored_daily(spark, stored_path)
     kept = dedupe_daily_keys(stored)
-    f = fresh.select(*FX_DAILY_COLUMNS)
+    # Saved, as it is read twice and may be computed from all ticks.
+    f = materialize(fresh.select(*FX_DAILY_COLUMNS), "fresh-daily")
     keys = f.select(F.col("pair").alias("_p"), F.col("date").alias("_d"))
     untouched = kept.join(
         keys, (kept["pair"] == keys["_p"]) & kept["date"].eqNullSafe(keys["_d"]), "left_anti"
     )
     merged = materialize(f.unionByName(untouched), "merge")
+    discard(f)
     _by_pair_layout(merged).write.mode("overwrite").option(
         "partitionOverwriteMode", "dynamic"
     ).partitionBy("pair").parquet(stored_path)

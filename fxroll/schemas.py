@@ -9,6 +9,7 @@ from pyspark.sql.types import (
     DateType,
     DoubleType,
     FloatType,
+    LongType,
     StringType,
     StructField,
     StructType,
@@ -113,6 +114,17 @@ DAILY_BY_FILE = StructType(
     + DAILY_STATS
 )
 
+# The same table as stored: with the sums and counts behind its means.
+DAILY_TOTALS_BY_FILE = StructType(
+    DAILY_BY_FILE.fields
+    + [
+        StructField("bid_sum", DoubleType(), True),
+        StructField("bid_count", LongType(), True),
+        StructField("ask_sum", DoubleType(), True),
+        StructField("ask_count", LongType(), True),
+    ]
+)
+
 # Rows expanded from tick archives.
 ARCHIVE_TICKS = StructType(
     [
@@ -147,6 +159,7 @@ __all__ = [
     "DAILY_BY_FILE",
     "DAILY_BY_FILE_COLUMNS",
     "DAILY_STATS",
+    "DAILY_TOTALS_BY_FILE",
     "DAILY_STAT_COLUMNS",
     "FX_DAILY",
     "FX_DAILY_COLUMNS",

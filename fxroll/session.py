@@ -66,6 +66,12 @@ def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
     return saved
 
 
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """Whether a finished write left its success marker in the folder."""
+    marker = spark._jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")
+    return marker.getFileSystem(spark._jsc.hadoopConfiguration()).exists(marker)
+
+
 def discard(*saved: DataFrame) -> None:
     """Remove copies that materialize made, given as it returned them, once nothing reads them any more."""
     for df in saved:

@@ -8,9 +8,6 @@ from pyspark.sql import functions as F
 from fxroll.functions.pairs import clean_pair
 from fxroll.schemas import CURRENCIES, PAIR_LIST
 
-# Pair lists up to this size are turned into a file-name filter when a load is planned.
-MAX_LISTED_PAIRS = 10_000
-
 
 def scan_pair_list(pair_list: DataFrame) -> DataFrame:
     """One row per distinct cleaned pair; dropped entries (empty, EUR/USD) leave no row."""
@@ -31,14 +28,9 @@ def read_currencies_csv(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.option("header", True).schema(CURRENCIES).csv(path)
 
 
-def listed_pair_names(pairs: DataFrame, max_pairs: int = MAX_LISTED_PAIRS) -> list[str] | None:
-    """The cleaned pairs as a Python list when there are at most max_pairs of them, else None.
-
-    A short list lets a reader skip other pairs' files at listing time; beyond the bound the
-    caller reads every file and filters with a join instead.
-    """
-    names = [r.pair for r in pairs.select("pair").limit(max_pairs + 1).collect()]
-    return sorted(names) if len(names) <= max_pairs else None
+def listed_pair_names(pairs: DataFrame) -> list[str]:
+    """The cleaned pairs, sorted, as a Python list: a dimension of currency pairs, whatever the ticks' volume."""
+    return sorted(r.pair for r in pairs.select("pair").collect())
 
 
 # DuckDB form of scan_pair_list over a table named pair_list.

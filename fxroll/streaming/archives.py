@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fxroll.schemas import ARCHIVE_TICKS, TICK_ARCHIVES
+from fxroll.streaming.refresh import limited
 from fxroll.sources.archives import (
     archive_lines,
     archive_summary,
@@ -20,13 +21,9 @@ from fxroll.sources.archives import (
 )
 
 
-def read_archive_stream(spark: SparkSession, landing_path: str, max_files_per_trigger: int = 1) -> DataFrame:
+def read_archive_stream(spark: SparkSession, landing_path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Stored archives (path, modified, content) as a stream, oldest files first."""
-    return (
-        spark.readStream.schema(TICK_ARCHIVES)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .parquet(landing_path)
-    )
+    return limited(spark.readStream.schema(TICK_ARCHIVES), max_files_per_trigger).parquet(landing_path)
 
 
 def expand_batch(store_path: str, quarantine_path: str):

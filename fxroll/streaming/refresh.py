@@ -1,66 +1,54 @@
 """Keep the loaded daily table current as tick file deliveries land.
 
-Deliveries (lines sharing a file name and landing time) arrive as files in a landing folder and
-are read with Structured Streaming in landing order. A streaming aggregation keeps, per pair,
-file month and day, the running min, max, sum and count of bids and asks in the checkpointed
-state store, so a delivery that lands months late still revises the right group. In update mode
-each micro-batch emits only the groups it changed, with their full current values, and
-foreachBatch merges them into the daily table.
-
-No watermark is set: a delivery may land months after its month closed and must still revise
-that month's groups, and the state needs no expiry because it holds one small row per pair,
-file month and day, bounded by the calendar rather than by tick volume.
-
-The streamed table is partitioned by file month: deliveries arrive month by month, so a batch
-touches the latest month or two plus the few months a late delivery revises, and only those
-month folders are rewritten (a pair and month layout would rewrite one small file per pair and
-month touched).
-
-Exactly-once: the source and the state store are checkpointed; every batch's output is first
-staged under the checkpoint folder by batch id, and the partitions it touches are then replaced
-with dynamic partition overwrite, so replaying a batch after a failure rewrites the same rows.
+Deliveries (lines sharing a file name and landing time) arrive as files in a landing folder and are
+read with Structured Streaming. Each micro-batch is rolled up per pair, file month and day, and added
+to the table's rows. The table keeps the sums and counts behind its means, so a delivery that lands
+months late revises its day exactly, also in a table that a batch load wrote. Only the pair and month
+partitions that a batch touches are rewritten.
+
+A delivery that a batch load has counted must not be streamed as well: start the stream on a landing
+folder of later deliveries.
+
+Exactly-once: the source is checkpointed. A batch's new partitions are complete in the checkpoint
+folder, under the batch's id, before the table changes. A batch that is replayed after a failure finds
+them there and writes the same rows again instead of adding its ticks twice.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
-from fxroll.operators.quotes import daily_stats, listed_lines
-from fxroll.plans.loads import read_daily_partitions
-from fxroll.schemas import DAILY_BY_FILE, DAILY_BY_FILE_COLUMNS, TICK_LINES
+from fxroll.operators.quotes import daily_by_file_month, listed_lines
+from fxroll.plans.loads import read_daily_partitions, write_daily_partitions
+from fxroll.schemas import DAILY_TOTALS_BY_FILE, TICK_LINES
+from fxroll.session import is_complete
 from fxroll.sources.pairs import scan_pair_list
 from fxroll.sources.ticks import scan_ticks
 
 KEYS = ["pair", "file_month", "date"]
 
-# The state holds one small row per pair, file month and day, so a few dozen state-store
-# partitions serve any tick volume; more only add per-batch task overhead.
-MAX_STATE_PARTITIONS = 64
 
+def limited(reader: DataStreamReader, max_files_per_trigger: int | None) -> DataStreamReader:
+    """A file stream with at most so many files a micro-batch, or all that wait."""
+    return reader if max_files_per_trigger is None else reader.option("maxFilesPerTrigger", max_files_per_trigger)
 
-def read_line_stream(spark: SparkSession, landing_path: str, max_files_per_trigger: int = 1) -> DataFrame:
+
+def read_line_stream(spark: SparkSession, landing_path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Landed tick lines as a stream, with the declared schema, oldest files first."""
-    return (
-        spark.readStream.schema(TICK_LINES)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .parquet(landing_path)
-    )
+    return limited(spark.readStream.schema(TICK_LINES), max_files_per_trigger).parquet(landing_path)
 
 
 def read_landed_file_stream(
-    spark: SparkSession, landing_path: str, max_files_per_trigger: int = 1
+    spark: SparkSession, landing_path: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Raw tick CSV files landing in a folder, as a stream of (file_name, line, landed_at).
 
     Each file is one delivery; its name and modification time come from the file metadata, and
     CRLF or LF line ends are both handled by the text source.
     """
-    raw = (
-        spark.readStream.format("text")
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .load(landing_path)
-    )
+    raw = limited(spark.readStream.format("text"), max_files_per_trigger).load(landing_path)
     return raw.select(
         F.col("_metadata.file_name").alias("file_name"),
         F.col("value").alias("line"),
@@ -68,86 +56,67 @@ def read_landed_file_stream(
     )
 
 
-def daily_updates(line_stream: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Streaming daily statistics of listed pairs by pair, file month and day."""
-    ticks = scan_ticks(listed_lines(line_stream, pairs))
-    return ticks.groupBy(*KEYS).agg(*daily_stats()).select(*DAILY_BY_FILE_COLUMNS)
+def _mean(side: str) -> Column:
+    count = F.sum(f"{side}_count")
+    return F.when(count > 0, F.sum(f"{side}_sum") / count).alias(f"avg_{side}")
 
 
-def write_month_partitions(daily: DataFrame, path: str) -> None:
-    """Replace the file-month partitions present in daily, one file per month."""
-    months = daily.sparkSession.sparkContext.defaultParallelism
-    (
-        daily.repartition(months, "file_month")
-        .sortWithinPartitions("file_month", "pair", F.col("date").asc_nulls_last())
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("file_month")
-        .parquet(path)
-    )
+def add_days(stored: DataFrame, fresh: DataFrame) -> DataFrame:
+    """Stored and fresh daily rows, with those of the same pair, file month and day made one."""
+    sides = [
+        column
+        for side in ("bid", "ask")
+        for column in (
+            F.min(f"min_{side}").alias(f"min_{side}"), F.max(f"max_{side}").alias(f"max_{side}"), _mean(side),
+            F.sum(f"{side}_sum").alias(f"{side}_sum"), F.sum(f"{side}_count").alias(f"{side}_count"),
+        )
+    ]
+    both = stored.unionByName(fresh).groupBy(*KEYS).agg(*sides)
+    return both.select(*DAILY_TOTALS_BY_FILE.fieldNames())
 
 
-def merge_batch(daily_path: str, staging_root: str):
-    """foreachBatch function merging one batch of changed groups into the daily table."""
-
-    def merge(updates: DataFrame, batch_id: int) -> None:
-        spark = updates.sparkSession
-        staged = f"{staging_root}/batch={batch_id}"
-        # Materialise the batch once; the merge below reads it several times.
-        updates.write.mode("overwrite").parquet(staged + "/updates")
-        changed = spark.read.schema(DAILY_BY_FILE).parquet(staged + "/updates")
-        touched = changed.select("file_month").distinct()
-        existing = read_daily_partitions(spark, daily_path).join(touched, "file_month", "left_semi")
-        keys = changed.select([F.col(k).alias(f"_{k}") for k in KEYS])
-        kept = existing.join(
-            keys,
-            (existing["pair"] == keys["_pair"])
-            & (existing["file_month"] == keys["_file_month"])
-            & existing["date"].eqNullSafe(keys["_date"]),
-            "left_anti",
-        )
-        changed.unionByName(kept).write.mode("overwrite").parquet(staged + "/merged")
-        merged = spark.read.schema(DAILY_BY_FILE).parquet(staged + "/merged")
-        write_month_partitions(merged.select(*DAILY_BY_FILE_COLUMNS), daily_path)
+def _with_known_counts(stored: DataFrame) -> DataFrame:
+    """Fail on rows without counts, as older loads wrote them: nothing can be added to their means."""
+    def known(name: str) -> Column:
+        stop = F.raise_error(F.lit("the daily table lacks counts: load it again before streaming into it"))
+        return F.coalesce(name, stop.cast("long"))
+
+    return stored.withColumns({name: known(name) for name in ("bid_count", "ask_count")})
+
+
+def merge_batch(pairs: DataFrame, daily_path: str, staging_root: str):
+    """foreachBatch function adding one batch of lines to the daily table."""
+
+    def merge(lines: DataFrame, batch_id: int) -> None:
+        spark = lines.sparkSession
+        batch = f"{staging_root}/batch={batch_id}"
+        if not is_complete(spark, batch + "/merged"):
+            daily_by_file_month(scan_ticks(listed_lines(lines, pairs))).write.mode("overwrite").parquet(batch + "/fresh")
+            fresh = spark.read.schema(DAILY_TOTALS_BY_FILE).parquet(batch + "/fresh")
+            touched = fresh.select("pair", "file_month").distinct()
+            stored = spark.read.schema(DAILY_TOTALS_BY_FILE).parquet(daily_path)
+            stored = _with_known_counts(stored.join(touched, ["pair", "file_month"], "left_semi"))
+            add_days(stored, fresh).write.mode("overwrite").parquet(batch + "/merged")
+        write_daily_partitions(spark.read.schema(DAILY_TOTALS_BY_FILE).parquet(batch + "/merged"), daily_path)
 
     return merge
 
 
 def refresh_daily_stream(
-    spark: SparkSession,
-    line_stream: DataFrame,
-    pair_list: DataFrame,
-    daily_path: str,
-    checkpoint_path: str,
-    state_partitions: int | None = None,
+    spark: SparkSession, line_stream: DataFrame, pair_list: DataFrame, daily_path: str, checkpoint_path: str
 ) -> DataFrame:
     """Process every delivery available now, resuming from checkpoint_path, and read the table.
 
     Restarting with the same checkpoint_path continues after the last committed delivery, so no
-    delivery is lost or counted twice. The state store's partition count is fixed when the query
-    first starts (it is kept in the checkpoint); by default it is the cluster's cores, at most
-    MAX_STATE_PARTITIONS.
+    delivery is lost or counted twice.
     """
-    if state_partitions is None:
-        state_partitions = min(spark.sparkContext.defaultParallelism, MAX_STATE_PARTITIONS)
     # Create the table folder if it is missing; an append of no rows leaves an existing one as is.
-    spark.createDataFrame([], DAILY_BY_FILE).write.mode("append").partitionBy(
-        "file_month"
-    ).parquet(daily_path)
-    updates = daily_updates(line_stream, scan_pair_list(pair_list))
-    # The first batch records the shuffle partition count as the state's partition count, so it
-    # is set for this run only and restored once the run ends.
-    previous = spark.conf.get("spark.sql.shuffle.partitions")
-    spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
-    try:
-        query = (
-            updates.writeStream.outputMode("update")
-            .option("checkpointLocation", f"{checkpoint_path}/state")
-            .foreachBatch(merge_batch(daily_path, f"{checkpoint_path}/staging"))
-            .trigger(availableNow=True)
-            .start()
-        )
-        query.awaitTermination()
-    finally:
-        spark.conf.set("spark.sql.shuffle.partitions", previous)
+    spark.createDataFrame([], DAILY_TOTALS_BY_FILE).write.mode("append").partitionBy("pair", "file_month").parquet(daily_path)
+    query = (
+        line_stream.writeStream.option("checkpointLocation", f"{checkpoint_path}/source")
+        .foreachBatch(merge_batch(scan_pair_list(pair_list), daily_path, f"{checkpoint_path}/staging"))
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
     return read_daily_partitions(spark, daily_path)

@@ -8,8 +8,10 @@ import os
 from pyspark.sql import functions as F
 
 from conftest import collect_sorted
+from fxroll.functions.ticks import tick_date
 from fxroll.plans import loads
 from fxroll.plans.inputs import Tables
+from fxroll.schemas import RATE_ROWS
 
 
 def test_load_daily_twice_equals_once(spark, odd, out_dir):
@@ -24,7 +26,7 @@ def test_load_daily_twice_equals_once(spark, odd, out_dir):
     assert "file_month=201801" in month_dirs
 
 
-def test_load_daily_month_range_keeps_other_partitions(spark, odd, out_dir):
+def test_month_range_reads_and_returns_its_files_only(spark, odd, out_dir):
     t = Tables(spark, odd)
     path = out_dir + "/daily"
     full = loads.load_daily(spark, t.tick_lines(), t.read("pair_list"), path).count()
@@ -32,7 +34,30 @@ def test_load_daily_month_range_keeps_other_partitions(spark, odd, out_dir):
     months = {r.file_month for r in part.select("file_month").distinct().collect()}
     assert months == {"201901", "201902", "201903"}
     again = loads.load_daily(spark, t.tick_lines(), t.read("pair_list"), path, "201901", "201903")
-    assert again.count() == full
+    assert collect_sorted(again.collect()) == collect_sorted(part.collect())
+    assert loads.read_daily_partitions(spark, path).count() == full
+    assert "PushedFilters: [In(file_name" in part._jdf.queryExecution().executedPlan().toString()
+
+
+def test_load_counts_leave_out_pairs_no_longer_listed(spark, out_dir):
+    lines = spark.createDataFrame(
+        [(f"DAT_ASCII_{p}_T_202001.csv", "20200102 0,1.0,1.5,0") for p in ("EURUSD", "USDJPY")],
+        "file_name string, line string",
+    )
+    rates = spark.createDataFrame([], RATE_ROWS)
+    counts = []
+    for listed in (["EURUSD", "USDJPY"], ["EURUSD"]):
+        pairs = spark.createDataFrame([(p,) for p in listed], "pairs string")
+        got = loads.load_all(spark, lines, pairs, rates, out_dir + "/d", out_dir + "/r")
+        counts.append({r.target: r.rows for r in got.collect()}["daily"])
+    assert counts == [2, 1]
+
+
+def test_early_years_are_dates(spark):
+    texts = ["00180102 0,1,1", "00000101", "0018010a", "20190229", "+0180102"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "k int, t string")
+    got = [r.d for r in rows.orderBy("k").select(tick_date("t").alias("d")).collect()]
+    assert got == [dt.date(18, 1, 2), None, None, None, None]
 
 
 def test_append_twice_appends_twice(spark, odd, out_dir):

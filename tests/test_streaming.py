@@ -46,6 +46,24 @@ def test_refresh_stream_with_restart_equals_batch_load(spark, out_dir):
     assert [(r.min_bid, r.max_bid, r.avg_bid) for r in eur] == [(0.5, 2.0, 3.5 / 3)]
 
 
+def test_refresh_adds_late_delivery_to_a_loaded_table_once(spark, out_dir):
+    rows, schema = _deliveries(spark)
+    pairs = spark.createDataFrame([("EURUSD",), ("USDJPY",)], "pairs string")
+    table, landing = out_dir + "/daily", out_dir + "/landing"
+    loads.load_daily(spark, spark.createDataFrame(rows[:4], schema), pairs, table)
+    late = spark.createDataFrame(rows[4:], schema)
+    late.write.parquet(landing)
+    for _ in range(2):
+        got = refresh.refresh_daily_stream(
+            spark, refresh.read_line_stream(spark, landing), pairs, table, out_dir + "/ckpt"
+        )
+    expected = collect_sorted(loads.daily_load_rows(spark.createDataFrame(rows, schema), pairs).collect())
+    assert collect_sorted(got.collect()) == expected
+    # The same batch again, as after a failure between the table's write and the stream's commit.
+    refresh.merge_batch(pairs.withColumnRenamed("pairs", "pair"), table, out_dir + "/ckpt/staging")(late, 0)
+    assert collect_sorted(loads.read_daily_partitions(spark, table).collect()) == expected
+
+
 def test_archive_stream_takes_each_archive_once(spark, out_dir):
     df, rows = made_up_archives(spark)
     landing = out_dir + "/landing"
