@@ -55,12 +55,12 @@ def daily_quotes(ticks: DataFrame) -> DataFrame:
     return ticks.groupBy("pair", "date").agg(*daily_stats()).select(*FX_DAILY_COLUMNS)
 
 
-def daily_by_file_month(ticks: DataFrame) -> DataFrame:
-    """One row per pair, file month and date, each computed from that file's lines only.
+def daily_by_file_month(ticks: DataFrame, *keys: str) -> DataFrame:
+    """One row per pair, file month and date (and further keys), computed from that file's lines only.
 
     The statistics are followed by the sums and counts behind the means.
     """
-    return ticks.groupBy("pair", "file_month", "date").agg(*daily_stats(), *daily_totals())
+    return ticks.groupBy(*keys, "pair", "file_month", "date").agg(*daily_stats(), *daily_totals())
 
 
 def _nulls_last_key(columns: list[str]) -> Column:

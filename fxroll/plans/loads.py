@@ -29,7 +29,6 @@ from fxroll.sources.archives import (
     archive_lines,
     archive_summary,
     parse_archive_lines,
-    with_readability,
 )
 from fxroll.sources.pairs import listed_pair_names, scan_pair_list
 from fxroll.sources.rates import rates_from_rows
@@ -301,14 +300,18 @@ def load_daily_archives(
     daily_path: str,
     quarantine_path: str,
 ) -> DataFrame:
-    """Expand delivered archives of listed pairs into the daily table; quarantine bad archives."""
+    """Expand delivered archives of listed pairs into the daily table; quarantine bad archives.
+
+    Every listed archive is rolled up on its own, and the latest of each pair and month is picked
+    among the small daily rows, so that no join moves the archives' bytes.
+    """
     summary = materialize(archive_summary(archives), "archive_summary")
     write_quarantine(summary, quarantine_path)
-    chosen = chosen_archives(summary, archives, scan_pair_list(pair_list))
-    picked = archives.join(chosen, "path", "left_semi")
-    lines = archive_lines(with_readability(picked, summary))
-    daily = daily_by_file_month(parse_archive_lines(lines))
-    write_daily_partitions(daily, daily_path)
+    pairs = scan_pair_list(pair_list)
+    listed = archives.where(archive_pair("path").isin(listed_pair_names(pairs)))
+    by_archive = daily_by_file_month(parse_archive_lines(archive_lines(listed)), "path")
+    chosen = chosen_archives(summary, archives, pairs)
+    write_daily_partitions(by_archive.join(chosen, "path", "left_semi").drop("path"), daily_path)
     return read_daily_partitions(spark, daily_path)
 
 
@@ -318,7 +321,7 @@ def unzip_ticks_with_quarantine(
     """Tick rows of every readable archive; unreadable archives' paths go to quarantine."""
     summary = materialize(archive_summary(archives), "archive_summary")
     write_quarantine(summary, quarantine_path)
-    return parse_archive_lines(archive_lines(with_readability(archives, summary)))
+    return parse_archive_lines(archive_lines(archives))
 
 
 # DuckDB: the rows each load of load_all writes.

@@ -127,14 +127,9 @@ def _lines(batches):
     for batch in batches:
         paths = batch.column("path").to_pylist()
         contents = batch.column("content")
-        # A readable flag from an earlier summary pass saves inflating the archive once more.
-        known = batch.column("readable").to_pylist() if "readable" in batch.schema.names else None
         for i, path in enumerate(paths):
             blob = contents[i].as_py()
-            if blob is None:
-                continue
-            readable = known[i] if known is not None else _inspect(blob)[0]
-            if not readable:
+            if blob is None or not _inspect(blob)[0]:
                 continue
             buf = {"path": [], "member": [], "line": []}
             with zipfile.ZipFile(io.BytesIO(blob)) as zf:
@@ -161,16 +156,10 @@ def archive_lines(archives: DataFrame) -> DataFrame:
     """(path, member, line) for every line of every CSV member of every readable archive.
 
     Each archive is first checked (every member inflated with its checksum verified) and only
-    then read out, so a damaged archive yields no lines at all. When archives carry a `readable`
-    column from archive_summary, that check is not repeated.
+    then read out, so a damaged archive yields no lines at all. That inflates an archive twice, but
+    joining it with an earlier check's result could shuffle its bytes.
     """
-    cols = ["path", "content"] + (["readable"] if "readable" in archives.columns else [])
-    return archives.select(*cols).mapInArrow(_lines, ARCHIVE_LINES_SCHEMA)
-
-
-def with_readability(archives: DataFrame, summary: DataFrame) -> DataFrame:
-    """Archives with the readable flag of their summary row (one small row per archive)."""
-    return archives.join(summary.select("path", "readable"), "path")
+    return archives.select("path", "content").mapInArrow(_lines, ARCHIVE_LINES_SCHEMA)
 
 
 def parse_archive_lines(lines: DataFrame) -> DataFrame:

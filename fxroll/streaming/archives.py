@@ -17,7 +17,6 @@ from fxroll.sources.archives import (
     archive_lines,
     archive_summary,
     parse_archive_lines,
-    with_readability,
 )
 
 
@@ -37,8 +36,7 @@ def expand_batch(store_path: str, quarantine_path: str):
         summary.where(~F.col("readable")).select("path").write.mode("overwrite").parquet(
             f"{quarantine_path}/batch={batch_id}"
         )
-        lines = archive_lines(with_readability(archives, summary))
-        parse_archive_lines(lines).write.mode("overwrite").parquet(f"{store_path}/batch={batch_id}")
+        parse_archive_lines(archive_lines(archives)).write.mode("overwrite").parquet(f"{store_path}/batch={batch_id}")
 
     return expand
 
