@@ -50,21 +50,13 @@ def with_global_position(df: DataFrame, order: Sequence[Column], name: str = "po
 def with_group_position(
     df: DataFrame, groups: Sequence[str], order: Sequence[Column], name: str = "pos"
 ) -> DataFrame:
-    """Positions numbered from 1 within each group, by a global ordering minus each group's start.
+    """Positions numbered from 1 within each group.
 
-    A group holding a large share of the rows is still numbered across many tasks.
+    One task sorts each group, so this is for groups that stay small whatever the volume of ticks,
+    such as the daily rows of a pair.
     """
-    ordering = [F.col(g).asc_nulls_last() for g in groups] + list(order)
-    numbered = with_global_position(df, ordering, "_g")
-    starts = numbered.groupBy(*groups).agg(F.min("_g").alias("_start")).select(
-        *[F.col(g).alias(f"_k_{g}") for g in groups], "_start"
-    )
-    joined = numbered.join(starts, [F.col(g).eqNullSafe(F.col(f"_k_{g}")) for g in groups])
-    return joined.select(
-        *groups,
-        (F.col("_g") - F.col("_start") + F.lit(1)).cast("bigint").alias(name),
-        *[c for c in df.columns if c not in groups],
-    )
+    position = F.row_number().over(Window.partitionBy(*groups).orderBy(*order)).cast("bigint")
+    return df.select(*groups, position.alias(name), *[c for c in df.columns if c not in groups])
 
 
 # ---- DuckDB checks -------------------------------------------------------------------------

@@ -26,9 +26,10 @@ from fxroll.functions.pairs import (
     reciprocal_change,
 )
 from fxroll.operators.quotes import LISTED_DAILY_QUOTES_SQL, DEDUPE_DAILY_KEYS_SQL
-from fxroll.operators.rates import rate_lookup, rate_window, window_bounds
+from fxroll.operators.rates import RATE_WINDOW_SQL, rate_lookup, rate_window, window_bounds
 from fxroll.session import materialize
 from fxroll.sources.rates import LOAD_RATES_SQL
+from fxroll.sources.ticks import SCAN_TICKS_SQL
 
 STRENGTH_COLUMNS = ["pair", "country", "percent_change", "code", "interest_rate"]
 
@@ -208,6 +209,18 @@ def strength_map(strength: DataFrame) -> DataFrame:
     )
 
 
+def mean_spreads(ticks: DataFrame, start, end) -> DataFrame:
+    """Each pair's mean bid-ask spread between two dates, in per cent of the ask: (pair, spread_percent).
+
+    Every tick weighs the same; those without both prices, or with an ask of 0, do not count.
+    """
+    bid, ask = F.col("bid").cast("double"), F.col("ask").cast("double")
+    return (
+        ticks.where(F.col("date").between(_date(start), _date(end)))
+        .groupBy("pair").agg(F.avg(F.try_divide(ask - bid, ask) * 100).alias("spread_percent"))
+    )
+
+
 def monthly_asof_prices(daily: DataFrame) -> DataFrame:
     """Each pair's as-of mean ask on the first day of every month of the daily span.
 
@@ -420,3 +433,14 @@ FROM x LEFT JOIN currencies c
        ON c.currency = CASE WHEN side = 'quote' THEN substr(x.pair, 1, 3) ELSE substr(x.pair, 4, 3) END
      LEFT JOIN rate_at ra ON ra.location = c.code AND ra.date = x.e
 """
+
+# DuckDB: the flagship with each pair's mean spread over the same window.
+RELATIVE_STRENGTH_SPREAD_SQL = f"""
+WITH w AS ({RATE_WINDOW_SQL}),
+spreads AS (
+  SELECT pair, avg((ask::DOUBLE - bid::DOUBLE) / ask::DOUBLE * 100) AS spread_percent
+  FROM ({SCAN_TICKS_SQL}), w
+  WHERE date BETWEEN start_date AND end_date AND bid IS NOT NULL AND ask <> 0
+  GROUP BY pair)
+SELECT s.*, spread_percent FROM ({RELATIVE_STRENGTH_SQL}) s LEFT JOIN spreads ON s.pair = spreads.pair
+"""

@@ -102,6 +102,16 @@ def relative_strength_query(
     return st.relative_strength(daily, t.rates(), t.currencies(), anchor, start=s, end=e)
 
 
+def relative_strength_spread_query(
+    spark: SparkSession, tables_dir: str, anchor: str = DEFAULT_ANCHOR
+) -> DataFrame:
+    """Flagship with each pair's mean bid-ask spread, to tell real moves from illiquid quotes."""
+    t = Tables(spark, tables_dir)
+    s, e, daily = _window_daily(t)
+    strength = st.relative_strength(daily, t.rates(), t.currencies(), anchor, start=s, end=e)
+    return strength.join(st.mean_spreads(t.listed_ticks(), s, e), "pair", "left")
+
+
 def relative_strength_asof_query(
     spark: SparkSession, tables_dir: str, anchor: str = DEFAULT_ANCHOR
 ) -> DataFrame:
