@@ -8,10 +8,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fxroll.operators import quality
-from fxroll.plans import loads
+from fxroll.operators import quality, research
+from fxroll.operators.rates import dedupe_rates
+from fxroll.plans import loads, queries
 from fxroll.plans.inputs import Tables
-from fxroll.session import new_output_dir
+from fxroll.session import materialize, new_output_dir
 from fxroll.sources.archives import archive_check
 
 
@@ -19,6 +20,11 @@ def _out(spark: SparkSession, out_dir: str | None, name: str) -> str:
     return out_dir.rstrip("/") if out_dir else new_output_dir(spark, name)
 
 
+def _whole_history(t: Tables) -> DataFrame:
+    """The stored daily rows brought up to date with those of the landed ticks."""
+    return loads.merged_daily(t.fx_daily(), materialize(t.daily(), "fresh-daily"))
+
+
 def load_daily_job(
     spark: SparkSession,
     tables_dir: str,
@@ -63,6 +69,23 @@ def store_daily_by_pair_job(
     return loads.store_daily_by_pair(spark, Tables(spark, tables_dir).fx_daily(), path)
 
 
+def daily_prices_with_rates_job(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Write the whole daily history, stored and fresh, with both economies' rates to
+    <out_dir>/daily_prices_with_rates."""
+    t = Tables(spark, tables_dir)
+    rows = research.daily_prices_with_rates(_whole_history(t), t.currencies(), dedupe_rates(t.rates()))
+    path = _out(spark, out_dir, "daily_prices_with_rates") + "/daily_prices_with_rates"
+    return loads.save_research_table(rows, path)
+
+
+def rate_price_link_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per pair, the correlation of monthly price changes with changes of the rate differential."""
+    t = Tables(spark, tables_dir)
+    return research.rate_price_link(_whole_history(t), queries.pair_rate_differential_query(spark, tables_dir))
+
+
 def load_daily_archives_job(
     spark: SparkSession, tables_dir: str, out_dir: str | None = None
 ) -> DataFrame:

@@ -202,6 +202,18 @@ def append_daily(spark: SparkSession, new_rows: DataFrame, stored_path: str) ->
     return read_stored_daily(spark, stored_path)
 
 
+def merged_daily(stored: DataFrame, fresh: DataFrame) -> DataFrame:
+    """Every fresh row, and one stored row for each pair and date without a fresh one.
+
+    fresh is read twice, so it should be a saved table.
+    """
+    fresh = fresh.select(*FX_DAILY_COLUMNS)
+    kept = dedupe_daily_keys(stored)
+    keys = fresh.select(F.col("pair").alias("_p"), F.col("date").alias("_d"))
+    same = (kept["pair"] == keys["_p"]) & kept["date"].eqNullSafe(keys["_d"])
+    return fresh.unionByName(kept.join(keys, same, "left_anti"))
+
+
 def merge_daily_history(spark: SparkSession, fresh: DataFrame, stored_path: str) -> DataFrame:
     """Upsert fresh daily rows (one per pair and date) into the stored table.
 
@@ -209,15 +221,9 @@ def merge_daily_history(spark: SparkSession, fresh: DataFrame, stored_path: str)
     and date that has no fresh row; the null date counts as one value. Merging the same rows
     again gives the same table.
     """
-    stored = read_stored_daily(spark, stored_path)
-    kept = dedupe_daily_keys(stored)
-    # Saved, as it is read twice and may be computed from all ticks.
+    # Saved, as it may be computed from all ticks.
     f = materialize(fresh.select(*FX_DAILY_COLUMNS), "fresh-daily")
-    keys = f.select(F.col("pair").alias("_p"), F.col("date").alias("_d"))
-    untouched = kept.join(
-        keys, (kept["pair"] == keys["_p"]) & kept["date"].eqNullSafe(keys["_d"]), "left_anti"
-    )
-    merged = materialize(f.unionByName(untouched), "merge")
+    merged = materialize(merged_daily(read_stored_daily(spark, stored_path), f), "merge")
     discard(f)
     _by_pair_layout(merged).write.mode("overwrite").option(
         "partitionOverwriteMode", "dynamic"
@@ -261,6 +267,12 @@ def reload_daily_month(
     return read_stored_daily(spark, stored_path)
 
 
+def save_research_table(rows: DataFrame, path: str) -> DataFrame:
+    """Replace the table at path, one folder per pair, and read it back."""
+    rows.repartition(_writers(rows), "pair").write.mode("overwrite").partitionBy("pair").parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+
+
 # ---- landing checks written beside the tables ---------------------------------------------
 
 
@@ -286,6 +298,17 @@ def chosen_archives(summary: DataFrame, archives: DataFrame, pairs: DataFrame) -
     return best.select(F.col("_best.path").alias("path"))
 
 
+def latest_archive_rows(archives: DataFrame, chosen: DataFrame, pairs: list[str]) -> DataFrame:
+    """Daily rows of the chosen archives.
+
+    Every archive of the pairs is rolled up on its own, and the chosen ones are picked among the small
+    daily rows, so that no join moves the archives' bytes.
+    """
+    listed = archives.where(archive_pair("path").isin(pairs))
+    by_archive = daily_by_file_month(parse_archive_lines(archive_lines(listed)), "path")
+    return by_archive.join(chosen, "path", "left_semi").drop("path")
+
+
 def write_quarantine(summary: DataFrame, quarantine_path: str) -> None:
     """Record the paths of unreadable archives."""
     summary.where(~F.col("readable")).select("path").write.mode("overwrite").parquet(
@@ -300,18 +323,12 @@ def load_daily_archives(
     daily_path: str,
     quarantine_path: str,
 ) -> DataFrame:
-    """Expand delivered archives of listed pairs into the daily table; quarantine bad archives.
-
-    Every listed archive is rolled up on its own, and the latest of each pair and month is picked
-    among the small daily rows, so that no join moves the archives' bytes.
-    """
+    """Expand delivered archives of listed pairs into the daily table; quarantine bad archives."""
     summary = materialize(archive_summary(archives), "archive_summary")
     write_quarantine(summary, quarantine_path)
     pairs = scan_pair_list(pair_list)
-    listed = archives.where(archive_pair("path").isin(listed_pair_names(pairs)))
-    by_archive = daily_by_file_month(parse_archive_lines(archive_lines(listed)), "path")
     chosen = chosen_archives(summary, archives, pairs)
-    write_daily_partitions(by_archive.join(chosen, "path", "left_semi").drop("path"), daily_path)
+    write_daily_partitions(latest_archive_rows(archives, chosen, listed_pair_names(pairs)), daily_path)
     return read_daily_partitions(spark, daily_path)
 
 

@@ -2,14 +2,28 @@
 
 from __future__ import annotations
 
+import re
+
 from fxroll.plans import queries as q
 from fxroll.plans.inputs import Tables
+from fxroll.plans.loads import chosen_archives, latest_archive_rows
+from fxroll.sources.archives import archive_summary
 
 
-def plan(df) -> str:
-    """The final physical plan after adaptive execution has run."""
+CROSS_JOINS = ("CartesianProduct", "BroadcastNestedLoopJoin")
+
+
+def whole_plan(df) -> str:
+    """The physical plan after adaptive execution has run, subqueries included."""
     df.collect()
-    return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def plan(df) -> str:
+    """The final plan of a query without subqueries, for counting its steps."""
+    text = whole_plan(df)
+    assert text.count("== Initial Plan ==") == 1
+    return text.split("== Initial Plan ==")[0]
 
 
 def test_daily_quotes_one_shuffle_no_sort(spark, sf001):
@@ -26,14 +40,14 @@ def test_scan_reads_only_needed_columns(spark, sf001):
 
 
 def test_tick_range_pushes_file_filter(spark, sf001):
-    text = plan(q.scan_tick_range_query(spark, sf001))
+    text = whole_plan(q.scan_tick_range_query(spark, sf001))
     assert "PushedFilters: [In(file_name" in text
 
 
 def test_core_queries_stay_in_the_jvm(spark, sf001):
     for fn in [q.relative_strength_query, q.tick_quality_report_query, q.sort_ticks_query,
                q.relative_strength_by_month_query, q.pair_rate_differential_query]:
-        text = plan(fn(spark, sf001))
+        text = whole_plan(fn(spark, sf001))
         for marker in ["BatchEvalPython", "ArrowEvalPython", "MapInArrow", "MapInPandas", "FlatMapGroupsInPandas"]:
             assert marker not in text, (fn.__name__, marker)
 
@@ -41,8 +55,28 @@ def test_core_queries_stay_in_the_jvm(spark, sf001):
 def test_flagship_no_cross_join(spark, sf001):
     for fn in [q.relative_strength_query, q.relative_strength_all_anchors_query,
                q.relative_strength_by_month_query]:
-        text = plan(fn(spark, sf001))
-        assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text, fn.__name__
+        text = whole_plan(fn(spark, sf001))
+        assert not any(join in text for join in CROSS_JOINS), fn.__name__
+
+
+def test_a_cross_join_behind_a_subquery_is_seen(spark, sf001):
+    df = q.relative_strength_query(spark, sf001)
+    assert any(join in whole_plan(df.crossJoin(Tables(spark, sf001).currencies().select("currency"))) for join in CROSS_JOINS)
+
+
+def test_no_exchange_carries_archive_bytes(spark, sf001, capsys):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        t = Tables(spark, sf001)
+        summary = archive_summary(t.read("tick_archives"))
+        chosen = chosen_archives(summary, t.read("tick_archives"), t.pairs())
+        rows = latest_archive_rows(t.read("tick_archives"), chosen, ["EURUSD", "USDJPY"])
+        rows.explain("formatted")
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    carried = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", capsys.readouterr().out)
+    assert carried and not any("content#" in columns for columns in carried)
 
 
 def test_listed_pairs_semi_join_is_broadcast(spark, sf001):
@@ -58,13 +92,13 @@ def test_flagship_parses_only_window_days(spark, sf001):
 
 def test_loaded_pairs_read_file_names_only(spark, sf001):
     df = q.relevant_pairs_query(spark, sf001)
-    text = plan(df)
+    text = whole_plan(df)
     assert "ReadSchema: struct<file_name:string>" in text
     assert "split(" not in text
 
 
 def test_reconciliation_filters_lines_before_parsing(spark, sf001):
-    text = plan(q.history_overlap_diff_query(spark, sf001))
-    semi = text.find("LeftSemi")
-    assert semi != -1
-    assert text.count("split(line") >= 1
+    text = q.history_overlap_diff_query(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    # Plans are printed from the last step to the first.
+    assert 0 <= text.find("split(line") < text.find("LeftSemi")
+    assert "split(line" not in text[text.rfind("LeftSemi"):]
