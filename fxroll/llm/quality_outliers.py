@@ -8,7 +8,7 @@ estimate starts from medians and quartiles and is refined by concentration steps
 the closest documents and cannot increase the determinant.
 
 Null texts have no words and fail the rules. Null languages and sources form groups of their own.
-Groups below MIN_GROUP documents use the estimate of their language, small languages that of all
+Groups below MIN_GROUP documents use the estimate of their whole language, small languages that of all
 documents; if even those are too few, nothing is rejected as an outlier.
 """
 
@@ -31,9 +31,12 @@ MIN_WORDS = 50
 MIN_GROUP = 200
 COMPACT_SHARE = 0.75
 CONCENTRATION_STEPS = 3
-# Squared distance from which a document is rejected. For normal data about one in a million lies beyond
-# 40; the statistics have longer tails.
-MAX_DISTANCE = 100.0
+# The most compact three quarters of normal data spread less than all of it: by this factor in each variance,
+# COMPACT_SHARE / P(chi-square with 7 degrees of freedom <= its quantile with 5 at COMPACT_SHARE).
+CONSISTENCY = 1.412
+# Squared distance from which a document is rejected: the chi-square quantile with 5 degrees of freedom, one
+# for each statistic, beyond which one in 10,000 normal documents lies.
+MAX_DISTANCE = 25.745
 
 # Transformed statistics and the least spread assumed for each. Many groups have no symbols or repeated
 # lines at all in most documents, and a single one must not make a document infinitely far away.
@@ -138,7 +141,7 @@ def _concentrate(rows: DataFrame, estimate: DataFrame) -> DataFrame:
     limits = measured.groupBy("cell").agg(F.percentile_approx("distance", COMPACT_SHARE, 1_000).alias("limit"))
     closest = measured.join(limits, "cell").filter("distance <= limit")
     means = {f"m{i}": F.avg(name) for i, name in enumerate(NAMES)}
-    spread = {f"c{i}_{j}": F.covar_pop(NAMES[i], NAMES[j]) + _floor(i, j) for i, j in PAIRS}
+    spread = {f"c{i}_{j}": CONSISTENCY * F.covar_pop(NAMES[i], NAMES[j]) + _floor(i, j) for i, j in PAIRS}
     return _whitening(closest.groupBy("cell").agg(*[c.alias(k) for k, c in (means | spread).items()]))
 
 
