@@ -156,6 +156,14 @@ def _with_cells(rows: DataFrame) -> DataFrame:
     return rows.join(cells, ["_lang", "_source"], "left")
 
 
+def _vectors(rows: DataFrame) -> DataFrame:
+    """The statistics of every group that judges documents: all that pass the rules in it, whatever judges them."""
+    passing = rows.filter("not base_failed")
+    groups = F.expr("array(to_json(struct(_lang, _source)), to_json(struct(_lang)), '')")
+    vectors = passing.select(F.explode(groups).alias("cell"), *NAMES)
+    return vectors.join(passing.select("cell").distinct(), "cell", "left_semi")
+
+
 def quality_outliers(documents: DataFrame) -> DataFrame:
     """Judge all documents (doc_id, text, lang, source).
 
@@ -172,7 +180,7 @@ def quality_outliers(documents: DataFrame) -> DataFrame:
     rows = _with_cells(counts).withColumns({
         name: F.when(~F.col("base_failed"), F.expr(formula)) for name, (formula, _) in STATISTICS.items()
     })
-    passing = materialize(rows.filter("not base_failed").select("cell", *NAMES), "quality-vectors")
+    passing = materialize(_vectors(rows), "quality-vectors")
     estimate = materialize(_first_estimate(passing), "quality-estimate")
     for _ in range(CONCENTRATION_STEPS):
         estimate = materialize(_concentrate(passing, estimate), "quality-estimate")
