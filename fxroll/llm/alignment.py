@@ -4,6 +4,8 @@ Both tokenizers see a text with a space before it. Where a token of either ends
 cut, and the tokens between two cuts form a group. The cuts are found by divide and conquer: a common end near an
 interval's middle is located by bisecting one tokenizer's ends for the other's, then both halves are searched in the
 same way, and an interval without a common end inside is a group. All intervals of one depth are searched at once.
+Both tokenizers always cut before a space that follows a visible character. Texts are divided there to begin with, so
+that a word which recurs is encoded and searched once.
 
 Tokens that end together are linked. The links of the whole corpus are counted for every pair of ids, which gives a
 dictionary from one vocabulary to the other.
@@ -17,6 +19,7 @@ from __future__ import annotations
 import hashlib
 import os
 from collections.abc import Iterator
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -29,8 +32,11 @@ from fxroll.llm import tokens
 from fxroll.session import materialize
 
 PIECE_FILE = "piece_bpe_32k.model"
-# Text bytes aligned at a time; each takes some 40 bytes of memory for a moment.
+# Text bytes aligned at a time; each takes some 30 bytes of memory for a moment.
 SLICE_BYTES = 2_000_000
+# Short pieces of text that a worker remembers; others are aligned again whenever they occur.
+KNOWN_PIECES = 250_000
+KNOWN_PIECE_BYTES = 24
 # Pairs of ids broadcast at most (some 50 MB): those with the most links. Links of other pairs are shuffled.
 BROADCAST_PAIRS = 1_000_000
 
@@ -40,47 +46,6 @@ ALIGNED_SCHEMA = (
 )
 
 
-class Encoded(NamedTuple):
-    ids: list[int]
-
-
-class SpacedPieces:
-    """A sentencepiece model for texts that start with the space which it would put there itself."""
-
-    def __init__(self, path: str):
-        from sentencepiece import SentencePieceProcessor
-
-        self.model = SentencePieceProcessor(model_file=path)
-        self.space = self.model.piece_to_id("▁")
-
-    def encode_batch_fast(self, texts: list[str], add_special_tokens: bool = False) -> list[Encoded]:
-        found = self.model.encode([t[1:] for t in texts], num_threads=1)
-        # The model adds no space to an empty text.
-        return [Encoded(ids or [self.space]) for ids in found]
-
-
-class PieceEncoder(tokens.TextEncoder):
-    """Encodes texts that start with a space by a sentencepiece model in which only the first characters of a piece
-    are spaces: texts can then be cut before every space that follows another character."""
-
-    def __init__(self, path: str):
-        self.tokenizer = SpacedPieces(path)
-        self._forget()
-
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        block, offsets = tokens.text_bytes(texts)
-        space = block == 0x20
-        cut = space.copy()
-        cut[1:] &= ~space[:-1]
-        cut[offsets[:-1][offsets[:-1] < offsets[1:]]] = True
-        cuts = np.flatnonzero(cut)
-        if not len(cuts):
-            return np.zeros(0, np.uint32), np.zeros(len(texts) + 1, np.int64)
-        coded = tokens.distinct_pieces(block, cuts)
-        ids, ends = tokens.in_order(coded.indices.to_numpy(), *self._ids_of(coded.dictionary.to_pylist()))
-        return ids, ends[np.searchsorted(cuts, offsets)]
-
-
 def byte_level_bytes(vocabulary: list[str]) -> pa.Array:
     """The bytes behind the entries of a byte-level vocabulary.
 
@@ -109,39 +74,101 @@ class Side(NamedTuple):
     ends: np.ndarray  # the byte after each token, counted over all texts
 
 
+class Pieces(NamedTuple):
+    """Aligned pieces of text. Pieces that a tokenizer does not give back have no tokens."""
+
+    numbers: np.ndarray  # a row each: tokens of either side, groups, and whether both sides give the piece back
+    groups: pa.Array  # as written, with a semicolon after each
+    links: pa.Array  # lists of linked ids, a in the upper and b in the lower 32 bits
+
+    def take(self, chosen: np.ndarray) -> Pieces:
+        at = pa.array(chosen)
+        return Pieces(self.numbers[chosen], self.groups.take(at), self.links.take(at))
+
+
+def joined(parts: list[Pieces]) -> Pieces:
+    numbers, groups, links = zip(*parts)
+    return Pieces(np.concatenate(numbers), pa.concat_arrays(groups), pa.concat_arrays(links))
+
+
 class Aligner:
-    """Both tokenizers of a worker, and the bytes of their tokens."""
+    """Both tokenizers of a worker, the bytes of their tokens, and the pieces of text that it remembers."""
 
     def __init__(self, byte_level: str, pieces: str):
+        from sentencepiece import SentencePieceProcessor
+
         self.a = tokens.TextEncoder(byte_level)
         self.a.tokenizer.encode_special_tokens = True
-        self.b = PieceEncoder(pieces)
-        entries = [self.a.tokenizer.id_to_token(i) for i in range(self.a.tokenizer.get_vocab_size())]
-        self.a_bytes, self.b_bytes = byte_level_bytes(entries), piece_bytes(self.b.tokenizer.model)
+        self.b = SentencePieceProcessor(model_file=pieces)
+        self.space = self.b.piece_to_id("▁")
+        vocabulary = self.a.tokenizer
+        self.a_bytes = byte_level_bytes([vocabulary.id_to_token(i) for i in range(vocabulary.get_vocab_size())])
+        self.b_bytes = piece_bytes(self.b)
         # Decimal ids with what follows them: a token of the group, the group's other side, or the next group.
         size = max(len(self.a_bytes), len(self.b_bytes))
         self.written = pa.array([f"{i}{mark}" for i in range(size) for mark in ",|;"], pa.large_string())
-
-    def tokens_of(self, texts: pa.Array) -> tuple[Side, Side]:
-        """The tokens of texts that start with a space; none for texts that either side does not give back."""
-        block, offsets = tokens.text_bytes(texts)
-        coded = [(*side.encode(texts), table) for side, table in ((self.a, self.a_bytes), (self.b, self.b_bytes))]
-        sound = np.ones(len(texts), bool)
-        widths = []
-        for ids, firsts, table in coded:
-            joined = table.take(pa.array(ids))
-            data, starts = tokens.text_bytes(joined.view(pa.large_string()))
-            widths.append(np.diff(starts))
-            if len(data) != len(block) or not np.array_equal(starts[firsts], offsets) or not np.array_equal(data, block):
-                for i in range(len(texts)):
-                    own = data[starts[firsts[i]] : starts[firsts[i + 1]]]
-                    sound[i] &= np.array_equal(own, block[offsets[i] : offsets[i + 1]])
-        sides = []
-        for (ids, firsts, _), width in zip(coded, widths):
-            count = np.where(sound, np.diff(firsts), 0)
-            kept = np.repeat(sound, np.diff(firsts))
-            sides.append(Side(ids[kept].astype(np.int64), np.concatenate([[0], np.cumsum(count)]), np.cumsum(width[kept])))
-        return sides[0], sides[1]
+        self.slots: dict[bytes, int] = {}
+        self.known = self._align([])
+        self.waiting: dict[bytes, int] = {}
+        self.parts: list[Pieces] = []
+
+    def _align(self, pieces: list[bytes]) -> Pieces:
+        """Encode pieces, which start with a space, and cut them at their common ends."""
+        texts = [p.decode() for p in pieces]
+        # The sentencepiece model adds the first space itself, but not to an empty text.
+        ids = [own or [self.space] for own in self.b.encode([t[1:] for t in texts], num_threads=1)]
+        firsts = np.cumsum([0, *map(len, ids)])
+        flat = np.fromiter(chain.from_iterable(ids), np.uint32, int(firsts[-1]))
+        coded = ((*self.a.encode(pa.array(texts, pa.string())), self.a_bytes), (flat, firsts, self.b_bytes))
+        sound, sides = np.ones(len(pieces), bool), []
+        for flat, firsts, table in coded:
+            data, starts = tokens.text_bytes(table.take(pa.array(flat)).view(pa.large_string()))
+            spelled, bounds = memoryview(np.ascontiguousarray(data)), starts[firsts].tolist()
+            sound &= np.fromiter((spelled[x:y] == p for p, x, y in zip(pieces, bounds, bounds[1:])), bool, len(pieces))
+            sides.append((flat.astype(np.int64), firsts, np.diff(starts)))
+        a, b = (_only(sound, *side) for side in sides)
+        a_cut, b_cut = common_ends(a, b)
+        linked = np.flatnonzero(a_cut)
+        bounds = np.searchsorted(linked, a.firsts)
+        numbers = np.stack([np.diff(a.firsts), np.diff(b.firsts), np.diff(bounds), sound], axis=1)
+        links = pa.array(a.ids[linked] << 32 | b.ids[b_cut])
+        return Pieces(
+            numbers, _written_groups(a, b, a_cut, b_cut, self.written), pa.LargeListArray.from_arrays(pa.array(bounds), links)
+        )
+
+    def pieces(self, distinct: list[bytes]) -> tuple[Pieces, np.ndarray]:
+        """The aligned pieces, and where each of the distinct ones is among them."""
+        known = self.slots.get
+        slot = np.fromiter((known(p, -1) for p in distinct), np.int64, len(distinct))
+        new = np.flatnonzero(slot < 0)
+        added = [distinct[i] for i in new]
+        fresh = self._align(added)
+        found = joined([self.known.take(slot[slot >= 0]), fresh])
+        place = np.empty(len(distinct), np.int64)
+        place[slot >= 0] = np.arange(len(distinct) - len(new))
+        place[new] = np.arange(len(distinct) - len(new), len(distinct))
+        self._remember(added, fresh)
+        return found, place
+
+    def _remember(self, added: list[bytes], fresh: Pieces) -> None:
+        """Keep short pieces, a good many at a time, since every addition copies what is known."""
+        if len(self.slots) >= KNOWN_PIECES:
+            return
+        first = len(self.slots) + len(self.waiting)
+        short = [i for i, p in enumerate(added) if len(p) <= KNOWN_PIECE_BYTES and p not in self.waiting]
+        self.waiting.update(zip((added[i] for i in short), range(first, first + len(short))))
+        self.parts.append(fresh.take(np.array(short, np.int64)))
+        if len(self.waiting) > len(self.slots) // 4:
+            self.known = joined([self.known, *self.parts])
+            self.slots.update(self.waiting)
+            self.waiting, self.parts = {}, []
+
+
+def _only(sound: np.ndarray, ids: np.ndarray, firsts: np.ndarray, width: np.ndarray) -> Side:
+    """The tokens of sound texts only."""
+    kept = np.repeat(sound, np.diff(firsts))
+    count = np.where(sound, np.diff(firsts), 0)
+    return Side(ids[kept], np.concatenate([[0], np.cumsum(count)]), np.cumsum(width[kept]))
 
 
 def common_ends(a: Side, b: Side) -> tuple[np.ndarray, np.ndarray]:
@@ -188,8 +215,8 @@ def _near_middle(a: np.ndarray, b: np.ndarray, low: np.ndarray, high: np.ndarray
     return at, b_at
 
 
-def _written_groups(a: Side, b: Side, a_cut: np.ndarray, b_cut: np.ndarray, written: pa.Array) -> list[memoryview]:
-    """Every text's groups as a1,a2|b1;a3|b2,b3."""
+def _written_groups(a: Side, b: Side, a_cut: np.ndarray, b_cut: np.ndarray, written: pa.Array) -> pa.Array:
+    """Every text's groups as a1,a2|b1;a3|b2,b3; with a semicolon after the last one, too."""
     a_ends, b_ends = np.flatnonzero(a_cut) + 1, np.flatnonzero(b_cut) + 1
     order = np.zeros(len(a.ids) + len(b.ids), np.int64)
     # A token comes after its own side's earlier tokens and those of the other side's groups before.
@@ -197,22 +224,25 @@ def _written_groups(a: Side, b: Side, a_cut: np.ndarray, b_cut: np.ndarray, writ
     order[np.arange(len(a.ids)) + np.concatenate([[0], b_ends])[a_group]] = a.ids * 3 + a_cut
     order[np.arange(len(b.ids)) + a_ends[b_group]] = b.ids * 3 + 2 * b_cut
     data, starts = tokens.text_bytes(written.take(pa.array(order)))
-    bounds = starts[a.firsts + b.firsts].tolist()
-    view = memoryview(np.ascontiguousarray(data))
-    return [view[x : max(x, y - 1)] for x, y in zip(bounds, bounds[1:])]
+    bounds = [None, pa.py_buffer(starts[a.firsts + b.firsts]), pa.py_buffer(np.ascontiguousarray(data))]
+    return pa.Array.from_buffers(pa.large_string(), len(a.firsts) - 1, bounds)
 
 
-def _pairs(doc: np.ndarray, a: np.ndarray, b: np.ndarray, docs: int) -> pa.Array:
+def _pairs(doc: np.ndarray, links: np.ndarray, docs: int) -> pa.Array:
     """Per text its distinct linked ids, and how often each pair is linked."""
-    order = np.lexsort((b, a, doc))
-    doc, a, b = doc[order], a[order], b[order]
-    new = np.ones(len(doc), bool)
-    new[1:] = (doc[1:] != doc[:-1]) | (a[1:] != a[:-1]) | (b[1:] != b[:-1])
+    # One number for text and ids sorts fastest; ids stay below the vocabularies' sizes.
+    a, b = links >> 32, links & 0xFFFFFFFF
+    a_size, b_size = (int(ids.max(initial=0)) + 1 for ids in (a, b))
+    links = np.sort((doc * a_size + a) * b_size + b)
+    new = np.ones(len(links), bool)
+    new[1:] = links[1:] != links[:-1]
     starts = np.flatnonzero(new)
-    links = np.diff(np.append(starts, len(doc)))
-    fields = [pa.array(x.astype(np.int32)) for x in (a[starts], b[starts], links)]
-    ends = np.searchsorted(doc[starts], np.arange(docs + 1)).astype(np.int32)
-    return pa.ListArray.from_arrays(pa.array(ends), pa.StructArray.from_arrays(fields, ["a", "b", "links"]))
+    rest, b = np.divmod(links[starts], b_size)
+    doc, a = np.divmod(rest, a_size)
+    columns = (a, b, np.diff(np.append(starts, len(links))))
+    ends = np.searchsorted(doc, np.arange(docs + 1)).astype(np.int32)
+    pairs = pa.StructArray.from_arrays([pa.array(x.astype(np.int32)) for x in columns], ["a", "b", "links"])
+    return pa.ListArray.from_arrays(pa.array(ends), pairs)
 
 
 _aligners: dict[tuple[str, str], Aligner] = {}
@@ -230,23 +260,43 @@ def _align(batches: Iterator[pa.RecordBatch], paths: tuple[str, str], keep_group
             filled = pc.fill_null(pc.greater(pc.binary_length(texts), 0), False)
             space, nothing = (pa.scalar(x, pa.large_string()) for x in (" ", ""))
             spaced = pc.if_else(filled, pc.binary_join_element_wise(space, texts.cast(pa.large_string()), nothing), nothing)
-            a, b = aligner.tokens_of(spaced)
-            a_cut, b_cut = common_ends(a, b)
-            groups = _written_groups(a, b, a_cut, b_cut, aligner.written)
-            linked = np.flatnonzero(a_cut)
-            doc = np.searchsorted(a.firsts, linked, "right") - 1
+            numbers, groups, pairs = _align_texts(aligner, spaced)
             digests = [hashlib.sha256(g).hexdigest() if len(g) else "" for g in groups]
             yield pa.record_batch(
                 [
-                    own.column("row"), own.column("doc_id"), pa.array(np.diff(a.firsts)), pa.array(np.diff(b.firsts)),
-                    pa.array(np.bincount(doc, minlength=len(texts))), pa.array(digests, pa.string()),
-                    pa.array([str(g, "ascii") for g in groups] if keep_groups else [None] * len(groups), pa.string()),
-                    _pairs(doc, a.ids[linked], b.ids[b_cut], len(texts)),
+                    own.column("row"), own.column("doc_id"), *(pa.array(n) for n in numbers.T), pa.array(digests, pa.string()),
+                    pa.array([str(g, "ascii") for g in groups] if keep_groups else [None] * len(groups), pa.string()), pairs,
                 ],
                 names=["row", "doc_id", "n_a", "n_b", "n_groups", "groups_sha256", "groups", "pairs"],
             )
 
 
+def _align_texts(aligner: Aligner, texts: pa.Array) -> tuple[np.ndarray, list[memoryview], pa.Array]:
+    """For texts that start with a space or are empty: counts of tokens and groups, the groups, and the linked pairs."""
+    block, offsets = tokens.text_bytes(texts)
+    cuts = tokens.certain_cuts(block, offsets)
+    cuts = cuts[block[cuts] == 0x20]
+    firsts = np.searchsorted(cuts, offsets)
+    if not len(cuts):
+        return np.zeros((len(texts), 3), np.int64), [memoryview(b"")] * len(texts), _pairs(cuts, cuts, len(texts))
+    coded = tokens.distinct_pieces(block, cuts)
+    found, place = aligner.pieces(coded.dictionary.to_pylist())
+    order = place[coded.indices.to_numpy()]
+    # A text with a piece that cannot be given back has no tokens at all.
+    doc = np.repeat(np.arange(len(texts)), np.diff(firsts))
+    sound = np.ones(len(texts), bool)
+    sound[doc[found.numbers[order, 3] == 0]] = False
+    order, doc = order[sound[doc]], doc[sound[doc]]
+    firsts = np.searchsorted(doc, np.arange(len(texts) + 1))
+    totals = np.concatenate([np.zeros((1, 3), np.int64), np.cumsum(found.numbers[order, :3], axis=0)])
+    data, starts = tokens.text_bytes(found.groups.take(pa.array(order)))
+    view, bounds = memoryview(np.ascontiguousarray(data)), starts[firsts].tolist()
+    link_starts = found.links.offsets.to_numpy()
+    links, _ = tokens.in_order(order, link_starts[:-1], np.diff(link_starts), found.links.values.to_numpy())
+    pairs = _pairs(np.repeat(doc, found.numbers[order, 2]), links, len(texts))
+    return np.diff(totals[firsts], axis=0), [view[x : max(x, y - 1)] for x, y in zip(bounds, bounds[1:])], pairs
+
+
 def align_documents(documents: DataFrame, byte_level: str, pieces: str, keep_groups: bool = True) -> DataFrame:
     """Align every text of documents (doc_id, text).
 
