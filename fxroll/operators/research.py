@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -58,12 +60,52 @@ def rate_price_link(daily: DataFrame, differentials: DataFrame) -> DataFrame:
     )
 
 
+def event_response(
+    daily: DataFrame, currencies: DataFrame, deduped_rates: DataFrame, events: Iterable[str], days: int = 30
+) -> DataFrame:
+    """Per event and pair of daily (one row per pair and date): prices and rates before and after the event.
+
+    'Before' are the calendar days up to the event, 'after' the event's day and those that follow it, `days` each.
+    Mean prices, their change, and the mean of the day's ask range in per cent of its mean ask; the rate changes compare
+    the months of the last and the first day. Repeated events count once. Whatever lacks an input is null.
+    """
+    dates = F.array_distinct(F.array(*[F.lit(e).cast("date") for e in events]))
+    dated = daily.where(F.col("date").isNotNull())
+    near = F.filter(dates, lambda e: (F.col("date") >= F.date_sub(e, days)) & (F.col("date") < F.date_add(e, days)))
+    spread = F.try_divide(F.col("max_ask") - F.col("min_ask"), F.col("avg_ask")) * 100
+    rows = dated.select("pair", "date", "avg_ask", spread.alias("spread"), F.explode(near).alias("event_date"))
+    is_after = F.col("date") >= F.col("event_date")
+    found = rows.groupBy("event_date", "pair").agg(*[
+        F.avg(F.when(is_after if side == "after" else ~is_after, F.col(column))).alias(f"{side}_{name}")
+        for column, name in (("avg_ask", "price"), ("spread", "range")) for side in ("before", "after")
+    ])
+    known = dated.select("pair").distinct().select("pair", F.explode(dates).alias("event_date"))
+    result = known.join(found, ["event_date", "pair"], "left").withColumns({
+        "first_month": F.trunc(F.date_sub("event_date", days), "month"),
+        "last_month": F.trunc(F.date_add("event_date", days - 1), "month"),
+    })
+    for side, currency in (("base", base_currency("pair")), ("quote", quote_currency("pair"))):
+        result = result.withColumn("currency", currency).join(currencies.select("currency", "country"), "currency", "left")
+        for month in ("first_month", "last_month"):
+            rate = deduped_rates.select(
+                F.col("location").alias("country"), F.col("date").alias(month), F.col("value").cast("double").alias(f"{side}_{month}")
+            )
+            result = result.join(rate, ["country", month], "left")
+        result = result.drop("country", "currency")
+    return result.select(
+        "event_date", "pair", "before_price", "after_price",
+        (F.try_divide(F.col("after_price") - F.col("before_price"), F.col("before_price")) * 100).alias("percent_change"),
+        "before_range", "after_range",
+        *[(F.col(f"{side}_last_month") - F.col(f"{side}_first_month")).alias(f"{side}_rate_change") for side in ("base", "quote")],
+    )
+
+
 # DuckDB: stored daily rows brought up to date with those of the landed ticks.
 WHOLE_HISTORY_SQL = f"""
 WITH fresh AS ({LISTED_DAILY_QUOTES_SQL})
-SELECT pair, date, avg_bid, avg_ask FROM fresh
+SELECT pair, date, avg_bid, avg_ask, min_ask, max_ask FROM fresh
 UNION ALL
-SELECT pair, date, avg_bid, avg_ask FROM ({DEDUPE_DAILY_KEYS_SQL}) s
+SELECT pair, date, avg_bid, avg_ask, min_ask, max_ask FROM ({DEDUPE_DAILY_KEYS_SQL}) s
 WHERE NOT EXISTS (SELECT 1 FROM fresh f WHERE f.pair = s.pair AND f.date IS NOT DISTINCT FROM s.date)
 """
 
@@ -91,3 +133,24 @@ SELECT k.pair, count(x) AS months,
        CASE WHEN min(x) < max(x) AND min(y) < max(y) THEN corr(x, y) END AS correlation
 FROM (SELECT DISTINCT pair FROM d) k LEFT JOIN c ON c.pair = k.pair GROUP BY k.pair
 """
+
+# DuckDB: prices and rates 30 days before and after two events.
+EVENT_RESPONSE_SQL = f"""
+WITH h AS (SELECT * FROM ({WHOLE_HISTORY_SQL}) WHERE date IS NOT NULL),
+r AS (SELECT c.currency, d.date, d.value FROM ({DEDUPE_RATES_SQL}) d JOIN currencies c ON c.country = d.location),
+e AS (SELECT unnest([DATE '2016-06-24', DATE '2020-03-11']) AS event_date),
+s AS (SELECT event_date, pair,
+        avg(avg_ask) FILTER (date < event_date) AS before_price, avg(avg_ask) FILTER (date >= event_date) AS after_price,
+        avg((max_ask - min_ask) / nullif(avg_ask, 0) * 100) FILTER (date < event_date) AS before_range,
+        avg((max_ask - min_ask) / nullif(avg_ask, 0) * 100) FILTER (date >= event_date) AS after_range
+      FROM e JOIN h ON date BETWEEN event_date - 30 AND event_date + 29 GROUP BY ALL),
+k AS (SELECT event_date, pair, date_trunc('month', event_date - 30) AS m0, date_trunc('month', event_date + 29) AS m1
+      FROM e, (SELECT DISTINCT pair FROM h))
+SELECT event_date, pair, before_price, after_price,
+       (after_price - before_price) / nullif(before_price, 0) * 100 AS percent_change, before_range, after_range,
+       (SELECT CAST(value AS DOUBLE) FROM r WHERE currency = pair[1:3] AND date = m1)
+         - (SELECT CAST(value AS DOUBLE) FROM r WHERE currency = pair[1:3] AND date = m0) AS base_rate_change,
+       (SELECT CAST(value AS DOUBLE) FROM r WHERE currency = pair[4:6] AND date = m1)
+         - (SELECT CAST(value AS DOUBLE) FROM r WHERE currency = pair[4:6] AND date = m0) AS quote_rate_change
+FROM k LEFT JOIN s USING (event_date, pair)
+"""

@@ -8,12 +8,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fxroll.operators import quality, research
+from fxroll.operators import deliveries, quality, research
 from fxroll.operators.rates import dedupe_rates
 from fxroll.plans import loads, queries
 from fxroll.plans.inputs import Tables
 from fxroll.session import materialize, new_output_dir
-from fxroll.sources.archives import archive_check
+from fxroll.sources.archives import archive_check, archive_lines, archive_summary
 
 
 def _out(spark: SparkSession, out_dir: str | None, name: str) -> str:
@@ -86,6 +86,23 @@ def rate_price_link_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return research.rate_price_link(_whole_history(t), queries.pair_rate_differential_query(spark, tables_dir))
 
 
+def event_response_job(
+    spark: SparkSession, tables_dir: str, events=("2016-06-24", "2020-03-11"), days: int = 30
+) -> DataFrame:
+    """How prices, price ranges and rates of each pair changed around global events."""
+    t = Tables(spark, tables_dir)
+    return research.event_response(_whole_history(t), t.currencies(), dedupe_rates(t.rates()), events, int(days))
+
+
+def archive_landing_diff_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines lost, added or changed between the latest archives and the tick files that landed from them."""
+    t = Tables(spark, tables_dir)
+    archives = t.read("tick_archives")
+    summary = materialize(archive_summary(archives), "archive_summary")
+    chosen = materialize(loads.chosen_archives(summary), "chosen-archives")
+    return deliveries.archive_landing_diff(chosen, archive_lines(archives, summary), t.tick_lines())
+
+
 def load_daily_archives_job(
     spark: SparkSession, tables_dir: str, out_dir: str | None = None
 ) -> DataFrame:

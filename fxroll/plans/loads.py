@@ -12,28 +12,36 @@ folder, so the overwrite never reads the files it is replacing.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from fxroll.operators.quality import month_range
 from fxroll.operators.quotes import LOAD_DAILY_SQL, daily_by_file_month, daily_quotes, dedupe_daily_keys, listed_lines
 from fxroll.schemas import (
     DAILY_BY_FILE,
     DAILY_BY_FILE_COLUMNS,
+    DAILY_TOTALS_BY_FILE,
     FX_DAILY,
     FX_DAILY_COLUMNS,
     RATES,
 )
 from fxroll.session import discard, materialize
 from fxroll.sources.archives import (
-    archive_lines,
     archive_summary,
-    parse_archive_lines,
+    unzip_ticks,
 )
-from fxroll.sources.pairs import listed_pair_names, scan_pair_list
-from fxroll.sources.rates import rates_from_rows
+from fxroll.sources.pairs import listed_pair_names, read_pair_list_csv, scan_pair_list
+from fxroll.sources.rates import rates_from_rows, read_rate_csv
 from fxroll.functions.ticks import archive_month, archive_pair
-from fxroll.sources.ticks import read_tick_files, scan_tick_range, scan_ticks
+from fxroll.sources.ticks import expected_file_names, read_tick_files, scan_tick_range, scan_ticks
+
+
+# The folder name that Spark gives to a partition without a value.
+NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
 
 # ---- the loaded daily table: partitioned by pair and file month -----------------------------
@@ -79,28 +87,41 @@ def daily_load_rows(
 def _daily_load_totals(
     tick_lines: DataFrame, pair_list: DataFrame, first_month: str | None, last_month: str | None
 ) -> DataFrame:
-    """The same rows with their sums and counts. A closed month range becomes a filter on file names,
-    which the scan applies, so other files' lines are not read."""
+    """The same rows with their sums and counts. A month range becomes a filter on file names, which the scan
+    applies, so other files' lines are not read."""
     pairs = scan_pair_list(pair_list)
+    if first_month is None and last_month is None:
+        return daily_by_file_month(scan_ticks(listed_lines(tick_lines, pairs)))
+    names = listed_pair_names(pairs)
     if first_month is not None and last_month is not None:
-        return daily_by_file_month(
-            scan_tick_range(tick_lines, listed_pair_names(pairs), month_range(first_month, last_month))
-        )
-    ticks = scan_ticks(listed_lines(tick_lines, pairs))
-    if first_month is not None:
-        ticks = ticks.where(F.col("file_month") >= first_month)
-    if last_month is not None:
-        ticks = ticks.where(F.col("file_month") <= last_month)
-    return daily_by_file_month(ticks)
+        return daily_by_file_month(scan_tick_range(tick_lines, names, month_range(first_month, last_month)))
+    # Names of one pair sort by month.
+    first, last = expected_file_names(names, [first_month or "000000"]), expected_file_names(names, [last_month or "999999"])
+    in_range = [F.col("file_name").between(low, high) for low, high in zip(first, last)]
+    return daily_by_file_month(scan_ticks(tick_lines.where(reduce(or_, in_range, F.lit(False)))))
 
 
 def save_daily_load(rows: DataFrame, daily_path: str) -> DataFrame:
-    """Replace the partitions that rows fill in the table at daily_path, and read just those back."""
+    """Replace the partitions that rows fill in the table at daily_path; return the rows written."""
     rows = materialize(rows, "daily-load")
     write_daily_partitions(rows, daily_path)
-    written = rows.select("pair", "file_month").distinct()
-    table = read_daily_partitions(rows.sparkSession, daily_path)
-    return table.join(written, ["pair", "file_month"], "left_semi").select(*DAILY_BY_FILE_COLUMNS)
+    return rows.select(*DAILY_BY_FILE_COLUMNS)
+
+
+def empty_partitions(spark: SparkSession, table_path: str, schema: StructType, keys: list[str], filled: DataFrame, due: DataFrame) -> None:
+    """Clear the partitions in due (one row of keys each) that filled has no rows for.
+
+    Overwriting replaces only partitions with new rows; one that loses its last row is overwritten with an empty file.
+    That takes a small write for each, but only partitions that held rows are touched.
+    """
+    stored = spark.read.schema(schema).parquet(table_path).select(*keys).distinct()
+    same = [F.col(f"old.{k}").eqNullSafe(F.col(f"new.{k}")) for k in keys]
+    stale = stored.alias("old").join(due.distinct().alias("new"), same, "left_semi")
+    stale = stale.alias("old").join(filled.select(*keys).distinct().alias("new"), same, "left_anti")
+    nothing = spark.createDataFrame([], schema).drop(*keys)
+    for row in stale.collect():
+        folder = "/".join(f"{k}={NO_VALUE if row[k] is None else row[k]}" for k in keys)
+        nothing.write.mode("overwrite").parquet(f"{table_path.rstrip('/')}/{folder}")
 
 
 def load_daily(
@@ -124,17 +145,18 @@ def load_daily_from_files(
     landing_path: str,
     pair_list: DataFrame,
     daily_path: str,
-    first_month: str,
-    last_month: str,
+    first_month: str | None = None,
+    last_month: str | None = None,
 ) -> DataFrame:
     """Load landed raw tick CSV files into the daily table, opening only listed pairs' files.
 
-    The listed pairs and the month range become a file-name glob, so other files are never
+    The listed pairs and a closed month range become a file-name glob, so other files are never
     listed or read and absent pair-months are simply skipped; any other read error fails the
     job. Returns the rows written.
     """
     names = listed_pair_names(scan_pair_list(pair_list))
-    lines = read_tick_files(spark, landing_path, names, month_range(first_month, last_month))
+    closed = first_month is not None and last_month is not None
+    lines = read_tick_files(spark, landing_path, names, month_range(first_month, last_month) if closed else None)
     return save_daily_load(_daily_load_totals(lines, pair_list, first_month, last_month), daily_path)
 
 
@@ -170,6 +192,23 @@ def load_all(
     )
 
 
+def load_raw_files(
+    spark: SparkSession, landing_path: str, pair_list_csv: str, rate_csv: str, daily_path: str, rates_path: str
+) -> DataFrame:
+    """Load landed tick CSV files and the rate CSV in one run, from raw files to both tables.
+
+    Returns the rows written: target ('daily' or 'rates'), name (pair or location) and the columns of both tables.
+    Tick files that are absent are skipped; any other failure to read or write ends the run.
+    """
+    daily = load_daily_from_files(spark, landing_path, read_pair_list_csv(spark, pair_list_csv), daily_path)
+    rates = materialize(rates_from_rows(read_rate_csv(spark, rate_csv)), "rate-load")
+    rates.write.mode("overwrite").parquet(rates_path)
+    written = daily.select(F.lit("daily").alias("target"), F.col("pair").alias("name"), *DAILY_BY_FILE_COLUMNS[1:])
+    return written.unionByName(
+        rates.select(F.lit("rates").alias("target"), F.col("location").alias("name"), "date", "value"), allowMissingColumns=True
+    )
+
+
 # ---- the stored daily table: partitioned by pair, sorted by date ----------------------------
 
 
@@ -194,12 +233,32 @@ def store_daily_by_pair(spark: SparkSession, daily: DataFrame, path: str) -> Dat
     return read_stored_daily(spark, path)
 
 
-def append_daily(spark: SparkSession, new_rows: DataFrame, stored_path: str) -> DataFrame:
-    """Plain append to the stored table: nothing existing is rewritten or de-duplicated."""
-    _by_pair_layout(new_rows.select(*FX_DAILY_COLUMNS)).write.mode("append").partitionBy(
-        "pair"
-    ).parquet(stored_path)
-    return read_stored_daily(spark, stored_path)
+# ---- the maintained daily table: partitioned by pair and month ------------------------------
+
+DAILY_BY_MONTH = StructType([*FX_DAILY.fields, StructField("month", StringType(), True)])
+
+
+def _with_month(daily: DataFrame) -> DataFrame:
+    """Daily rows with the yyyyMM month of their date, null for undated rows."""
+    return daily.select(*FX_DAILY_COLUMNS, F.date_format("date", "yyyyMM").alias("month"))
+
+
+def _write_months(rows: DataFrame, path: str, mode: str) -> None:
+    """Write rows with their month; overwriting replaces only the months that rows fill."""
+    rows.repartition(_writers(rows), "pair", "month").sortWithinPartitions("pair", "month", "date").write.mode(
+        mode
+    ).option("partitionOverwriteMode", "dynamic").partitionBy("pair", "month").parquet(path)
+
+
+def read_daily_months(spark: SparkSession, path: str) -> DataFrame:
+    """The maintained daily table (pair, date, statistics)."""
+    return spark.read.schema(DAILY_BY_MONTH).parquet(path).select(*FX_DAILY_COLUMNS)
+
+
+def append_daily(spark: SparkSession, new_rows: DataFrame, path: str) -> DataFrame:
+    """Plain append to the maintained table, which is created if absent: nothing is rewritten or de-duplicated."""
+    _write_months(_with_month(new_rows), path, "append")
+    return read_daily_months(spark, path)
 
 
 def merged_daily(stored: DataFrame, fresh: DataFrame) -> DataFrame:
@@ -214,57 +273,53 @@ def merged_daily(stored: DataFrame, fresh: DataFrame) -> DataFrame:
     return fresh.unionByName(kept.join(keys, same, "left_anti"))
 
 
-def merge_daily_history(spark: SparkSession, fresh: DataFrame, stored_path: str) -> DataFrame:
-    """Upsert fresh daily rows (one per pair and date) into the stored table.
+def merge_daily_history(spark: SparkSession, fresh: DataFrame, path: str) -> DataFrame:
+    """Upsert fresh daily rows (one per pair and date) into the maintained table.
 
     Result: every fresh row, plus one stored row (the smallest by the statistics) for each pair
     and date that has no fresh row; the null date counts as one value. Merging the same rows
-    again gives the same table.
+    again gives the same table. Only months with fresh rows or repeated stored ones are rewritten.
     """
     # Saved, as it may be computed from all ticks.
     f = materialize(fresh.select(*FX_DAILY_COLUMNS), "fresh-daily")
-    merged = materialize(merged_daily(read_stored_daily(spark, stored_path), f), "merge")
-    discard(f)
-    _by_pair_layout(merged).write.mode("overwrite").option(
-        "partitionOverwriteMode", "dynamic"
-    ).partitionBy("pair").parquet(stored_path)
-    return read_stored_daily(spark, stored_path)
+    stored = _with_month(read_daily_months(spark, path))
+    repeated = stored.groupBy("pair", "month", "date").count().where("count > 1")
+    due = materialize(repeated.select("pair", "month").union(_with_month(f).select("pair", "month")).distinct(), "months")
+    same = (stored["pair"] == due["pair"]) & stored["month"].eqNullSafe(due["month"])
+    merged = materialize(_with_month(merged_daily(stored.join(due, same, "left_semi"), f)), "merge")
+    _write_months(merged, path, "overwrite")
+    discard(f, due, merged)
+    return read_daily_months(spark, path)
 
 
 def reload_daily_month(
     spark: SparkSession,
     tick_lines: DataFrame,
-    stored_path: str,
+    path: str,
     pair: str = "EURUSD",
     month: str = "201801",
 ) -> DataFrame:
-    """Reload one pair-month from its tick file, rewriting only that pair's folder.
+    """Reload one pair-month of the maintained table from its tick file.
 
     The pair's stored rows dated in the month, or on a day the file has ticks for, are replaced
     by the file's daily rows (undated ticks are left out); every other row stays as it was,
-    repeats included. An absent file removes the month's rows and adds none.
+    repeats included. Only the pair's months with such a day are rewritten. An absent file removes the
+    month's rows and adds none.
     """
     name = f"DAT_ASCII_{pair}_T_{month}.csv"
     fresh = daily_quotes(scan_ticks(tick_lines.where(F.col("file_name") == name))).where(
         F.col("date").isNotNull()
     )
-    stored = read_stored_daily(spark, stored_path).where(F.col("pair") == pair)
-    in_month = F.date_format("date", "yyyyMM") == month
-    kept = stored.where(~F.coalesce(in_month, F.lit(False))).join(
-        fresh.select("date"), "date", "left_anti"
-    )
-    partition = materialize(fresh.unionByName(kept.select(*FX_DAILY_COLUMNS)), "reload")
-    if partition.limit(1).count() > 0:
-        # Staged and swapped in at commit: a failed run leaves the pair's folder as it was.
-        _by_pair_layout(partition).write.mode("overwrite").option(
-            "partitionOverwriteMode", "dynamic"
-        ).partitionBy("pair").parquet(stored_path)
-    else:
-        # The pair keeps no rows at all, so there is nothing to lose: empty its folder.
-        partition.drop("pair").write.mode("overwrite").parquet(
-            f"{stored_path.rstrip('/')}/pair={pair}"
-        )
-    return read_stored_daily(spark, stored_path)
+    fresh = materialize(_with_month(fresh), "reload")
+    asked = spark.range(1).select(F.lit(pair).alias("pair"), F.lit(month).alias("month"))
+    due = fresh.select("pair", "month").union(asked).distinct()
+    stored = _with_month(read_daily_months(spark, path)).where((F.col("pair") == pair) & (F.col("month") != month))
+    kept = stored.join(due, ["pair", "month"], "left_semi").join(fresh.select("date"), "date", "left_anti")
+    rows = materialize(fresh.unionByName(kept), "reload")
+    _write_months(rows, path, "overwrite")
+    empty_partitions(spark, path, DAILY_BY_MONTH, ["pair", "month"], rows, due)
+    discard(fresh, rows)
+    return read_daily_months(spark, path)
 
 
 def save_research_table(rows: DataFrame, path: str) -> DataFrame:
@@ -285,28 +340,28 @@ def write_output(df: DataFrame, path: str) -> DataFrame:
 # ---- daily rows from delivered archives -----------------------------------------------------
 
 
-def chosen_archives(summary: DataFrame, archives: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Per listed pair and month, the readable, well-named archive stored last (ties: greatest path)."""
+def chosen_archives(summary: DataFrame, pairs: DataFrame | None = None) -> DataFrame:
+    """Per pair and month, the readable, well-named archive stored last (ties: greatest path): (pair, file_month,
+    path, modified). Only listed pairs, if a list of pairs is given."""
     counted = summary.where(F.col("readable")).select(
-        "path", archive_pair("path").alias("pair"), archive_month("path").alias("file_month")
+        archive_pair("path").alias("pair"), archive_month("path").alias("file_month"), F.struct("modified", "path").alias("own")
     ).where(F.col("pair").isNotNull())
-    counted = counted.join(pairs.select("pair"), "pair", "left_semi")
-    stamped = counted.join(archives.select("path", "modified"), "path")
-    best = stamped.groupBy("pair", "file_month").agg(
-        F.max(F.struct("modified", "path")).alias("_best")
+    if pairs is not None:
+        counted = counted.join(pairs.select("pair"), "pair", "left_semi")
+    return counted.groupBy("pair", "file_month").agg(F.max("own").alias("last")).select(
+        "pair", "file_month", "last.path", "last.modified"
     )
-    return best.select(F.col("_best.path").alias("path"))
 
 
-def latest_archive_rows(archives: DataFrame, chosen: DataFrame, pairs: list[str]) -> DataFrame:
+def latest_archive_rows(archives: DataFrame, summary: DataFrame, chosen: DataFrame, pairs: list[str]) -> DataFrame:
     """Daily rows of the chosen archives.
 
     Every archive of the pairs is rolled up on its own, and the chosen ones are picked among the small
     daily rows, so that no join moves the archives' bytes.
     """
     listed = archives.where(archive_pair("path").isin(pairs))
-    by_archive = daily_by_file_month(parse_archive_lines(archive_lines(listed)), "path")
-    return by_archive.join(chosen, "path", "left_semi").drop("path")
+    by_archive = daily_by_file_month(unzip_ticks(listed, summary), "path")
+    return by_archive.join(chosen.select("path"), "path", "left_semi").drop("path")
 
 
 def write_quarantine(summary: DataFrame, quarantine_path: str) -> None:
@@ -316,6 +371,15 @@ def write_quarantine(summary: DataFrame, quarantine_path: str) -> None:
     )
 
 
+def replace_archive_months(spark: SparkSession, rows: DataFrame, chosen: DataFrame, daily_path: str) -> None:
+    """Put the saved daily rows of the chosen archives into the daily table.
+
+    The month of an archive without lines loses the rows that it had.
+    """
+    write_daily_partitions(rows, daily_path)
+    empty_partitions(spark, daily_path, DAILY_TOTALS_BY_FILE, ["pair", "file_month"], rows, chosen.select("pair", "file_month"))
+
+
 def load_daily_archives(
     spark: SparkSession,
     archives: DataFrame,
@@ -323,13 +387,18 @@ def load_daily_archives(
     daily_path: str,
     quarantine_path: str,
 ) -> DataFrame:
-    """Expand delivered archives of listed pairs into the daily table; quarantine bad archives."""
+    """Expand delivered archives of listed pairs into the daily table; quarantine bad archives.
+
+    Returns the rows of this run. Months of the table that no archive covers stay as they are.
+    """
     summary = materialize(archive_summary(archives), "archive_summary")
     write_quarantine(summary, quarantine_path)
     pairs = scan_pair_list(pair_list)
-    chosen = chosen_archives(summary, archives, pairs)
-    write_daily_partitions(latest_archive_rows(archives, chosen, listed_pair_names(pairs)), daily_path)
-    return read_daily_partitions(spark, daily_path)
+    chosen = materialize(chosen_archives(summary, pairs), "chosen-archives")
+    rows = materialize(latest_archive_rows(archives, summary, chosen, listed_pair_names(pairs)), "archive-load")
+    replace_archive_months(spark, rows, chosen, daily_path)
+    discard(summary, chosen)
+    return rows.select(*DAILY_BY_FILE_COLUMNS)
 
 
 def unzip_ticks_with_quarantine(
@@ -338,7 +407,7 @@ def unzip_ticks_with_quarantine(
     """Tick rows of every readable archive; unreadable archives' paths go to quarantine."""
     summary = materialize(archive_summary(archives), "archive_summary")
     write_quarantine(summary, quarantine_path)
-    return parse_archive_lines(archive_lines(archives))
+    return unzip_ticks(archives, summary)
 
 
 # DuckDB: the rows each load of load_all writes.

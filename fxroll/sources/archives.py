@@ -40,7 +40,7 @@ LINES_PER_BATCH = 8192
 
 ARCHIVE_LINES_SCHEMA = "path string, member string, line string"
 ARCHIVE_SUMMARY_SCHEMA = (
-    "path string, readable boolean, csv_members int, other_members int, csv_lines bigint"
+    "path string, modified timestamp, readable boolean, csv_members int, other_members int, csv_lines bigint"
 )
 
 
@@ -88,78 +88,57 @@ def _summaries(batches):
     import pyarrow as pa
 
     for batch in batches:
-        paths = batch.column("path").to_pylist()
-        contents = batch.column("content")
-        out = {"path": [], "readable": [], "csv_members": [], "other_members": [], "csv_lines": []}
-        for i, path in enumerate(paths):
-            blob = contents[i].as_py()
-            readable, csv_n, other_n, lines = _inspect(blob) if blob is not None else (False, 0, 0, 0)
-            out["path"].append(path)
-            out["readable"].append(readable)
-            out["csv_members"].append(csv_n)
-            out["other_members"].append(other_n)
-            out["csv_lines"].append(lines)
-        yield pa.RecordBatch.from_pydict(
-            out,
-            schema=pa.schema(
-                [
-                    ("path", pa.string()),
-                    ("readable", pa.bool_()),
-                    ("csv_members", pa.int32()),
-                    ("other_members", pa.int32()),
-                    ("csv_lines", pa.int64()),
-                ]
-            ),
+        found = [(False, 0, 0, 0) if b is None else _inspect(b) for b in (c.as_py() for c in batch.column("content"))]
+        kinds = [pa.bool_(), pa.int32(), pa.int32(), pa.int64()]
+        yield pa.record_batch(
+            [batch.column("path"), batch.column("modified"), *(pa.array(c, k) for c, k in zip(zip(*found), kinds))],
+            names=["path", "modified", "readable", "csv_members", "other_members", "csv_lines"],
         )
 
 
-def _lines(batches):
+def _csv_lines(blob):
+    """(member, line) of an archive's CSV members, as far as it can be read."""
     import io
     import zipfile
 
-    import pyarrow as pa
+    try:
+        with zipfile.ZipFile(io.BytesIO(blob)) as zf:
+            for info in zf.infolist():
+                if info.filename.endswith(".csv"):
+                    for raw in _member_lines(zf, info):
+                        yield info.filename, raw.decode("utf-8", errors="replace")
+    except Exception:
+        # The check of the same archive reports it as unreadable, which drops these lines.
+        return
+
 
-    schema = pa.schema([("path", pa.string()), ("member", pa.string()), ("line", pa.string())])
+def _lines(batches):
+    from itertools import batched
 
-    def flush(buf):
-        return pa.RecordBatch.from_pydict(buf, schema=schema)
+    import pyarrow as pa
 
     for batch in batches:
-        paths = batch.column("path").to_pylist()
-        contents = batch.column("content")
-        for i, path in enumerate(paths):
-            blob = contents[i].as_py()
-            if blob is None or not _inspect(blob)[0]:
-                continue
-            buf = {"path": [], "member": [], "line": []}
-            with zipfile.ZipFile(io.BytesIO(blob)) as zf:
-                for info in zf.infolist():
-                    if not info.filename.endswith(".csv"):
-                        continue
-                    for raw in _member_lines(zf, info):
-                        buf["path"].append(path)
-                        buf["member"].append(info.filename)
-                        buf["line"].append(raw.decode("utf-8", errors="replace"))
-                        if len(buf["line"]) >= LINES_PER_BATCH:
-                            yield flush(buf)
-                            buf = {"path": [], "member": [], "line": []}
-            if buf["line"]:
-                yield flush(buf)
+        for path, content in zip(batch.column("path").to_pylist(), batch.column("content")):
+            blob = content.as_py()
+            for rows in batched(_csv_lines(blob) if blob is not None else (), LINES_PER_BATCH):
+                members, lines = zip(*rows)
+                columns = [[path] * len(rows), members, lines]
+                yield pa.record_batch([pa.array(c, pa.string()) for c in columns], names=["path", "member", "line"])
 
 
 def archive_summary(archives: DataFrame) -> DataFrame:
-    """Per archive: readable, CSV and other member counts, and CSV line count (0 if unreadable)."""
-    return archives.select("path", "content").mapInArrow(_summaries, ARCHIVE_SUMMARY_SCHEMA)
+    """Per archive: modified, readable, CSV and other member counts, and CSV line count (0 if unreadable)."""
+    return archives.select("path", "modified", "content").mapInArrow(_summaries, ARCHIVE_SUMMARY_SCHEMA)
 
 
-def archive_lines(archives: DataFrame) -> DataFrame:
+def archive_lines(archives: DataFrame, summary: DataFrame) -> DataFrame:
     """(path, member, line) for every line of every CSV member of every readable archive.
 
-    Each archive is first checked (every member inflated with its checksum verified) and only
-    then read out, so a damaged archive yields no lines at all. That inflates an archive twice, but
-    joining it with an earlier check's result could shuffle its bytes.
+    summary is the saved check of the same archives. Lines of archives that it reports as unreadable are
+    dropped after reading, so that no join moves the archives' bytes and each is inflated once more only.
     """
-    return archives.select("path", "content").mapInArrow(_lines, ARCHIVE_LINES_SCHEMA)
+    lines = archives.select("path", "content").mapInArrow(_lines, ARCHIVE_LINES_SCHEMA)
+    return lines.join(summary.where(~F.col("readable")).select("path"), "path", "left_anti")
 
 
 def parse_archive_lines(lines: DataFrame) -> DataFrame:
@@ -177,9 +156,9 @@ def parse_archive_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def unzip_ticks(archives: DataFrame) -> DataFrame:
-    """Tick rows of every CSV member of every readable archive."""
-    return parse_archive_lines(archive_lines(archives))
+def unzip_ticks(archives: DataFrame, summary: DataFrame | None = None) -> DataFrame:
+    """Tick rows of every CSV member of every readable archive, checked here unless a summary is given."""
+    return parse_archive_lines(archive_lines(archives, archive_summary(archives) if summary is None else summary))
 
 
 def archive_check(archives: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ def scan_pair_list(pair_list: DataFrame) -> DataFrame:
 
 def read_pair_list_csv(spark: SparkSession, path: str) -> DataFrame:
     """The pair list as landed: one column with a header row (byte-order mark and CRLF allowed)."""
-    return spark.read.option("header", True).schema(PAIR_LIST).csv(path)
+    return spark.read.options(header=True, multiLine=True, escape='"').schema(PAIR_LIST).csv(path)
 
 
 def read_currencies_csv(spark: SparkSession, path: str) -> DataFrame:

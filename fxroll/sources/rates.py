@@ -24,4 +24,4 @@ FROM rate_rows
 
 def read_rate_csv(spark: SparkSession, path: str) -> DataFrame:
     """The rate export as landed: a CSV file with a header row, columns bound by position."""
-    return spark.read.option("header", True).schema(RATE_ROWS).csv(path)
+    return spark.read.options(header=True, escape='"').schema(RATE_ROWS).csv(path)

@@ -101,19 +101,17 @@ def read_tick_files(
 ) -> DataFrame:
     """Landed tick lines straight from raw CSV files under path, as (file_name, line).
 
-    With pairs and months, a glob filter keeps every other file out of the listing, so absent
+    With pairs or months, a glob filter keeps every other file out of the listing, so absent
     combinations are skipped and files outside the choice are never opened. Any other read error
     fails the job. CRLF and LF line ends are both handled by the text source.
     """
     reader = spark.read.format("text").option("recursiveFileLookup", "true")
     if pairs is not None or months is not None:
-        p = sorted(set(pairs or []))
-        m = sorted(set(months or []))
-        if not p or not m:
+        chosen = [None if c is None else sorted(set(c)) for c in (pairs, months)]
+        if [] in chosen:
             return spark.createDataFrame([], "file_name string, line string")
-        reader = reader.option(
-            "pathGlobFilter", f"DAT_ASCII_{{{','.join(p)}}}_T_{{{','.join(m)}}}.csv"
-        )
+        p, m = ("*" if c is None else f"{{{','.join(c)}}}" for c in chosen)
+        reader = reader.option("pathGlobFilter", f"DAT_ASCII_{p}_T_{m}.csv")
     raw = reader.load(path)
     return raw.select(
         F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("line")

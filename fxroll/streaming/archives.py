@@ -4,6 +4,10 @@ Archives are read as a stream (oldest first). Each micro-batch is expanded on th
 its rows written under the store as the batch's own folder, replaced as a whole if the batch is
 replayed after a failure; with the checkpointed source this takes each archive exactly once.
 Unreadable archives are recorded in a quarantine folder the same way.
+
+The daily table can also be kept current straight from the ZIP files that land in a folder. Of the archives of a pair
+and month the one stored last counts, whatever batch it falls into: the stream notes which archive each batch took,
+and a later batch replaces a month only by a later archive.
 """
 
 from __future__ import annotations
@@ -11,12 +15,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fxroll.schemas import ARCHIVE_TICKS, TICK_ARCHIVES
+from fxroll.plans.loads import chosen_archives, latest_archive_rows, read_daily_partitions, replace_archive_months
+from fxroll.schemas import ARCHIVE_TICKS, DAILY_TOTALS_BY_FILE, TICK_ARCHIVES
+from fxroll.sources.pairs import listed_pair_names, scan_pair_list
 from fxroll.streaming.refresh import limited
 from fxroll.sources.archives import (
-    archive_lines,
     archive_summary,
-    parse_archive_lines,
+    unzip_ticks,
 )
 
 
@@ -36,7 +41,7 @@ def expand_batch(store_path: str, quarantine_path: str):
         summary.where(~F.col("readable")).select("path").write.mode("overwrite").parquet(
             f"{quarantine_path}/batch={batch_id}"
         )
-        parse_archive_lines(archive_lines(archives)).write.mode("overwrite").parquet(f"{store_path}/batch={batch_id}")
+        unzip_ticks(archives, summary).write.mode("overwrite").parquet(f"{store_path}/batch={batch_id}")
 
     return expand
 
@@ -63,3 +68,63 @@ def stream_archive_ticks(
     )
     query.awaitTermination()
     return read_tick_store(spark, store_path)
+
+
+ZIP_FILES = "path string, modificationTime timestamp, length long, content binary"
+TAKEN = "pair string, file_month string, path string, modified timestamp, batch long"
+
+
+def read_zip_stream(spark: SparkSession, landing_path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """ZIP files landing anywhere under a folder as a stream of (path, modified, content), oldest first.
+
+    Files count however much older than the newest they are.
+    """
+    reader = limited(spark.readStream.format("binaryFile").schema(ZIP_FILES), max_files_per_trigger)
+    files = reader.option("pathGlobFilter", "*.zip").option("recursiveFileLookup", "true").option("maxFileAge", "36500d")
+    return files.load(landing_path).select("path", F.col("modificationTime").alias("modified"), "content")
+
+
+def load_batch(pairs: DataFrame, daily_path: str, quarantine_path: str, staging_root: str):
+    """foreachBatch function: put a batch of archives into the daily table.
+
+    All that a batch decides is saved under its id and depends on earlier batches only, so a replay after a failure
+    writes the same months again.
+    """
+
+    def load(archives: DataFrame, batch_id: int) -> None:
+        spark = archives.sparkSession
+
+        def staged(df: DataFrame, name: str) -> DataFrame:
+            df.write.mode("overwrite").parquet(f"{staging_root}/{name}/batch={batch_id}")
+            return spark.read.schema(df.schema).parquet(f"{staging_root}/{name}/batch={batch_id}")
+
+        summary = staged(archive_summary(archives), "summaries")
+        summary.where(~F.col("readable")).select("path").write.mode("overwrite").parquet(f"{quarantine_path}/batch={batch_id}")
+        earlier = spark.read.schema(TAKEN).parquet(f"{staging_root}/taken").where(F.col("batch") < batch_id)
+        last = earlier.groupBy("pair", "file_month").agg(F.max(F.struct("modified", "path")).alias("last"))
+        newer = F.col("last").isNull() | (F.struct("modified", "path") > F.col("last"))
+        chosen = chosen_archives(summary, pairs).join(last, ["pair", "file_month"], "left").where(newer).drop("last")
+        chosen = staged(chosen, "taken")
+        rows = staged(latest_archive_rows(archives, summary, chosen, listed_pair_names(pairs)), "rows")
+        replace_archive_months(spark, rows, chosen, daily_path)
+
+    return load
+
+
+def refresh_daily_archives(
+    spark: SparkSession, zip_stream: DataFrame, pair_list: DataFrame, daily_path: str, quarantine_path: str,
+    checkpoint_path: str,
+) -> DataFrame:
+    """Load every ZIP file available now into the daily table, resuming from checkpoint_path; return the table."""
+    # Appending no rows creates the folders and leaves existing ones as they are.
+    spark.createDataFrame([], DAILY_TOTALS_BY_FILE).write.mode("append").partitionBy("pair", "file_month").parquet(daily_path)
+    staging = f"{checkpoint_path}/staging"
+    spark.createDataFrame([], TAKEN).write.mode("append").partitionBy("batch").parquet(f"{staging}/taken")
+    query = (
+        zip_stream.writeStream.option("checkpointLocation", f"{checkpoint_path}/source")
+        .foreachBatch(load_batch(scan_pair_list(pair_list), daily_path, quarantine_path, staging))
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+    return read_daily_partitions(spark, daily_path)

@@ -63,7 +63,7 @@ def test_early_years_are_dates(spark):
 def test_append_twice_appends_twice(spark, odd, out_dir):
     t = Tables(spark, odd)
     stored = out_dir + "/stored"
-    base = loads.store_daily_by_pair(spark, t.fx_daily(), stored).count()
+    base = loads.append_daily(spark, t.fx_daily(), stored).count()
     fresh = loads.daily_load_rows(t.tick_lines(), t.read("pair_list")).drop("file_month")
     n = fresh.count()
     assert loads.append_daily(spark, fresh, stored).count() == base + n
@@ -73,7 +73,7 @@ def test_append_twice_appends_twice(spark, odd, out_dir):
 def test_merge_is_idempotent_and_unique(spark, odd, out_dir):
     t = Tables(spark, odd)
     stored = out_dir + "/stored"
-    loads.store_daily_by_pair(spark, t.fx_daily(), stored)
+    loads.append_daily(spark, t.fx_daily(), stored)
     first = collect_sorted(loads.merge_daily_history(spark, t.daily(), stored).collect())
     second = collect_sorted(loads.merge_daily_history(spark, t.daily(), stored).collect())
     assert first == second
@@ -84,7 +84,7 @@ def test_merge_is_idempotent_and_unique(spark, odd, out_dir):
 def test_reload_month_is_idempotent(spark, odd, out_dir):
     t = Tables(spark, odd)
     stored = out_dir + "/stored"
-    loads.store_daily_by_pair(spark, t.fx_daily(), stored)
+    loads.append_daily(spark, t.fx_daily(), stored)
     first = collect_sorted(loads.reload_daily_month(spark, t.tick_lines(), stored).collect())
     second = collect_sorted(loads.reload_daily_month(spark, t.tick_lines(), stored).collect())
     assert first == second
@@ -96,7 +96,7 @@ def test_reload_month_is_idempotent(spark, odd, out_dir):
 def test_reload_absent_file_removes_month(spark, odd, out_dir):
     t = Tables(spark, odd)
     stored = out_dir + "/stored"
-    loads.store_daily_by_pair(spark, t.fx_daily(), stored)
+    loads.append_daily(spark, t.fx_daily(), stored)
     got = loads.reload_daily_month(spark, t.tick_lines(), stored, "EURUSD", "201612")
     left = got.where((F.col("pair") == "EURUSD") & (F.date_format("date", "yyyyMM") == "201612"))
     assert left.count() == 0

@@ -70,8 +70,8 @@ def test_no_exchange_carries_archive_bytes(spark, sf001, capsys):
     try:
         t = Tables(spark, sf001)
         summary = archive_summary(t.read("tick_archives"))
-        chosen = chosen_archives(summary, t.read("tick_archives"), t.pairs())
-        rows = latest_archive_rows(t.read("tick_archives"), chosen, ["EURUSD", "USDJPY"])
+        chosen = chosen_archives(summary, t.pairs())
+        rows = latest_archive_rows(t.read("tick_archives"), summary, chosen, ["EURUSD", "USDJPY"])
         rows.explain("formatted")
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
