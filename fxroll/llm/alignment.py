@@ -33,9 +33,9 @@ from fxroll.session import materialize
 
 PIECE_FILE = "piece_bpe_32k.model"
 # Text bytes aligned at a time; each takes some 30 bytes of memory for a moment.
-SLICE_BYTES = 2_000_000
+SLICE_BYTES = 3_000_000
 # Short pieces of text that a worker remembers; others are aligned again whenever they occur.
-KNOWN_PIECES = 250_000
+KNOWN_PIECES = 300_000
 KNOWN_PIECE_BYTES = 24
 # Pairs of ids broadcast at most (some 50 MB): those with the most links. Links of other pairs are shuffled.
 BROADCAST_PAIRS = 1_000_000
