@@ -1,53 +0,0 @@
-"""Column expressions (built-in Spark SQL only) used by the sources and operators."""
-
-from fxroll.functions.pairs import (
-    base_currency,
-    clean_pair,
-    gain_or_loss,
-    negate,
-    percent_change,
-    quote_currency,
-    reciprocal_change,
-    series_label,
-)
-from fxroll.functions.rates import month_date
-from fxroll.functions.ticks import (
-    archive_month,
-    archive_name_ok,
-    archive_pair,
-    date_month,
-    line_fields,
-    parse_price,
-    short_line,
-    tick_date,
-    tick_file_month,
-    tick_file_name,
-    tick_file_pair,
-    tick_file_valid,
-    tick_timestamp,
-)
-
-__all__ = [
-    "archive_month",
-    "archive_name_ok",
-    "archive_pair",
-    "base_currency",
-    "clean_pair",
-    "date_month",
-    "gain_or_loss",
-    "line_fields",
-    "month_date",
-    "negate",
-    "parse_price",
-    "percent_change",
-    "quote_currency",
-    "reciprocal_change",
-    "series_label",
-    "short_line",
-    "tick_date",
-    "tick_file_month",
-    "tick_file_name",
-    "tick_file_pair",
-    "tick_file_valid",
-    "tick_timestamp",
-]

@@ -13,9 +13,6 @@ TICK_FILE_REGEX = r"^DAT_ASCII_[A-Z]{6}_T_[0-9]{4}(0[1-9]|1[0-2])\.csv\z"
 # A delivered archive path ends in _ASCII_<six capital letters>_T_T<yyyyMM>.zip.
 ARCHIVE_PATH_REGEX = r"_ASCII_([A-Z]{6})_T_T([0-9]{6})\.zip\z"
 
-# A price field, after trimming spaces: optional minus, digits, optional point and digits.
-PRICE_REGEX = r"^-?[0-9]+(\.[0-9]+)?\z"
-
 DIGITS = "0123456789"
 
 
@@ -90,16 +87,10 @@ def tick_timestamp(time_field) -> Column:
     return F.nullif(_col(time_field), F.lit(""))
 
 
-def _only_digits(text: Column) -> Column:
-    """True when every character is a digit (true for the empty string)."""
-    return F.translate(text, DIGITS, "") == ""
-
-
 def plain_decimal(text) -> Column:
     """True for an optional minus, digits, and optionally a point followed by digits.
 
-    The same language as PRICE_REGEX, decided with character deletes instead of a regex match,
-    which costs a matcher per row.
+    Decided with character deletes instead of a regex match, which costs a matcher per row.
     """
     t = _col(text)
     unsigned = F.when(t.startswith("-"), F.substring(t, 2, 1 << 30)).otherwise(t)
@@ -141,6 +132,23 @@ def tick_date(text) -> Column:
     return F.when(shaped, F.when(day <= month_days, F.make_date(year, month, day)))
 
 
+def tick_millis(timestamp) -> Column:
+    """Milliseconds from 1970 to a time text of exactly yyyyMMdd HHmmssSSS, null unless a valid date and time of day."""
+    t = _col(timestamp)
+    clock = F.substring(t, 10, 9)
+    n = clock.try_cast("int")
+    hour, minute, rest = F.floor(n / 10_000_000), F.floor(n / 100_000) % 100, n % 100_000
+    shaped = (F.length(t) == 18) & (F.substring(t, 9, 1) == " ") & (F.translate(clock, DIGITS, "") == "")
+    valid = shaped & (hour < 24) & (minute < 60) & (rest < 60_000)
+    return F.when(valid, F.unix_date(tick_date(t)).cast("long") * 86_400_000 + hour * 3_600_000 + minute * 60_000 + rest)
+
+
+def clock_time(millis) -> Column:
+    """The time that lies so many milliseconds after 1970, without a time zone."""
+    seconds = (_col(millis) / 1000).cast("decimal(18,3)")
+    return F.lit("1970-01-01").cast("timestamp_ntz") + F.make_dt_interval(secs=seconds)
+
+
 def short_line(fields) -> Column:
     """True when the line has fewer than three comma-separated fields."""
     return F.size(_col(fields)) < 3

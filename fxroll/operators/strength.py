@@ -201,6 +201,61 @@ def relative_strength_all_anchors(
     )
 
 
+def shortest_paths(prices: DataFrame, starts: DataFrame) -> DataFrame:
+    """The cheapest way, in pairs crossed, from each start currency to every currency that quoted pairs lead to.
+
+    prices: (pair, start_value, end_value). Returns (start, currency, path, start_value, end_value): path has the
+    pairs crossed in alphabetical order (of equally short ones the smallest text), and the values are the start
+    currency's in units of the other. Each round crosses one more pair, so there are few, over a table that has at most
+    one row for two currencies.
+    """
+    quoted = prices.where("start_value <> 0 AND end_value <> 0")
+    base, quote = base_currency("pair"), quote_currency("pair")
+    edges = quoted.select(base.alias("currency"), quote.alias("next"), "pair", F.col("start_value").alias("s"), F.col("end_value").alias("e"))
+    edges = materialize(
+        edges.union(quoted.select(quote, base, "pair", 1 / F.col("start_value"), 1 / F.col("end_value"))), "quoted-pairs"
+    )
+    reached = starts.select(
+        F.col("currency").alias("start"), "currency", F.array().cast("array<string>").alias("pairs"),
+        F.lit(1.0).alias("start_value"), F.lit(1.0).alias("end_value"), F.lit(0).alias("crossed"),
+    )
+    crossed = 0
+    while True:
+        reached = materialize(reached, "currency-paths")
+        last = reached.where(F.col("crossed") == crossed)
+        if last.isEmpty():
+            return reached.select("start", "currency", F.array_join("pairs", ",").alias("path"), "start_value", "end_value")
+        crossed += 1
+        further = last.join(edges, "currency").select(
+            "start", F.col("next").alias("currency"), F.array_sort(F.concat("pairs", F.array("pair"))).alias("pairs"),
+            (F.col("start_value") * F.col("s")).alias("start_value"), (F.col("end_value") * F.col("e")).alias("end_value"),
+        ).join(reached.select("start", "currency"), ["start", "currency"], "left_anti")
+        best = further.groupBy("start", "currency").agg(F.min(F.struct("pairs", "start_value", "end_value")).alias("best"))
+        reached = reached.unionByName(best.select("start", "currency", "best.*", F.lit(crossed).alias("crossed")))
+
+
+def strength_matrix(daily: DataFrame, rates: DataFrame, currencies: DataFrame, start=None, end=None) -> DataFrame:
+    """How every country's currency moved against every other's, through cross rates where no pair quotes both.
+
+    Returns (anchor, country, path, percent_change, code, interest_rate) with as-of prices on the window dates, by
+    default those of the rate window. Two currencies that no chain of pairs joins have a null path and change.
+    """
+    s, e = _window_dates(rates, start, end)
+    paths = shortest_paths(endpoint_prices(daily, s, e, "asof"), currencies.select("currency"))
+    countries = currencies.agg(F.collect_list(F.struct("country", "currency")).alias("all")).scalar()
+    rate = rate_lookup(rates).where(F.col("date") == e).select(F.col("location").alias("code"), "rate")
+    pairs = currencies.select("country", F.col("currency").alias("start"), "code", F.explode(countries).alias("anchor"))
+    return (
+        pairs.where("country <> anchor.country")
+        .select("country", "start", "code", F.col("anchor.country").alias("anchor"), F.col("anchor.currency").alias("currency"))
+        .join(paths, ["start", "currency"], "left").join(rate, "code", "left")
+        .select(
+            "anchor", "country", "path", ((F.col("end_value") / F.col("start_value") - 1) * 100).alias("percent_change"),
+            "code", F.col("rate").alias("interest_rate"),
+        )
+    )
+
+
 def strength_map(strength: DataFrame) -> DataFrame:
     """Map view: pair, country, code, percent_change and whether the country gained or lost."""
     return strength.select(

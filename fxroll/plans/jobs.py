@@ -7,8 +7,9 @@ Outputs go to the folder given as out_dir, or to a fresh folder under the sessio
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from fxroll.operators import deliveries, quality, research
+from fxroll.operators import deliveries, intraday, price_ranges, quality, research
 from fxroll.operators.rates import dedupe_rates
 from fxroll.plans import loads, queries
 from fxroll.plans.inputs import Tables
@@ -94,6 +95,19 @@ def event_response_job(
     return research.event_response(_whole_history(t), t.currencies(), dedupe_rates(t.rates()), events, int(days))
 
 
+def hourly_bars_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write hourly price bars of every pair to <out_dir>/hourly_bars, one folder per pair."""
+    path = _out(spark, out_dir, "hourly_bars") + "/hourly_bars"
+    return loads.save_research_table(intraday.hourly_bars(Tables(spark, tables_dir).ticks()), path)
+
+
+def monthly_price_quantiles_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write a price summary per pair and day to <out_dir>/daily_price_summaries, and combine them into months."""
+    path = _out(spark, out_dir, "monthly_price_quantiles") + "/daily_price_summaries"
+    days = loads.write_output(price_ranges.daily_price_summaries(Tables(spark, tables_dir).ticks()), path)
+    return price_ranges.price_quantiles(days, F.date_format("date", "yyyyMM").alias("month"))
+
+
 def archive_landing_diff_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines lost, added or changed between the latest archives and the tick files that landed from them."""
     t = Tables(spark, tables_dir)

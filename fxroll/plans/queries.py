@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fxroll.operators import lookups, quality, series
+from fxroll.operators import intraday, lookups, quality, series
 from fxroll.operators import strength as st
 from fxroll.operators.ordering import asc_nulls_last, with_global_position, with_group_position
 from fxroll.operators.quotes import daily_quotes, dedupe_daily_keys
@@ -22,6 +22,7 @@ from fxroll.operators.rates import (
 )
 from fxroll.plans.inputs import Tables
 from fxroll.schemas import DAILY_STAT_COLUMNS
+from fxroll.session import materialize
 from fxroll.sources.ticks import scan_tick_range
 
 DEFAULT_ANCHOR = "USA"
@@ -120,6 +121,17 @@ def relative_strength_asof_query(
     return st.relative_strength(t.daily(), t.rates(), t.currencies(), anchor, match="asof")
 
 
+def strength_matrix_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every currency's change against every other, through cross rates where needed."""
+    t = Tables(spark, tables_dir)
+    return st.strength_matrix(materialize(t.daily(), "fresh-daily"), t.rates(), t.currencies())
+
+
+def quote_gaps_query(spark: SparkSession, tables_dir: str, hours: int = 72) -> DataFrame:
+    """Stretches in which a pair had no quotes for longer than a weekend."""
+    return intraday.quote_gaps(Tables(spark, tables_dir).ticks(), int(hours))
+
+
 def relative_strength_reciprocal_query(
     spark: SparkSession, tables_dir: str, anchor: str = DEFAULT_ANCHOR
 ) -> DataFrame:
