@@ -32,10 +32,13 @@ from fxroll.session import discard, materialize
 
 # Similarity in per cent.
 SIMILARITY = 80
-# Shingles found often in a random sample of about SAMPLE documents count as frequent: their lists are
-# the long ones. The sample only decides which lists are short; any choice gives the same links.
-SAMPLE = 4_000
-FREQUENT = 50_000
+# Shingles found in several documents of a random eighth of the table count as frequent: their lists are the long ones.
+# The share is fixed, so that short lists stay short as the table grows. The sample only decides which lists are short;
+# any choice gives the same links.
+SAMPLED_SHARE = 1 / 8
+SAMPLED_COPIES = 3
+# Frequent shingles known to every task at most (16 MB); the most frequent ones, if there are more.
+FREQUENT = 1_000_000
 # Rows of ids broadcast at most (16 MB).
 BROADCAST_IDS = 1_000_000
 # The shingles of a set are counted in equal parts of the hash range, at most so many a part on average.
@@ -117,15 +120,16 @@ def _full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _frequent_shingles(texts: DataFrame) -> np.ndarray:
     """Shingles that several documents of a random sample have, sorted, with their counts."""
-    share = min(1.0, SAMPLE / max(1, texts.count()))
     found = (
-        texts.filter(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share * 1_000_000).select("text")
+        texts.filter(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < SAMPLED_SHARE * 1_000_000).select("text")
         .mapInArrow(_all_shingles, "shingle long")
-        .groupBy("shingle").count().filter("count > 3").orderBy(F.desc("count"), "shingle").limit(FREQUENT)
-        .collect()
+        .groupBy("shingle").count().filter(F.col("count") >= SAMPLED_COPIES)
+        .orderBy(F.desc("count"), "shingle").limit(FREQUENT).toArrow()
     )
-    pairs = sorted((r.shingle % (1 << 64), r["count"]) for r in found)
-    return np.array(pairs, [("shingle", np.uint64), ("count", np.int64)])
+    pairs = np.empty(len(found), [("shingle", np.uint64), ("count", np.int64)])
+    pairs["shingle"] = found.column("shingle").to_numpy().view(np.uint64)
+    pairs["count"] = found.column("count").to_numpy()
+    return np.sort(pairs, order="shingle")
 
 
 def _in_both(one: np.ndarray, other: np.ndarray) -> int:
@@ -192,10 +196,10 @@ def _compare(pairs: DataFrame, listed: DataFrame, texts: DataFrame) -> DataFrame
 def _compare_leaders(lists: DataFrame, leaders: int) -> tuple[DataFrame, DataFrame]:
     """Pairs of the first sets of every list with its others, and the lists without those leaders."""
     if leaders == 1:
-        first = lists.groupBy("shingle").agg(F.min("set_id").alias("first"))
-        ranked = lists.join(first, "shingle").withColumn("leads", F.expr("set_id = first")).drop("first")
+        first = lists.groupBy("shingle").agg(F.min(F.struct("alone", "set_id")).alias("first"))
+        ranked = lists.join(first, "shingle").withColumn("leads", F.expr("set_id = first.set_id")).drop("first")
     else:
-        order = Window.partitionBy("shingle").orderBy("set_id")
+        order = Window.partitionBy("shingle").orderBy("alone", "set_id")
         ranked = lists.withColumn("leads", F.row_number().over(order) <= leaders)
     lead = ranked.filter("leads").select(
         "shingle", F.col("set_id").alias("b"), F.col("n_shingles").alias("size"), F.col("component").alias("joined")
@@ -211,12 +215,18 @@ def _compare_leaders(lists: DataFrame, leaders: int) -> tuple[DataFrame, DataFra
 
 def _link_sets(known: DataFrame, texts: DataFrame) -> DataFrame:
     """Components of similar sets: node and component, both set_ids, for nodes above their component's smallest."""
-    postings = known.select("set_id", "n_shingles", F.explode("rare").alias("shingle"))
+    postings = known.select("set_id", "n_shingles", F.size("rare").alias("alone"), F.explode("rare").alias("shingle"))
     # Most lists have one set only and end here.
     shared = postings.groupBy("shingle").agg(F.min("set_id").alias("low"), F.max("set_id").alias("high")).filter("low < high")
+    postings = materialize(postings.join(shared, "shingle", "left_semi").distinct(), "shared-shingles")
+    # Sets lead by how few of their rare shingles no other set has. In a group of edited copies that puts the original
+    # first, which is like all of them, while they need not be like each other.
+    found = postings.groupBy("set_id").agg(F.count("*").alias("found"))
     lists = materialize(
-        postings.join(shared, "shingle", "left_semi").distinct().withColumn("component", F.col("set_id")), "shared-shingles"
+        postings.join(found, "set_id").withColumns({"alone": F.expr("alone - found"), "component": F.col("set_id")}).drop("found"),
+        "shared-shingles",
     )
+    discard(postings)
     listed = materialize(
         known.join(lists.select("set_id").distinct(), "set_id", "left_semi").select("set_id", "key", "counts")
         .dropDuplicates(["set_id"]),
