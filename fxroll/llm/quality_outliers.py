@@ -64,20 +64,17 @@ def text_statistics(documents: DataFrame) -> DataFrame:
         "word_chars": F.length(F.array_join("words", "")).cast("long"),
         "n_lines": F.size("lines").cast("long"),
         "n_dup_lines": (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long"),
-        # Bits that number the words; the rest of a window's 64 bits hold its hash.
-        "bits": F.ceil(F.log2(F.size("words") + 2)).cast("int"),
     }).drop("lines")
     windows = counted.withColumn("windows", F.expr("""
         sort_array(transform(
             if(n_words < 3, array(), sequence(0, int(n_words) - 3)),
-            i -> shiftleft(shiftright(xxhash64(get(words, i), get(words, i + 1), get(words, i + 2)), bits), bits) | i))
+            i -> struct(xxhash64(get(words, i), get(words, i + 1), get(words, i + 2)) AS hash, i AS at)))
     """)).drop("words")
     repeated = windows.withColumn("repeated", F.expr("""
         sort_array(transform(
-            filter(windows, (w, i) -> shiftright(w, bits) = shiftright(get(windows, i - 1), bits)
-                                   or shiftright(w, bits) = shiftright(get(windows, i + 1), bits)),
-            w -> w & (shiftleft(1L, bits) - 1)))
-    """)).drop("windows", "bits")
+            filter(windows, (w, i) -> w.hash = get(windows, i - 1).hash or w.hash = get(windows, i + 1).hash),
+            w -> w.at))
+    """)).drop("windows")
     # A window covers three words, less those that the next repeated window covers as well.
     return repeated.withColumns({
         "n_repeat_words": F.expr("""
