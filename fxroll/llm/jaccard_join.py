@@ -4,7 +4,9 @@ Two sets with a Jaccard similarity of 0.8 share at least 80 % of either. So if a
 looked up in an inverted index, a partner occurs in at least that many of the lists. As in DivideSkip,
 the lists are divided: a partner must occur in one of the short lists even if it is in all the long
 ones. Short lists (the rarest shingles of each set, one fifth and one) are merged by a shuffle; long
-lists are not merged but probed, by binary search for each candidate found.
+lists are not merged but probed, by binary search for each candidate found. Every set has its lists in the
+same order, rarest first, so where two sets first meet tells in how many lists they can still meet: pairs
+that cannot reach the needed number are not made.
 
 Pairs within a group of copies are not all made. Equal sets are joined as one. In every list, a few
 leaders are compared with the rest and then leave it; lists whose sets are connected already are
@@ -194,36 +196,52 @@ def _compare(pairs: DataFrame, listed: DataFrame, texts: DataFrame) -> DataFrame
 
 
 def _compare_leaders(lists: DataFrame, leaders: int) -> tuple[DataFrame, DataFrame]:
-    """Pairs of the first sets of every list with its others, and the lists without those leaders."""
-    if leaders == 1:
-        first = lists.groupBy("shingle").agg(F.min(F.struct("alone", "set_id")).alias("first"))
-        ranked = lists.join(first, "shingle").withColumn("leads", F.expr("set_id = first.set_id")).drop("first")
-    else:
-        order = Window.partitionBy("shingle").orderBy("alone", "set_id")
-        ranked = lists.withColumn("leads", F.row_number().over(order) <= leaders)
-    lead = ranked.filter("leads").select(
-        "shingle", F.col("set_id").alias("b"), F.col("n_shingles").alias("size"), F.col("component").alias("joined")
+    """Pairs of the leading sets of every list with its others, and the lists without those leaders.
+
+    A pair is made only if the lists left to both sets, counted from this one to the most frequent, are enough for a link.
+    """
+    order = Window.partitionBy("shingle").orderBy("alone", "set_id")
+    # A single leader is the set most like the others. To miss no pair, it is enough that all smaller ones lead at some time.
+    able = lists if leaders == 1 else lists.filter("smaller")
+    lead = able.withColumn("place", F.row_number().over(order)).filter(F.col("place") <= leaders).select(
+        "shingle", "alone", F.col("set_id").alias("b"), F.col("n_shingles").alias("size"), F.col("left").alias("still"),
+        F.col("component").alias("joined"),
     )
     pairs = (
-        ranked.join(lead, "shingle")
+        lists.drop("alone").join(lead, "shingle")
         .filter("set_id != b AND component != joined")
-        .filter(f"100 * least(size, n_shingles) >= {SIMILARITY} * greatest(size, n_shingles)")
+        .filter(f"{100 + SIMILARITY} * least(left, still) >= {SIMILARITY} * (n_shingles + size)")
         .select(F.least("set_id", "b").alias("a"), F.greatest("set_id", "b").alias("b")).distinct()
     )
-    return pairs, ranked.filter("NOT leads").drop("leads")
+    last = lead.groupBy("shingle").agg(F.max(F.struct("alone", F.col("b").alias("set_id"))).alias("last"))
+    rest = lists.join(last, "shingle").filter(~F.col("smaller") | (F.struct("alone", "set_id") > F.col("last")))
+    return pairs, rest.drop("last")
+
+
+def _open_lists(lists: DataFrame, group: str) -> DataFrame:
+    """Lists that may still hold a link: with several groups, and a set that can be the smaller one of a pair."""
+    return (
+        lists.groupBy("shingle").agg(F.min(group).alias("low"), F.max(group).alias("high"), F.max("smaller").alias("any"))
+        .filter("low < high AND any").select("shingle")
+    )
 
 
 def _link_sets(known: DataFrame, texts: DataFrame) -> DataFrame:
     """Components of similar sets: node and component, both set_ids, for nodes above their component's smallest."""
-    postings = known.select("set_id", "n_shingles", F.size("rare").alias("alone"), F.explode("rare").alias("shingle"))
+    postings = known.select("set_id", "n_shingles", F.posexplode("rare").alias("before", "shingle"))
+    # Of two similar sets the smaller one shares more than SIMILARITY per cent of its shingles, so the first list in which
+    # they meet is among its rarest.
+    postings = postings.withColumn("left", F.expr("n_shingles - before")).drop("before").withColumn(
+        "smaller", F.expr(f"{100 + SIMILARITY} * left >= {2 * SIMILARITY} * n_shingles")
+    )
     # Most lists have one set only and end here.
-    shared = postings.groupBy("shingle").agg(F.min("set_id").alias("low"), F.max("set_id").alias("high")).filter("low < high")
-    postings = materialize(postings.join(shared, "shingle", "left_semi").distinct(), "shared-shingles")
-    # Sets lead by how few of their rare shingles no other set has. In a group of edited copies that puts the original
+    postings = materialize(postings.join(_open_lists(postings, "set_id"), "shingle", "left_semi").distinct(), "shared-shingles")
+    # Sets lead by how few of those rarest shingles no other set has. In a group of edited copies that puts the original
     # first, which is like all of them, while they need not be like each other.
-    found = postings.groupBy("set_id").agg(F.count("*").alias("found"))
+    found = postings.groupBy("set_id").agg(F.count_if("smaller").alias("found"))
+    rarest = F.expr(f"n_shingles - ceil({2 * SIMILARITY} * n_shingles / {100 + SIMILARITY}) + 1")
     lists = materialize(
-        postings.join(found, "set_id").withColumns({"alone": F.expr("alone - found"), "component": F.col("set_id")}).drop("found"),
+        postings.join(found, "set_id").withColumns({"alone": rarest - F.col("found"), "component": F.col("set_id")}).drop("found"),
         "shared-shingles",
     )
     discard(postings)
@@ -245,8 +263,7 @@ def _link_sets(known: DataFrame, texts: DataFrame) -> DataFrame:
             components = connected_components(links)
         rest = rest.drop("component").join(components.withColumnRenamed("node", "set_id"), "set_id", "left")
         rest = rest.withColumn("component", F.coalesce("component", "set_id"))
-        unsettled = rest.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
-        done, lists = lists, materialize(rest.join(unsettled, "shingle", "left_semi"), "shared-shingles")
+        done, lists = lists, materialize(rest.join(_open_lists(rest, "component"), "shingle", "left_semi"), "shared-shingles")
         discard(done)
         if lists.isEmpty():
             return components
