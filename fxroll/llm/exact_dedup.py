@@ -62,22 +62,21 @@ def exact_duplicates(documents: DataFrame) -> DataFrame:
 
 
 def drop_exact_duplicates(documents: DataFrame) -> DataFrame:
-    """The rows of documents that stay, with all their columns."""
+    """The rows of documents that stay, with all their columns, whatever these are called."""
     found = materialize(exact_duplicates(documents).filter("group_size > 1"), "exact-duplicates")
-    key = ["_doc_id", "_digest"]
-    by_key = found.groupBy(F.col("doc_id").alias("_doc_id"), F.col("digest").alias("_digest")).agg(
-        F.max("kept").alias("_kept"), F.count("*").alias("_rows")
+    by_key = found.groupBy("doc_id", "digest").agg(F.max("kept").alias("kept"), F.count("*").alias("rows"))
+    keyed = documents.select(
+        F.struct("*").alias("document"), F.col("doc_id").cast("long").alias("own_id"), text_digest().alias("own_digest")
     )
-    keyed = documents.withColumns({"_id": F.col("doc_id").cast("long"), "_text_digest": text_digest()})
 
     def rows_of(keys: DataFrame, how: str) -> DataFrame:
-        same = F.col("_id").eqNullSafe(F.col("_doc_id")) & (F.col("_text_digest") == F.col("_digest"))
-        return keyed.join(keys.select(key), same, how)
+        same = F.col("own_id").eqNullSafe(F.col("doc_id")) & (F.col("own_digest") == F.col("digest"))
+        return keyed.join(keys.select("doc_id", "digest"), same, how)
 
-    others = rows_of(by_key.filter("not _kept or _rows > 1"), "left_anti")
+    others = rows_of(by_key.filter("not kept or rows > 1"), "left_anti")
     # Rows that repeat both doc_id and text: one of them stays.
-    repeated = rows_of(by_key.filter("_kept and _rows > 1"), "left_semi").dropDuplicates(["_id", "_text_digest"])
-    return others.unionByName(repeated).select(documents.columns)
+    repeated = rows_of(by_key.filter("kept and rows > 1"), "left_semi").dropDuplicates(["own_id", "own_digest"])
+    return others.unionByName(repeated).select("document.*")
 
 
 def exact_duplicates_query(spark: SparkSession, tables_dir: str) -> DataFrame:

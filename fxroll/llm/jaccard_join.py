@@ -307,11 +307,21 @@ def similar_documents(documents: DataFrame) -> DataFrame:
 
 
 def drop_similar_documents(documents: DataFrame) -> DataFrame:
-    """One document of each component, with all its columns."""
-    dropped = materialize(
-        similar_documents(documents).filter("NOT kept").select(F.col("key").alias("_dropped")).distinct(), "similar-documents"
+    """One document of each component, with all its columns, whatever these are called.
+
+    Of rows that repeat doc_id and text one stays, too. All texts without words stay.
+    """
+    found = materialize(
+        similar_documents(documents).filter("n_shingles > 0").groupBy("key")
+        .agg(F.max("kept").alias("kept"), F.count("*").alias("rows")).filter("NOT kept OR rows > 1"),
+        "similar-documents",
     )
-    return documents.join(_if_few(dropped), _key() == F.col("_dropped"), "left_anti")
+    keyed = documents.select(F.struct("*").alias("document"), _key().alias("key"))
+    left = keyed.join(_if_few(found.select("key")), "key", "left_anti")
+    repeated = found.filter("kept").select("key")
+    if not repeated.isEmpty():
+        left = left.unionByName(keyed.join(_if_few(repeated), "key", "left_semi").dropDuplicates(["key"]))
+    return left.select("document.*")
 
 
 def similar_documents_query(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -153,11 +153,11 @@ def _listed(name: str) -> Column:
 
 
 def redact_secrets(documents: DataFrame) -> DataFrame:
-    """The same documents with every reported span replaced by PLACEHOLDER, and n_chars brought up to date."""
-    found = (
-        find_secrets(documents).filter(F.size("spans") > 0)
-        .groupBy(F.col("text_digest").alias("_text_digest")).agg(F.first("spans").alias("_spans"))
-    )
+    """The same documents with every reported span replaced by PLACEHOLDER, and n_chars brought up to date.
+
+    All other columns stay as they are, whatever they are called.
+    """
+    found = find_secrets(documents).filter(F.size("spans") > 0).groupBy("text_digest").agg(F.first("spans").alias("spans"))
     start = F.struct(F.lit(0).alias("at"), F.lit("").alias("text"))
 
     def step(so_far: Column, span: Column) -> Column:
@@ -170,16 +170,14 @@ def redact_secrets(documents: DataFrame) -> DataFrame:
         )
 
     clean = F.aggregate(
-        "_spans", start, step, lambda end: F.concat(end["text"], F.substring("text", end["at"] + 1, F.length("text")))
-    )
-    keyed = documents.withColumn("_own_digest", text_digest())
-    redacted = keyed.join(found, F.col("_own_digest") == F.col("_text_digest"), "left").withColumn(
-        "text", F.when(F.col("_spans").isNotNull(), clean).otherwise(F.col("text"))
+        "spans", start, step, lambda end: F.concat(end["text"], F.substring("text", end["at"] + 1, F.length("text")))
     )
+    keyed = documents.select(F.struct("*").alias("document"), "text", text_digest().alias("text_digest"))
+    redacted = keyed.join(found, "text_digest", "left").withColumn("clean", F.when(F.col("spans").isNotNull(), clean))
+    changed = F.col("document").withField("text", F.col("clean"))
     if "n_chars" in documents.columns:
-        counted = F.length("text").cast(documents.schema["n_chars"].dataType)
-        redacted = redacted.withColumn("n_chars", F.when(F.col("_spans").isNotNull(), counted).otherwise(F.col("n_chars")))
-    return redacted.select(documents.columns)
+        changed = changed.withField("n_chars", F.length("clean").cast(documents.schema["n_chars"].dataType))
+    return redacted.select(F.when(F.col("clean").isNotNull(), changed).otherwise(F.col("document")).alias("document")).select("document.*")
 
 
 def secret_scan_query(spark: SparkSession, tables_dir: str) -> DataFrame:
