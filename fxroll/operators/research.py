@@ -60,6 +60,35 @@ def rate_price_link(daily: DataFrame, differentials: DataFrame) -> DataFrame:
     )
 
 
+def pair_correlation(daily: DataFrame) -> DataFrame:
+    """Per two pairs of daily (one row per pair and date), how closely their changes of the mean ask go together.
+
+    A change is in per cent of the pair's previous date. Dates count where both pairs have a change over the same days.
+    The correlation is null for fewer than two such dates, or if either side never varies.
+    """
+    priced = daily.where("pair IS NOT NULL AND date IS NOT NULL AND avg_ask IS NOT NULL")
+    by_date = Window.partitionBy("pair").orderBy("date")  # a row per day, so a pair's window stays small
+    before = F.lag("avg_ask").over(by_date)
+    changes = priced.select(
+        "pair", "date", F.lag("date").over(by_date).alias("since"), (F.try_divide(F.col("avg_ask") - before, before) * 100).alias("x")
+    ).where("x IS NOT NULL")
+    others = changes.select(F.col("pair").alias("other_pair"), "date", "since", F.col("x").alias("y"))
+
+    def varies(change: str):
+        # Equal changes may differ in their last digits.
+        return F.min(F.round(change, 9)) < F.max(F.round(change, 9))
+
+    correlation = F.try_divide(F.covar_pop("x", "y"), F.stddev_pop("x") * F.stddev_pop("y"))
+    found = changes.join(others, ["date", "since"]).where("pair < other_pair").groupBy("pair", "other_pair").agg(
+        F.count("*").alias("days"),
+        F.when(varies("x") & varies("y"), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), correlation))).alias("correlation"),
+    )
+    # The names of all quoted pairs fit one row.
+    names = priced.agg(F.array_sort(F.collect_set("pair")).alias("names")).select("names", F.explode("names").alias("pair"))
+    both = names.select("pair", F.explode("names").alias("other_pair")).where("pair < other_pair")
+    return both.join(found, ["pair", "other_pair"], "left").withColumn("days", F.coalesce("days", F.lit(0).cast("long")))
+
+
 def event_response(
     daily: DataFrame, currencies: DataFrame, deduped_rates: DataFrame, events: Iterable[str], days: int = 30
 ) -> DataFrame:
@@ -134,6 +163,19 @@ SELECT k.pair, count(x) AS months,
 FROM (SELECT DISTINCT pair FROM d) k LEFT JOIN c ON c.pair = k.pair GROUP BY k.pair
 """
 
+# DuckDB: correlation of daily changes between any two pairs.
+PAIR_CORRELATION_SQL = f"""
+WITH h AS (SELECT pair, date, avg_ask FROM ({WHOLE_HISTORY_SQL}) WHERE date IS NOT NULL AND avg_ask IS NOT NULL),
+c AS (SELECT pair, date, lag(date) OVER w AS since, (avg_ask / nullif(lag(avg_ask) OVER w, 0) - 1) * 100 AS change
+      FROM h WINDOW w AS (PARTITION BY pair ORDER BY date)),
+b AS (SELECT l.pair, r.pair AS other_pair, l.change AS x, r.change AS y FROM c l JOIN c r USING (date, since)
+      WHERE l.change IS NOT NULL AND r.change IS NOT NULL),
+k AS (SELECT DISTINCT pair FROM h)
+SELECT l.pair, r.pair AS other_pair, count(x) AS days,
+       CASE WHEN min(round(x, 9)) < max(round(x, 9)) AND min(round(y, 9)) < max(round(y, 9)) THEN corr(x, y) END AS correlation
+FROM k l JOIN k r ON l.pair < r.pair LEFT JOIN b ON b.pair = l.pair AND b.other_pair = r.pair GROUP BY l.pair, r.pair
+"""
+
 # DuckDB: prices and rates 30 days before and after two events.
 EVENT_RESPONSE_SQL = f"""
 WITH h AS (SELECT * FROM ({WHOLE_HISTORY_SQL}) WHERE date IS NOT NULL),

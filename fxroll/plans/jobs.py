@@ -87,6 +87,11 @@ def rate_price_link_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return research.rate_price_link(_whole_history(t), queries.pair_rate_differential_query(spark, tables_dir))
 
 
+def pair_correlation_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which currency pairs move together over the whole price history, so that risks add up or cancel."""
+    return research.pair_correlation(_whole_history(Tables(spark, tables_dir)))
+
+
 def event_response_job(
     spark: SparkSession, tables_dir: str, events=("2016-06-24", "2020-03-11"), days: int = 30
 ) -> DataFrame:

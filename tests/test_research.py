@@ -104,3 +104,15 @@ def test_event_response_worked_example(spark):
     assert len(found) == 2
     assert by_pair["EURUSD"] == (2.0, 4.5, 125.0, pytest.approx(1, 1e-5), pytest.approx(1, 1e-5), -0.5, None)
     assert by_pair["GBPUSD"] == (None, 0.0, None, None, None, None, None)
+
+
+def test_pairs_are_compared_over_the_same_days_only(spark):
+    days = [dt.date(2020, 1, d) for d in (1, 2, 3, 4)]
+    prices = {"AAABBB": [1.0, 2.0, 2.0, 4.0], "CCCDDD": [4.0, 2.0, 2.0, 1.0], "EEEFFF": [1.0, None, 3.0, 6.0], "GGGHHH": [5.0] * 4}
+    rows = [(pair, day, price) for pair, own in prices.items() for day, price in zip(days, own)]
+    found = research.pair_correlation(spark.createDataFrame(rows, "pair string, date date, avg_ask double")).collect()
+    got = {(r.pair[0], r.other_pair[0]): (r.days, r.correlation and round(r.correlation, 9)) for r in found}
+    # The third pair lacks a day, so only its last change covers the same days as the others'.
+    assert got == {
+        ("A", "C"): (3, -1.0), ("A", "E"): (1, None), ("A", "G"): (3, None), ("C", "E"): (1, None), ("C", "G"): (3, None), ("E", "G"): (1, None),
+    }
