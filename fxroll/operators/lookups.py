@@ -55,6 +55,12 @@ def country_code(countries: DataFrame, currencies: DataFrame) -> DataFrame:
     return countries.select("country").join(currencies.select("country", "code"), "country", "left")
 
 
+def rated_countries(rates: DataFrame, currencies: DataFrame) -> DataFrame:
+    """(country, currency, code) of every economy with interest rates; null where the dimension lacks it."""
+    countries = rates.select(F.col("location").alias("country")).where("country IS NOT NULL").distinct()
+    return country_currency(countries, currencies).join(country_code(countries, currencies), "country")
+
+
 def pair_rates_on_date(pairs: DataFrame, currencies: DataFrame, rates: DataFrame, date) -> DataFrame:
     """Each pair's base and quote economies with their smallest non-null rate on one date."""
     d = date if not isinstance(date, str) else F.lit(date).cast("date")
@@ -129,6 +135,13 @@ PAIR_OPTIONS_SQL = "SELECT DISTINCT pair AS label, pair AS value FROM fx_daily"
 COUNTRY_OPTIONS_SQL = "SELECT DISTINCT country AS label, country AS value FROM currencies"
 
 
+# DuckDB: currency and map code of every economy with interest rates.
+RATED_COUNTRIES_SQL = f"""
+SELECT country, currency, code
+FROM (SELECT DISTINCT location AS country FROM ({_R}) WHERE location IS NOT NULL) LEFT JOIN currencies USING (country)
+"""
+
+
 # DuckDB: each loaded pair's avg_ask on the rate window's start and end dates.
 ENDPOINT_PRICES_SQL = f"""
 WITH d AS ({_D}), w AS ({_W})

@@ -238,6 +238,12 @@ def pair_options_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lookups.pair_options(Tables(spark, tables_dir).fx_daily())
 
 
+def rated_countries_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Currency and map code of every economy with interest rates; nulls show what the dimension lacks."""
+    t = Tables(spark, tables_dir)
+    return lookups.rated_countries(t.rates(), t.currencies())
+
+
 def country_options_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Dashboard anchor-country options."""
     return lookups.country_options(Tables(spark, tables_dir).currencies())
