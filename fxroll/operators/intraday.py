@@ -17,8 +17,12 @@ HOUR, DAY = 3_600_000, 86_400_000
 
 
 def timed_ticks(ticks: DataFrame) -> DataFrame:
-    """Ticks with a complete, valid time, as the column ms."""
-    return ticks.withColumn("ms", tick_millis("timestamp")).where(F.col("ms").isNotNull())
+    """Ticks with their time as the column ms, null where it is not complete and valid.
+
+    Ticks without a time are left out after grouping, not here: Spark would move that filter below the parse and
+    split every line again for each part of the condition.
+    """
+    return ticks.withColumn("ms", tick_millis("timestamp", "date"))
 
 
 def hourly_bars(ticks: DataFrame) -> DataFrame:
@@ -33,7 +37,7 @@ def hourly_bars(ticks: DataFrame) -> DataFrame:
         return [c.alias(f"{n}_{side}") for n, c in (("open", first), ("high", F.max(price)), ("low", F.min(price)), ("close", last))]
 
     hour = F.floor(F.col("ms") % DAY / HOUR).cast("int")
-    return timed_ticks(ticks).groupBy("pair", "date", hour.alias("hour")).agg(
+    return timed_ticks(ticks).where(F.col("ms").isNotNull()).groupBy("pair", "date", hour.alias("hour")).agg(
         F.count(F.lit(1)).alias("ticks"), *bar("bid"), *bar("ask")
     )
 
@@ -45,7 +49,8 @@ def quote_gaps(ticks: DataFrame, hours: int = 72) -> DataFrame:
     first reduced to the first and last quote of every `hours` hours: a longer silence always lies between two of those.
     """
     longest = hours * HOUR
-    quotes = timed_ticks(ticks).where(F.col("bid").isNotNull() | F.col("ask").isNotNull())
+    timed = timed_ticks(ticks).where(F.col("ms").isNotNull())
+    quotes = timed.where(F.col("bid").isNotNull() | F.col("ask").isNotNull())
     spans = materialize(
         quotes.groupBy("pair", F.floor(F.col("ms") / longest).alias("span")).agg(F.min("ms").alias("first"), F.max("ms").alias("last")),
         "quote-spans",
@@ -67,22 +72,25 @@ def price_at(requests: DataFrame, ticks: DataFrame) -> DataFrame:
     Ticks and requests meet within a pair's day, so that no task has to order all ticks of a pair. A request before the
     day's first quote takes the last quote of an earlier day, which needs one row a day only.
     """
-    quotes = timed_ticks(ticks).where(F.col("bid").isNotNull() & F.col("ask").isNotNull())
     # Ordered like this, the greatest quote is the latest one, then the one with the smallest prices.
     quote = F.struct("ms", (-F.col("bid")).alias("bid"), (-F.col("ask")).alias("ask"))
-    quotes = quotes.select("pair", F.floor(F.col("ms") / DAY).alias("day"), "ms", quote.alias("quote"))
+    complete = F.col("ms").isNotNull() & F.col("bid").isNotNull() & F.col("ask").isNotNull()
+    day = F.floor(F.col("ms") / DAY).alias("day")
+    quotes = timed_ticks(ticks).select("pair", day, "ms", F.when(complete, quote).alias("quote"))
     ms = F.unix_millis(F.to_timestamp(F.concat(F.col("moment").cast("string"), F.lit("+00:00"))))
     asked = requests.select("pair", F.floor(ms / DAY).alias("day"), ms.alias("ms"), F.struct("*").alias("request"))
     rows = quotes.unionByName(asked, allowMissingColumns=True)
-    until = Window.partitionBy("pair", "day").orderBy("ms").rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    priced = rows.withColumn("quote", F.max("quote").over(until)).where(F.col("request").isNotNull())
-    by_day = quotes.groupBy("pair", "day").agg(F.max("quote").alias("last"))
-    days = by_day.unionByName(asked.select("pair", "day").distinct(), allowMissingColumns=True).groupBy("pair", "day").agg(
-        F.max("last").alias("last")
+    in_order = Window.partitionBy("pair", "day").orderBy("ms")
+    until = in_order.rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    priced = rows.select(
+        "pair", "day", "request", F.max("quote").over(until).alias("quote"), F.lead(F.lit(False), 1, True).over(in_order).alias("last")
     )
+    # Saved, so that the ticks are parsed and ordered once for the requests and the days.
+    priced = materialize(priced.where(F.col("request").isNotNull() | F.col("last")), "priced-requests")
     before = Window.partitionBy("pair").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    earlier = days.select("pair", "day", F.max("last").over(before).alias("earlier"))
-    found = priced.join(earlier, ["pair", "day"], "left").withColumn("quote", F.coalesce("quote", "earlier"))
+    earlier = priced.where("last").select("pair", "day", F.max("quote").over(before).alias("earlier"))
+    found = priced.where(F.col("request").isNotNull()).join(earlier, ["pair", "day"], "left")
+    found = found.withColumn("quote", F.coalesce("quote", "earlier"))
     return found.select(
         "request.*", clock_time("quote.ms").alias("quote_time"), (-F.col("quote.bid")).alias("bid"), (-F.col("quote.ask")).alias("ask")
     )

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fxroll.operators import intraday, price_ranges, research, strength
+from fxroll.sources.ticks import scan_ticks
 
 TICKS = "pair string, timestamp string, bid float, ask float, date date"
 DAILY = "pair string, date date, avg_ask double, min_ask float, max_ask float"
@@ -116,3 +117,16 @@ def test_pairs_are_compared_over_the_same_days_only(spark):
     assert got == {
         ("A", "C"): (3, -1.0), ("A", "E"): (1, None), ("A", "G"): (3, None), ("C", "E"): (1, None), ("C", "G"): (3, None), ("E", "G"): (1, None),
     }
+
+
+@pytest.mark.parametrize("question", ["price_at"])
+def test_no_filter_repeats_the_parse_of_lines(spark, monkeypatch, question):
+    saved = []
+    monkeypatch.setattr(intraday, "materialize", lambda df, name: saved.append(df) or df)
+    lines = [("DAT_ASCII_EURUSD_T_202001.csv", line) for line in ("20200102 000000000,1.1,1.2,0", "not-a-time,1.1,1.2,0")]
+    ticks = scan_ticks(spark.createDataFrame(lines, "file_name string, line string"))
+    requests = spark.sql("SELECT 'EURUSD' AS pair, TIMESTAMP_NTZ '2020-01-02 01:00:00' AS moment")
+    found = intraday.price_at(requests, ticks) if question == "price_at" else getattr(intraday, question)(ticks)
+    for df in [found, *saved]:
+        steps = df._jdf.queryExecution().optimizedPlan().toString().splitlines()
+        assert not [s for s in steps if "Filter" in s and "split(" in s]
