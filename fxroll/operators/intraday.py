@@ -49,12 +49,9 @@ def quote_gaps(ticks: DataFrame, hours: int = 72) -> DataFrame:
     first reduced to the first and last quote of every `hours` hours: a longer silence always lies between two of those.
     """
     longest = hours * HOUR
-    timed = timed_ticks(ticks).where(F.col("ms").isNotNull())
-    quotes = timed.where(F.col("bid").isNotNull() | F.col("ask").isNotNull())
-    spans = materialize(
-        quotes.groupBy("pair", F.floor(F.col("ms") / longest).alias("span")).agg(F.min("ms").alias("first"), F.max("ms").alias("last")),
-        "quote-spans",
-    )
+    quotes = timed_ticks(ticks).select("pair", F.when(F.coalesce("bid", "ask").isNotNull(), F.col("ms")).alias("ms"))
+    spans = quotes.groupBy("pair", F.floor(F.col("ms") / longest).alias("span")).agg(F.min("ms").alias("first"), F.max("ms").alias("last"))
+    spans = materialize(spans.where(F.col("first").isNotNull()), "quote-spans")
     latest = spans.agg(F.max("last").alias("latest")).scalar()
     following = F.lead("first").over(Window.partitionBy("pair").orderBy("span"))
     gaps = spans.select("pair", "last", following.alias("next"), latest.alias("latest"))
