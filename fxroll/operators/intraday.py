@@ -37,9 +37,9 @@ def hourly_bars(ticks: DataFrame) -> DataFrame:
         return [c.alias(f"{n}_{side}") for n, c in (("open", first), ("high", F.max(price)), ("low", F.min(price)), ("close", last))]
 
     hour = F.floor(F.col("ms") % DAY / HOUR).cast("int")
-    return timed_ticks(ticks).where(F.col("ms").isNotNull()).groupBy("pair", "date", hour.alias("hour")).agg(
-        F.count(F.lit(1)).alias("ticks"), *bar("bid"), *bar("ask")
-    )
+    return timed_ticks(ticks).groupBy("pair", "date", hour.alias("hour")).agg(
+        F.count("ms").alias("ticks"), *bar("bid"), *bar("ask")
+    ).where(F.col("ticks") > 0)
 
 
 def quote_gaps(ticks: DataFrame, hours: int = 72) -> DataFrame:

@@ -119,7 +119,7 @@ def test_pairs_are_compared_over_the_same_days_only(spark):
     }
 
 
-@pytest.mark.parametrize("question", ["price_at", "quote_gaps"])
+@pytest.mark.parametrize("question", ["price_at", "quote_gaps", "hourly_bars"])
 def test_no_filter_repeats_the_parse_of_lines(spark, monkeypatch, question):
     saved = []
     monkeypatch.setattr(intraday, "materialize", lambda df, name: saved.append(df) or df)
