@@ -8,6 +8,7 @@ from fxroll.plans import queries as q
 from fxroll.plans.inputs import Tables
 from fxroll.plans.loads import chosen_archives, latest_archive_rows
 from fxroll.sources.archives import archive_summary
+from fxroll.sources.ticks import spread_lines
 
 
 CROSS_JOINS = ("CartesianProduct", "BroadcastNestedLoopJoin")
@@ -102,3 +103,15 @@ def test_reconciliation_filters_lines_before_parsing(spark, sf001):
     # Plans are printed from the last step to the first.
     assert 0 <= text.find("split(line") < text.find("LeftSemi")
     assert "split(line" not in text[text.rfind("LeftSemi"):]
+
+
+def test_lines_of_one_row_group_are_spread(spark, tmp_path):
+    spark.range(1000).selectExpr("'DAT_ASCII_EURUSD_T_202001.csv' AS file_name", "CAST(id AS STRING) AS line").coalesce(1).write.parquet(
+        str(tmp_path / "lines")
+    )
+    lines = spark.read.parquet(str(tmp_path / "lines"))
+    spread = spread_lines(lines, per_task=100)
+    assert "RepartitionByExpression" in spread._jdf.queryExecution().optimizedPlan().toString()
+    assert sorted(spread.collect()) == sorted(lines.collect())
+    assert spread_lines(lines) is lines
+    assert spread_lines(lines.limit(0)).count() == 0
