@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 
+from fxroll.operators.quality import duplicate_ticks
 from fxroll.plans import queries as q
 from fxroll.plans.inputs import Tables
 from fxroll.plans.loads import chosen_archives, latest_archive_rows
@@ -115,3 +116,11 @@ def test_lines_of_one_row_group_are_spread(spark, tmp_path):
     assert sorted(spread.collect()) == sorted(lines.collect())
     assert spread_lines(lines) is lines
     assert spread_lines(lines.limit(0)).count() == 0
+
+
+def test_lines_are_dealt_out_before_copies_are_counted(spark):
+    lines = spark.createDataFrame([("a.csv", "x"), ("a.csv", "x"), ("b.csv", "x")], "file_name string, line string")
+    found = duplicate_ticks(lines)
+    steps = found._jdf.queryExecution().executedPlan().toString().splitlines()
+    assert max(n for n, s in enumerate(steps) if "HashAggregate" in s) < min(n for n, s in enumerate(steps) if "Exchange" in s)
+    assert [tuple(r) for r in found.collect()] == [("a.csv", "x", 2)]
