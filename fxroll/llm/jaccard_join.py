@@ -34,11 +34,8 @@ from fxroll.session import discard, materialize
 
 # Similarity in per cent.
 SIMILARITY = 80
-# Shingles found in several documents of a random eighth of the table count as frequent: their lists are the long ones.
-# The share is fixed, so that short lists stay short as the table grows. The sample only decides which lists are short;
-# any choice gives the same links.
-SAMPLED_SHARE = 1 / 8
-SAMPLED_COPIES = 3
+# Shingles found in at least so many documents count as frequent: their lists are the long ones.
+FREQUENT_COPIES = 24
 # Frequent shingles known to every task at most (16 MB); the most frequent ones, if there are more.
 FREQUENT = 1_000_000
 # Rows of ids broadcast at most (16 MB).
@@ -121,13 +118,15 @@ def _full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _frequent_shingles(texts: DataFrame) -> np.ndarray:
-    """Shingles that several documents of a random sample have, sorted, with their counts."""
-    found = (
-        texts.filter(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < SAMPLED_SHARE * 1_000_000).select("text")
-        .mapInArrow(_all_shingles, "shingle long")
-        .groupBy("shingle").count().filter(F.col("count") >= SAMPLED_COPIES)
-        .orderBy(F.desc("count"), "shingle").limit(FREQUENT).toArrow()
+    """Shingles that many of all documents have, sorted, with their counts."""
+    # Saved, so that the files of this large shuffle are gone before the join starts.
+    counted = materialize(
+        texts.select("text").mapInArrow(_all_shingles, "shingle long")
+        .groupBy("shingle").count().filter(F.col("count") >= FREQUENT_COPIES),
+        "frequent-shingles",
     )
+    found = counted.orderBy(F.desc("count"), "shingle").limit(FREQUENT).toArrow()
+    discard(counted)
     pairs = np.empty(len(found), [("shingle", np.uint64), ("count", np.int64)])
     pairs["shingle"] = found.column("shingle").to_numpy().view(np.uint64)
     pairs["count"] = found.column("count").to_numpy()
