@@ -39,6 +39,7 @@ READ_CHUNK = 1 << 20
 LINES_PER_BATCH = 8192
 
 ARCHIVE_LINES_SCHEMA = "path string, member string, line string"
+CHECKED_LINES_SCHEMA = "path string, modified timestamp, member string, line string, readable boolean, lines long"
 ARCHIVE_SUMMARY_SCHEMA = (
     "path string, modified timestamp, readable boolean, csv_members int, other_members int, csv_lines bigint"
 )
@@ -126,6 +127,44 @@ def _lines(batches):
                 yield pa.record_batch([pa.array(c, pa.string()) for c in columns], names=["path", "member", "line"])
 
 
+def _checked_lines(blob, wanted):
+    """(member, line, None, None) of an archive's CSV members, if wanted, and last (None, None, readable, number of lines)."""
+    import io
+    import zipfile
+
+    count = 0
+    try:
+        with zipfile.ZipFile(io.BytesIO(blob)) as zf:
+            for info in zf.infolist():
+                if wanted and info.filename.endswith(".csv"):
+                    for raw in _member_lines(zf, info):
+                        count += 1
+                        yield info.filename, raw.decode("utf-8", errors="replace"), None, None
+                else:
+                    with zf.open(info) as stream:
+                        while stream.read(READ_CHUNK):
+                            pass
+        readable = True
+    except Exception:
+        readable = False
+    yield None, None, readable, count
+
+
+def _lines_and_checks(batches):
+    from itertools import batched
+
+    import pyarrow as pa
+
+    names = ["path", "modified", "member", "line", "readable", "lines"]
+    kinds = (pa.string(), pa.string(), pa.bool_(), pa.int64())
+    for batch in batches:
+        for i, (content, wanted) in enumerate(zip(batch.column("content"), batch.column("wanted").to_pylist())):
+            for rows in batched(_checked_lines(content.as_py(), wanted), LINES_PER_BATCH):
+                own = batch.select(["path", "modified"]).take(pa.array([i] * len(rows)))
+                columns = [pa.array(c, k) for c, k in zip(zip(*rows), kinds)]
+                yield pa.record_batch([*own.columns, *columns], names=names)
+
+
 def archive_summary(archives: DataFrame) -> DataFrame:
     """Per archive: modified, readable, CSV and other member counts, and CSV line count (0 if unreadable)."""
     return archives.select("path", "modified", "content").mapInArrow(_summaries, ARCHIVE_SUMMARY_SCHEMA)
@@ -141,10 +180,21 @@ def archive_lines(archives: DataFrame, summary: DataFrame) -> DataFrame:
     return lines.join(summary.where(~F.col("readable")).select("path"), "path", "left_anti")
 
 
-def parse_archive_lines(lines: DataFrame) -> DataFrame:
-    """Archive lines parsed like landed tick lines; pair and month come from the archive path."""
-    split = lines.select("path", "member", "line", line_fields("line").alias("_f"))
+def checked_archive_lines(archives: DataFrame, pairs: list[str]) -> DataFrame:
+    """Lines and checks of archives in one pass: (path, modified, member, line, readable, lines).
+
+    Only archives of the pairs have lines here. One more row for every archive has readable, and lines, their number.
+    Whether an archive can be read is known at its end only, so unreadable ones may have lines too.
+    """
+    wanted = F.coalesce(archive_pair("path").isin(pairs), F.lit(False)).alias("wanted")
+    return archives.select("path", "modified", "content", wanted).mapInArrow(_lines_and_checks, CHECKED_LINES_SCHEMA)
+
+
+def parse_archive_lines(lines: DataFrame, *kept: str) -> DataFrame:
+    """Archive lines parsed like landed tick lines, after the columns to keep; pair and month come from the archive path."""
+    split = lines.select(*kept, "path", "member", "line", line_fields("line").alias("_f"))
     return split.select(
+        *kept,
         "path",
         "member",
         archive_pair("path").alias("pair"),

@@ -6,8 +6,9 @@ replayed after a failure; with the checkpointed source this takes each archive e
 Unreadable archives are recorded in a quarantine folder the same way.
 
 The daily table can also be kept current straight from the ZIP files that land in a folder. Of the archives of a pair
-and month the one stored last counts, whatever batch it falls into: the stream notes which archive each batch took,
-and a later batch replaces a month only by a later archive.
+and month the one stored last counts, whatever batch it falls into: each batch notes the last archive of every month
+so far, and a later batch replaces a month only by a later archive. What a batch costs depends on its own archives, not on
+the size of the table or the number of batches before it.
 """
 
 from __future__ import annotations
@@ -15,12 +16,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fxroll.plans.loads import chosen_archives, latest_archive_rows, read_daily_partitions, replace_archive_months
+from fxroll.operators.quotes import daily_by_file_month
+from fxroll.plans.loads import clear_partitions, read_daily_partitions, write_daily_partitions
 from fxroll.schemas import ARCHIVE_TICKS, DAILY_TOTALS_BY_FILE, TICK_ARCHIVES
 from fxroll.sources.pairs import listed_pair_names, scan_pair_list
 from fxroll.streaming.refresh import limited
 from fxroll.sources.archives import (
     archive_summary,
+    checked_archive_lines,
+    parse_archive_lines,
     unzip_ticks,
 )
 
@@ -71,7 +75,7 @@ def stream_archive_ticks(
 
 
 ZIP_FILES = "path string, modificationTime timestamp, length long, content binary"
-TAKEN = "pair string, file_month string, path string, modified timestamp, batch long"
+TAKEN = "pair string, file_month string, modified timestamp, path string, batch long, lines long"
 
 
 def read_zip_stream(spark: SparkSession, landing_path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -84,10 +88,10 @@ def read_zip_stream(spark: SparkSession, landing_path: str, max_files_per_trigge
     return files.load(landing_path).select("path", F.col("modificationTime").alias("modified"), "content")
 
 
-def load_batch(pairs: DataFrame, daily_path: str, quarantine_path: str, staging_root: str):
+def load_batch(pairs: list[str], daily_path: str, quarantine_path: str, staging_root: str):
     """foreachBatch function: put a batch of archives into the daily table.
 
-    All that a batch decides is saved under its id and depends on earlier batches only, so a replay after a failure
+    All that a batch decides is saved under its id and depends on the batch before only, so a replay after a failure
     writes the same months again.
     """
 
@@ -98,15 +102,21 @@ def load_batch(pairs: DataFrame, daily_path: str, quarantine_path: str, staging_
             df.write.mode("overwrite").parquet(f"{staging_root}/{name}/batch={batch_id}")
             return spark.read.schema(df.schema).parquet(f"{staging_root}/{name}/batch={batch_id}")
 
-        summary = staged(archive_summary(archives), "summaries")
-        summary.where(~F.col("readable")).select("path").write.mode("overwrite").parquet(f"{quarantine_path}/batch={batch_id}")
-        earlier = spark.read.schema(TAKEN).parquet(f"{staging_root}/taken").where(F.col("batch") < batch_id)
-        last = earlier.groupBy("pair", "file_month").agg(F.max(F.struct("modified", "path")).alias("last"))
-        newer = F.col("last").isNull() | (F.struct("modified", "path") > F.col("last"))
-        chosen = chosen_archives(summary, pairs).join(last, ["pair", "file_month"], "left").where(newer).drop("last")
-        chosen = staged(chosen, "taken")
-        rows = staged(latest_archive_rows(archives, summary, chosen, listed_pair_names(pairs)), "rows")
-        replace_archive_months(spark, rows, chosen, daily_path)
+        # Each archive is inflated once, for its daily rows and its check together.
+        ticks = parse_archive_lines(checked_archive_lines(archives, pairs), "modified", "readable", "lines")
+        days = staged(daily_by_file_month(ticks, "path", "modified", "readable", "lines"), "days")
+        unreadable = days.where(~F.col("readable")).select("path")
+        unreadable.write.mode("overwrite").parquet(f"{quarantine_path}/batch={batch_id}")
+        last = days.where(F.col("readable") & F.col("pair").isin(pairs)).withColumn("batch", F.lit(batch_id).cast("long"))
+        last = last.select("pair", "file_month", "modified", "path", "batch", "lines")
+        if batch_id:
+            last = last.unionByName(spark.read.schema(TAKEN).parquet(f"{staging_root}/last/batch={batch_id - 1}"))
+        last = last.groupBy("pair", "file_month").agg(F.max(F.struct("modified", "path", "batch", "lines")).alias("last"))
+        chosen = staged(last.select("pair", "file_month", "last.*"), "last").where(F.col("batch") == batch_id)
+        rows = days.where(F.col("readable").isNull()).join(chosen.select("path"), "path", "left_semi")
+        write_daily_partitions(rows.select(*DAILY_TOTALS_BY_FILE.fieldNames()), daily_path)
+        # The month of an archive without lines loses the rows that it had.
+        clear_partitions(spark, daily_path, DAILY_TOTALS_BY_FILE, chosen.where("lines = 0").select("pair", "file_month"))
 
     return load
 
@@ -118,11 +128,10 @@ def refresh_daily_archives(
     """Load every ZIP file available now into the daily table, resuming from checkpoint_path; return the table."""
     # Appending no rows creates the folders and leaves existing ones as they are.
     spark.createDataFrame([], DAILY_TOTALS_BY_FILE).write.mode("append").partitionBy("pair", "file_month").parquet(daily_path)
-    staging = f"{checkpoint_path}/staging"
-    spark.createDataFrame([], TAKEN).write.mode("append").partitionBy("batch").parquet(f"{staging}/taken")
+    names = listed_pair_names(scan_pair_list(pair_list))
     query = (
         zip_stream.writeStream.option("checkpointLocation", f"{checkpoint_path}/source")
-        .foreachBatch(load_batch(scan_pair_list(pair_list), daily_path, quarantine_path, staging))
+        .foreachBatch(load_batch(names, daily_path, quarantine_path, f"{checkpoint_path}/staging"))
         .trigger(availableNow=True)
         .start()
     )

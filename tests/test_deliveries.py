@@ -6,6 +6,7 @@ import collections
 import datetime as dt
 import os
 
+from pyspark.sql import functions as F
 from test_archives import make_zip
 
 from fxroll.operators.deliveries import archive_landing_diff
@@ -89,6 +90,21 @@ def test_zip_stream_takes_the_latest_archive_in_any_batches(spark, out_dir):
         assert [r.path.split("/in/")[1][:1] for r in spark.read.parquet(root + "/q").collect()] == ["7"]
 
 
+def test_clearing_a_month_reads_no_other_part_of_the_table(spark, out_dir):
+    days = loads.DAILY_TOTALS_BY_FILE
+    month = spark.createDataFrame([("EURUSD", "202001"), ("EURUSD", "202002")], "pair string, file_month string")
+    rows = month.select("*", *(F.lit(None).cast(f.dataType).alias(f.name) for f in days if f.name not in month.columns))
+    loads.write_daily_partitions(rows, out_dir)
+    # Made up for the test: a file that no reader can open, in a month that is not due.
+    os.makedirs(out_dir + "/pair=EURUSD/file_month=201912")
+    with open(out_dir + "/pair=EURUSD/file_month=201912/part-0.parquet", "w") as file:
+        file.write("not a table")
+    due = spark.createDataFrame([("EURUSD", "202001"), ("EURUSD", "202002"), ("USDJPY", "202001")], month.schema)
+    loads.empty_partitions(spark, out_dir, days, month.columns, month.where("file_month = '202002'"), due)
+    left = [spark.read.parquet(f"{out_dir}/pair=EURUSD/file_month={m}").count() for m in ("202001", "202002")]
+    assert left == [0, 1] and not os.path.exists(out_dir + "/pair=USDJPY")
+
+
 def test_maintained_table_rewrites_only_the_months_concerned(spark, out_dir):
     def rows(*keys):
         return spark.createDataFrame(
