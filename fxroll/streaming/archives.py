@@ -7,8 +7,8 @@ Unreadable archives are recorded in a quarantine folder the same way.
 
 The daily table can also be kept current straight from the ZIP files that land in a folder. Of the archives of a pair
 and month the one stored last counts, whatever batch it falls into: each batch notes the last archive of every month
-so far, and a later batch replaces a month only by a later archive. What a batch costs depends on its own archives, not on
-the size of the table or the number of batches before it.
+so far, and a later batch replaces a month only by a later archive. Beside that short list, a batch reads its own archives
+only, not the table or the notes of all batches before it.
 """
 
 from __future__ import annotations
