@@ -29,8 +29,8 @@ from pyspark.sql import functions as F
 
 from fxroll.llm.components import connected_components
 from fxroll.llm.shingles import SLICE_BYTES, hashed_words, mixed, shingle_hashes
-from fxroll.llm.tokens import slices
-from fxroll.session import discard, materialize
+from fxroll.llm.tokens import forget_pieces, slices
+from fxroll.session import discard, materialize, small_batches
 
 # Similarity in per cent.
 SIMILARITY = 80
@@ -48,6 +48,7 @@ PART_SHINGLES = 4
 
 def document_sets(batch: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray]]]:
     """Slices of a batch, and the sorted distinct shingle hashes of every text in them."""
+    forget_pieces()
     at = 0
     for texts in slices(batch.column("text"), SLICE_BYTES):
         words = hashed_words(texts)
@@ -281,16 +282,17 @@ def similar_documents(documents: DataFrame) -> DataFrame:
         F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"),
         _key().alias("key"),
     )
-    frequent = _frequent_shingles(texts)
-    known = materialize(
-        texts.mapInArrow(
-            lambda batches: _rare_shingles(batches, frequent),
-            "doc_id long, key long, n_shingles long, set_id long, rare array<long>, counts binary",
-        ),
-        "rare-shingles",
-    )
-    filled = known.filter("n_shingles > 0")
-    components = _link_sets(filled, texts)
+    with small_batches(documents.sparkSession):
+        frequent = _frequent_shingles(texts)
+        known = materialize(
+            texts.mapInArrow(
+                lambda batches: _rare_shingles(batches, frequent),
+                "doc_id long, key long, n_shingles long, set_id long, rare array<long>, counts binary",
+            ),
+            "rare-shingles",
+        )
+        filled = known.filter("n_shingles > 0")
+        components = _link_sets(filled, texts)
     # The smallest doc_id, and some document to stay, of every set and then of every component.
     smallest = filled.groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.min("key").alias("key"))
     named = smallest.join(components.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn(
